@@ -7,11 +7,19 @@ write or collect it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
-from scorestar.operators import dashboard, quality, scoring
+from scorestar.operators import analytics, dashboard, history, quality, scoring, versions
+from scorestar.plans import export, incremental, quarantine, warehouse
 from scorestar.plans.models import AssessmentModels
+from scorestar.session import checkpoint_root, work_dir
+from scorestar.sources import Extracts
+from scorestar.streaming.log import run_until_caught_up
 
 
 def _models(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> AssessmentModels:
@@ -193,3 +201,287 @@ def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each published table."""
     return quality.row_counts(_models(spark, source_dir).published())
+
+
+# Analyses over the star and reports ----------------------------------------
+
+def small_cell_suppression(spark: SparkSession, source_dir: str, min_n: int = 10) -> DataFrame:
+    """Proficiency report with measures hidden in cells under min_n results."""
+    return analytics.small_cell_suppression(_models(spark, source_dir).rpt_proficiency_trends, min_n)
+
+
+def subgroup_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proficiency gap by support flag per district, subject and window."""
+    m = _models(spark, source_dir)
+    return analytics.subgroup_gaps(m.assessment_detail, m.rules)
+
+
+def band_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fall-to-Spring benchmark category moves per subject."""
+    m = _models(spark, source_dir)
+    return analytics.band_transitions(m.rpt_student_growth, m.rules)
+
+
+def winter_checkpoint_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fall-to-Winter growth per student and subject."""
+    m = _models(spark, source_dir)
+    return analytics.winter_checkpoint_growth(m.fct_assessment_results, m.rules)
+
+
+def school_rankings_in_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools ranked in their district by Spring proficiency."""
+    m = _models(spark, source_dir)
+    return analytics.school_rankings_in_district(m.assessment_detail, m.rules)
+
+
+def top_growth_per_school(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Largest Fall-to-Spring gains per school and subject."""
+    return analytics.top_growth_per_school(_models(spark, source_dir).rpt_student_growth, k)
+
+
+def missing_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster students missing a result in a subject and window."""
+    m = _models(spark, source_dir)
+    return analytics.missing_windows(m.dim_student, m.extracts.subjects,
+                                     m.extracts.benchmark_windows, m.fct_assessment_results)
+
+
+def persistent_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students at risk in every window of the year."""
+    return analytics.persistent_risk(_models(spark, source_dir).fct_assessment_results)
+
+
+def proficiency_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and % proficient over all subsets of district, subject and window."""
+    m = _models(spark, source_dir)
+    return analytics.proficiency_cube(m.assessment_detail, m.rules)
+
+
+def score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scaled score distribution in 50-point buckets."""
+    m = _models(spark, source_dir)
+    return analytics.score_histogram(m.assessment_detail, 50, m.rules)
+
+
+def cross_subject_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading-Math score correlation per grade and window."""
+    return analytics.cross_subject_correlation(_models(spark, source_dir).assessment_detail)
+
+
+def at_risk_per_school_topk(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Each school's highest-priority at-risk rows."""
+    return analytics.at_risk_per_school_topk(_models(spark, source_dir).rpt_at_risk_cohorts, k)
+
+
+def conditional_growth_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spring score percentile among peers with the same Fall band, grade and subject."""
+    m = _models(spark, source_dir)
+    return analytics.conditional_growth_percentile(m.rpt_student_growth, m.rules)
+
+
+def district_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline Spring and growth figures per district and subject."""
+    m = _models(spark, source_dir)
+    return analytics.district_kpis(m.assessment_detail, m.rpt_student_growth, m.rules)
+
+
+def school_proficiency_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fall-to-Spring change in % proficient per school and subject."""
+    m = _models(spark, source_dir)
+    return analytics.school_proficiency_change(m.assessment_detail, m.rules)
+
+
+def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct students tested per district."""
+    return analytics.approx_distinct_students(_models(spark, source_dir).assessment_detail)
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate score quartiles per subject, grade and window."""
+    return analytics.approx_score_quantiles(_models(spark, source_dir).assessment_detail)
+
+
+def school_anomalies(spark: SparkSession, source_dir: str, min_n: int = 10,
+                     threshold: float = 3.0) -> DataFrame:
+    """School cells whose Spring mean is far from comparable cells."""
+    m = _models(spark, source_dir)
+    return analytics.school_anomalies(m.assessment_detail, min_n, threshold, m.rules)
+
+
+def window_participation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of roster students tested per school and window."""
+    m = _models(spark, source_dir)
+    return analytics.window_participation_rates(m.dim_school, m.dim_student,
+                                                m.extracts.benchmark_windows,
+                                                m.fct_assessment_results, m.rules)
+
+
+def growth_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statewide growth norms per grade and subject."""
+    m = _models(spark, source_dir)
+    return analytics.growth_by_grade(m.rpt_student_growth, m.rules)
+
+
+# Result versions -------------------------------------------------------------
+
+def latest_result_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every result in the extract."""
+    return versions.latest_result_versions(Extracts(spark, source_dir).assessment_results)
+
+
+def retest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students tested more than once in a subject and window."""
+    latest = latest_result_versions(spark, source_dir)
+    return versions.retest_summary(latest, DEFAULT_RULES)
+
+
+def score_pivot_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last-attempt score of each window side by side per student and subject."""
+    return versions.score_pivot_wide(latest_result_versions(spark, source_dir), DEFAULT_RULES)
+
+
+def load_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery delay buckets per testing window."""
+    return versions.load_lag_report(Extracts(spark, source_dir).assessment_results)
+
+
+def band_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results whose stored category disagrees with their percentile's band."""
+    return versions.band_mismatch(Extracts(spark, source_dir).assessment_results, DEFAULT_RULES)
+
+
+def correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results delivered in more than one version."""
+    return versions.correction_audit(Extracts(spark, source_dir).assessment_results, DEFAULT_RULES)
+
+
+def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest delivery and test per tested school."""
+    return versions.data_freshness(Extracts(spark, source_dir).assessment_results)
+
+
+def stratified_audit_sample(spark: SparkSession, source_dir: str, m: int = 20,
+                            seed: int = 42) -> DataFrame:
+    """Fixed-size random sample of current results per school."""
+    return versions.stratified_audit_sample(latest_result_versions(spark, source_dir), m, seed,
+                                            DEFAULT_RULES)
+
+
+def norm_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far reported percentiles stray from the norm-table percentile."""
+    x = Extracts(spark, source_dir)
+    return scoring.norm_deviation(x.assessment_results, x.students, DEFAULT_RULES)
+
+
+# Enrolment history -----------------------------------------------------------
+
+def student_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of each student's enrolment state, stored as a table."""
+    changes = Extracts(spark, source_dir).enrollment_changes
+    path = os.path.join(work_dir(spark, "student_history"), "history")
+    history.store_history(history.student_history_scd2(changes), path)
+    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+
+
+def results_as_of_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current results against the enrolment in force when taken."""
+    x = Extracts(spark, source_dir)
+    return history.results_as_of_enrollment(versions.latest_result_versions(x.assessment_results),
+                                            history.student_history_scd2(x.enrollment_changes))
+
+
+def mobility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers into and out of each school."""
+    changes = Extracts(spark, source_dir).enrollment_changes
+    return history.mobility_summary(history.student_history_scd2(changes))
+
+
+def transfer_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Networks of schools connected by transfers."""
+    checkpoint_root(spark)
+    changes = Extracts(spark, source_dir).enrollment_changes
+    return history.transfer_components(history.student_history_scd2(changes))
+
+
+def dedupe_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One staged roster row per student."""
+    m = _models(spark, source_dir)
+    return history.dedupe_enrollments(m.stg_students, m.extracts.enrollment_changes)
+
+
+# Pipelines -------------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, source_dir: str, warn: bool = False) -> DataFrame:
+    """Build, check and publish the warehouse; one row per published table."""
+    return warehouse.build_warehouse(_models(spark, source_dir), work_dir(spark, "warehouse"), warn)
+
+
+def refresh_and_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly export of tables and dashboard document; the runner checks."""
+    checks, _ = export.refresh_and_export(_models(spark, source_dir), work_dir(spark, "export"))
+    return checks
+
+
+def quarantine_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw result routed to clean or quarantine, as read back from the two tables."""
+    x = Extracts(spark, source_dir)
+    classified = quarantine.classify_results(x.assessment_results, x.students, x.subjects,
+                                             x.benchmark_windows, DEFAULT_RULES)
+    clean, held = quarantine.route_results(classified, work_dir(spark, "quarantine"))
+    return quarantine.routed_view(spark, clean, held)
+
+
+def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact kept current by merging daily batches; run here in two restartable steps."""
+    x = Extracts(spark, source_dir)
+    state = work_dir(spark, "fact_merge")
+    days = x.assessment_results.select(incremental.load_day().alias("d")).distinct()
+    halfway = days.select(F.percentile_approx("d", 0.5)).first()[0]
+    incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state,
+                              until_day=halfway)
+    incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state)
+    return incremental.current_fact(spark, state)
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def stream_results_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current result versions upserted from the extract read as a stream."""
+    target, cp = _stream_dirs(spark, "results_upsert")
+    src = streaming.stream_source(spark, os.path.join(source_dir, "assessment_results.parquet"),
+                                  schemas.ASSESSMENT_RESULTS)
+    run_until_caught_up(streaming.upsert_results(src, target, cp))
+    return streaming.current_results(spark, target)
+
+
+def stream_live_proficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live proficiency counts per tested school, subject and window."""
+    target, cp = _stream_dirs(spark, "live_proficiency")
+    src = streaming.stream_source(spark, os.path.join(source_dir, "assessment_results.parquet"),
+                                  schemas.ASSESSMENT_RESULTS)
+    run_until_caught_up(streaming.live_proficiency(src, target, cp))
+    return streaming.current_proficiency(spark, target)
+
+
+def stream_late_result_alerts(spark: SparkSession, source_dir: str,
+                              max_delay_days: int = 14) -> DataFrame:
+    """Alerts for results first delivered more than max_delay_days after the test."""
+    target, cp = _stream_dirs(spark, "late_alerts")
+    src = streaming.stream_source(spark, os.path.join(source_dir, "assessment_results.parquet"),
+                                  schemas.ASSESSMENT_RESULTS)
+    run_until_caught_up(streaming.late_result_alerts(src, target, cp, max_delay_days))
+    return streaming.read_alerts(spark, target)
+
+
+def stream_roster_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current enrolment state per student from the change feed read as a stream."""
+    target, cp = _stream_dirs(spark, "roster_current")
+    src = streaming.stream_source(spark, os.path.join(source_dir, "enrollment_changes.parquet"),
+                                  schemas.ENROLLMENT_CHANGES)
+    run_until_caught_up(streaming.roster_current(src, target, cp))
+    return streaming.current_roster(spark, target)

@@ -189,16 +189,15 @@ def dash_payload(meta: DataFrame, kpis: DataFrame, trends: DataFrame, mix: DataF
         drill.agg(F.sort_array(F.collect_list(F.struct(*drill.columns))).alias("drill")),
         growth_flags.agg(F.sort_array(F.collect_list(F.struct(*growth_flags.columns)))
                          .alias("growth_flags")),
-        top.agg(F.collect_list(F.struct(F.monotonically_increasing_id().alias("_pos"), *top.columns))
-                .alias("_top")),
+        top.agg(F.sort_array(F.collect_list(F.struct(
+            F.struct(-F.col("priority_score"), "student_id", "subject_id", "spring_score",
+                     F.col("scaled_growth").isNull(), "scaled_growth").alias("k"),
+            F.struct(*top.columns).alias("r")))).alias("_top")),
     ]
     union = sections[0]
     for s in sections[1:]:
         union = union.unionByName(s, allowMissingColumns=True)
     names = ["meta", "kpis", "trends", "benchmark_mix", "drill", "growth_flags", "_top"]
     row = union.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
-    ordered_top = F.transform(F.array_sort(F.col("_top"), lambda a, b: F.when(
-        a["_pos"] < b["_pos"], -1).when(a["_pos"] > b["_pos"], 1).otherwise(0)),
-        lambda x: x.dropFields("_pos"))
     return row.select("meta", "kpis", "trends", "benchmark_mix", "drill", "growth_flags",
-                      ordered_top.alias("at_risk_top"))
+                      F.transform("_top", lambda x: x["r"]).alias("at_risk_top"))

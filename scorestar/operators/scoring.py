@@ -29,3 +29,23 @@ def norm_percentiles(results: DataFrame, students: DataFrame, rules: Rules = DEF
     return joined.select(
         "result_id", "subject_id", "grade_level", "scaled_score",
         norm_percentile("scaled_score", "grade_level", "subject_id", rules).alias("norm_percentile"))
+
+
+def norm_deviation(results: DataFrame, students: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mean absolute gap between reported and norm-table percentiles per subject and grade.
+
+    Each norm-percentile row is compared with the percentile reported on the
+    same result row; rows where either is null are left out.
+    """
+    grades = students.select(F.col("student_id").alias("_sid"), "grade_level").distinct()
+    keyed = results.withColumn("_key", spread_null_key(F.col("student_id"), F.col("result_id")))
+    rows = keyed.join(grades, keyed["_key"] == grades["_sid"], "left").select(
+        "subject_id", "grade_level", "percentile_rank",
+        norm_percentile("scaled_score", "grade_level", "subject_id", rules).alias("_norm"))
+    rows = rows.where(F.col("_norm").isNotNull() & F.col("percentile_rank").isNotNull())
+    gap = F.abs(F.col("percentile_rank") - F.col("_norm"))
+    agg = rows.groupBy("subject_id", "grade_level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(gap).alias("_gap"), F.count_if(gap > 10).alias("_over"))
+    return agg.select("subject_id", "grade_level", "n",
+                      (F.col("_gap") / F.col("n")).alias("mean_abs_dev"),
+                      (F.col("_over") * F.lit(100.0) / F.col("n")).alias("pct_over_10"))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from scorestar.config import DEFAULT_RULES, Rules
-from scorestar.operators import staging, star, reports, dashboard
+from scorestar.operators import staging, star, reports
 from scorestar.operators.joins import bounded_broadcast
 from scorestar.sources import Extracts
 
@@ -102,6 +102,16 @@ class AssessmentModels:
         return reports.rpt_at_risk_cohorts(self.fct_assessment_results, self.rpt_student_growth,
                                            self.dim_student, self.dim_school, self.rules)
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Replace one model by an equivalent DataFrame (say, its stored copy).
+
+        Models built afterwards read the replacement, so a run that has
+        written the fact once builds every report from the written files.
+        """
+        if name not in type(self).__dict__:
+            raise KeyError(name)
+        self.__dict__[name] = df
+
     def published(self) -> dict[str, DataFrame]:
         """The eight published tables, by name."""
         return {name: getattr(self, name) for name in PUBLISHED_TABLES}
