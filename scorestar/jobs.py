@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
-from scorestar.operators import analytics, dashboard, history, quality, scoring, versions
+from scorestar.operators import (
+    analytics, dashboard, history, linkage, models_ml, quality, scoring, versions,
+)
 from scorestar.plans import export, incremental, quarantine, warehouse
 from scorestar.plans.models import AssessmentModels
 from scorestar.session import checkpoint_root, work_dir
@@ -485,3 +487,31 @@ def stream_roster_current(spark: SparkSession, source_dir: str) -> DataFrame:
                                   schemas.ENROLLMENT_CHANGES)
     run_until_caught_up(streaming.roster_current(src, target, cp))
     return streaming.current_roster(spark, target)
+
+
+# Models and linkage ----------------------------------------------------------
+
+def at_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of Spring risk per Fall-tested student and subject."""
+    m = _models(spark, source_dir)
+    return models_ml.at_risk_classifier(m.fct_assessment_results, m.dim_student, m.rules)
+
+
+def spring_score_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast Spring score per Fall-tested student and subject."""
+    m = _models(spark, source_dir)
+    return models_ml.spring_score_forecast(m.fct_assessment_results, m.dim_student, m.rules)
+
+
+def school_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Peer groups of schools by proficiency, growth and support need."""
+    m = _models(spark, source_dir)
+    profiles = models_ml.school_profiles(m.assessment_detail, m.rpt_student_growth, m.rules)
+    return models_ml.school_clusters(profiles, k)
+
+
+def student_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster records linked as the same child under different ids."""
+    checkpoint_root(spark)
+    x = Extracts(spark, source_dir)
+    return linkage.student_record_linkage(x.students, x.enrollment_changes)
