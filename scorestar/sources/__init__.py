@@ -1,6 +1,6 @@
 """Reading the raw extracts and publishing tables and documents."""
 
-from scorestar.sources.extracts import Extracts, read_extract, read_csv_extract
+from scorestar.sources.extracts import Extracts, FrameExtracts, read_extract, read_csv_extract
 from scorestar.sources.sinks import (
     write_csv_tables,
     write_json_document,
@@ -10,6 +10,7 @@ from scorestar.sources.sinks import (
 
 __all__ = [
     "Extracts",
+    "FrameExtracts",
     "read_extract",
     "read_csv_extract",
     "write_csv_tables",

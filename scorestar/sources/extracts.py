@@ -85,3 +85,15 @@ class Extracts:
     @cached_property
     def enrollment_changes(self) -> DataFrame:
         return self.read("enrollment_changes")
+
+
+class FrameExtracts:
+    """Extracts already in hand as DataFrames (tests, or data read by other means)."""
+
+    def __init__(self, spark: SparkSession, **frames: DataFrame):
+        self.spark = spark
+        for name, schema in schemas.SOURCES.items():
+            df = frames.get(name)
+            if df is None:
+                df = spark.createDataFrame([], schema)
+            setattr(self, name, df)
