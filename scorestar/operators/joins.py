@@ -21,6 +21,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(frames: dict[str, DataFrame],
+                       max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """bounded_broadcast for several lookups, checked together in one small job."""
+    from functools import reduce
+    probes = [df.limit(max_rows + 1).select(F.lit(name).alias("_t")) for name, df in frames.items()]
+    counts = {r["_t"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), probes)
+              .groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: F.broadcast(df) if counts.get(name, 0) <= max_rows else df
+            for name, df in frames.items()}
+
+
 def spread_null_key(key: Column, *salt: Column, buckets: int = 1024) -> Column:
     """A join key whose nulls are spread over many distinct never-matching values.
 

@@ -73,8 +73,12 @@ def fct_assessment_results(stg_assessments: DataFrame, dim_student: DataFrame) -
 
 
 def assessment_detail(fct: DataFrame, dim_school: DataFrame, dim_student: DataFrame,
-                      dim_window: DataFrame) -> DataFrame:
-    """The fact widened with school, student and window attributes (inner joins)."""
+                      dim_window: DataFrame, window_how: str = "inner") -> DataFrame:
+    """The fact widened with school, student and window attributes (inner joins).
+
+    window_how="left" suits a window frame known to hold every window_id of
+    the fact exactly once (such as the window lookup for one school year).
+    """
     school = dim_school.select("school_id", "school_name", "district_id", "district_name",
                                "school_level")
     student = dim_student.select("student_id", "grade_label", "student_name", "has_support_need",
@@ -82,7 +86,7 @@ def assessment_detail(fct: DataFrame, dim_school: DataFrame, dim_student: DataFr
     window = dim_window.select("window_id", "window_label")
     return (fct.join(school, "school_id", "inner")
             .join(student, "student_id", "inner")
-            .join(window, "window_id", "inner")
+            .join(window, "window_id", window_how)
             .select(*FACT_COLUMNS, "school_name", "district_id", "district_name", "school_level",
                     "grade_label", "student_name", "has_support_need", "is_ell", "has_iep",
                     "is_frl", "window_label"))

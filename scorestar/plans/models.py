@@ -10,10 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.operators import staging, star, reports
-from scorestar.operators.joins import bounded_broadcast
+from scorestar.operators.joins import bounded_broadcasts
 from scorestar.sources import Extracts
 
 PUBLISHED_TABLES = (
@@ -40,12 +41,18 @@ class AssessmentModels:
 
     # Lookups whose size is bounded by the program, not by enrolment: checked, then broadcast.
     @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
+        return bounded_broadcasts({"windows": self.extracts.benchmark_windows,
+                                   "subjects": self.extracts.subjects,
+                                   "schools": self.extracts.schools})
+
+    @property
     def windows_lookup(self) -> DataFrame:
-        return bounded_broadcast(self.extracts.benchmark_windows)
+        return self._lookups["windows"]
 
-    @cached_property
+    @property
     def subjects_lookup(self) -> DataFrame:
-        return bounded_broadcast(self.extracts.subjects)
+        return self._lookups["subjects"]
 
     # Staging
     @cached_property
@@ -54,7 +61,7 @@ class AssessmentModels:
 
     @cached_property
     def stg_schools(self) -> DataFrame:
-        return staging.stg_schools(self.extracts.schools)
+        return staging.stg_schools(self._lookups["schools"])
 
     @cached_property
     def stg_assessments(self) -> DataFrame:
@@ -68,7 +75,7 @@ class AssessmentModels:
 
     @cached_property
     def dim_school(self) -> DataFrame:
-        return bounded_broadcast(star.dim_school(self.stg_schools))
+        return star.dim_school(self.stg_schools)
 
     @cached_property
     def dim_subject(self) -> DataFrame:
@@ -84,8 +91,15 @@ class AssessmentModels:
 
     @cached_property
     def assessment_detail(self) -> DataFrame:
-        return star.assessment_detail(self.fct_assessment_results, self.dim_school,
-                                      self.dim_student, self.dim_window)
+        # Every fact row's window comes from the staged results, and the
+        # window lookup has one row per window_id, so the window dimension
+        # holds exactly one row per window_id the fact can carry.  Taking the
+        # label from the lookup gives the same rows without a second scan and
+        # de-duplication of the whole result extract.
+        windows = self.windows_lookup.select("window_id", "window_label")
+        fct = self.fct_assessment_results.where(F.col("window_id").isNotNull())
+        return star.assessment_detail(fct, self.dim_school, self.dim_student, windows,
+                                      window_how="left")
 
     # Reports
     @cached_property
