@@ -27,7 +27,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--warn", action="store_true", help="report failed checks but succeed")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"scorestar-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"scorestar-{args.command}")
+             .config("spark.sql.adaptive.enabled", "true")
+             .config("spark.sql.adaptive.skewJoin.enabled", "true")
+             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+             .getOrCreate())
     models = AssessmentModels.from_dir(spark, args.source_dir)
     if args.command == "refresh":
         checks, counts = export.refresh_and_export(models, args.out_dir)

@@ -515,3 +515,15 @@ def student_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
     x = Extracts(spark, source_dir)
     return linkage.student_record_linkage(x.students, x.enrollment_changes)
+
+
+def school_growth_vs_norm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School growth per grade and subject against the statewide norm."""
+    m = _models(spark, source_dir)
+    return analytics.school_growth_vs_norm(m.rpt_student_growth, m.rules)
+
+
+def roster_result_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: students tested but not on the roster, and roster students tested elsewhere."""
+    m = _models(spark, source_dir)
+    return analytics.roster_result_reconciliation(m.dim_student, m.extracts.assessment_results, m.rules)

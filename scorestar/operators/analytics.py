@@ -345,3 +345,55 @@ def growth_by_grade(growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
                       round_ratio("_g", F.col("_ng") * scale, 1, mode).alias("avg_growth"),
                       round_ratio(F.col("_s") * 100, "n", 1, mode).alias("pct_strong_growth"),
                       round_ratio(F.col("_d") * 100, "n", 1, mode).alias("pct_declining"))
+
+
+def school_growth_vs_norm(growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each school's mean Fall-to-Spring growth per grade and subject against the statewide norm.
+
+    The norm is the statewide mean growth of the same grade and subject
+    (as in growth_by_grade); points_vs_norm is the school mean minus the
+    norm, both rounded to one decimal first.  Both means come from one
+    aggregation each; the norm table is one row per grade and subject.
+    """
+    mode, scale = rules.rounding, rules.score_scale
+    units = exact_units("scaled_growth", scale)
+    school = growth.groupBy("district_name", "school_name", "grade_label", "subject_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(units).alias("_g"), F.count("scaled_growth").alias("_ng"))
+    norm = growth.groupBy("grade_label", "subject_id").agg(
+        F.sum(units).alias("_sg"), F.count("scaled_growth").alias("_sn"))
+    joined = _null_safe_join(school, norm, ["grade_label", "subject_id"], "left")
+    out = joined.select(
+        "district_name", "school_name", "grade_label", "subject_id", "n",
+        round_ratio("_g", F.col("_ng") * scale, 1, mode).alias("school_avg_growth"),
+        round_ratio("_sg", F.col("_sn") * scale, 1, mode).alias("norm_avg_growth"))
+    return out.withColumn("points_vs_norm",
+                          round_difference("school_avg_growth", "norm_avg_growth", 1, mode))
+
+
+def roster_result_reconciliation(dim_student: DataFrame, results: DataFrame,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per school: roster students, tested students, and the two kinds of mismatch.
+
+    Tested students are those with a result of the school year taken at the
+    school (the school recorded on the result).  n_tested_not_on_roster
+    counts tested students the school's roster does not list;
+    n_roster_tested_elsewhere counts roster students with a result of the
+    year taken only at other schools.  All counts are of distinct students.
+    """
+    roster = dim_student.select("school_id", "student_id").where(
+        F.col("school_id").isNotNull() & F.col("student_id").isNotNull()).distinct()
+    tested = results.where((F.col("school_year") == F.lit(rules.school_year))
+                           & F.col("school_id").isNotNull() & F.col("student_id").isNotNull()) \
+        .select("school_id", "student_id").distinct()
+    anywhere = tested.select("student_id").distinct()
+    not_on_roster = tested.join(roster, ["school_id", "student_id"], "left_anti") \
+        .select("school_id", F.lit(1).alias("_x"))
+    elsewhere = roster.join(tested, ["school_id", "student_id"], "left_anti") \
+        .join(anywhere, "student_id", "left_semi").select("school_id", F.lit(1).alias("_e"))
+    tagged = (roster.select("school_id", F.lit(1).alias("_r"))
+              .unionByName(tested.select("school_id", F.lit(1).alias("_t")), allowMissingColumns=True)
+              .unionByName(not_on_roster, allowMissingColumns=True)
+              .unionByName(elsewhere, allowMissingColumns=True))
+    return tagged.groupBy("school_id").agg(
+        F.count("_r").alias("n_roster"), F.count("_t").alias("n_tested"),
+        F.count("_x").alias("n_tested_not_on_roster"), F.count("_e").alias("n_roster_tested_elsewhere"))
