@@ -135,6 +135,11 @@ def dash_at_risk_top(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dash_at_risk_top(m.rpt_at_risk_cohorts, m.rules.top_k)
 
 
+def dash_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All dashboard sections nested into one row, as written to the dashboard document."""
+    return export.dashboard_document(_models(spark, source_dir))
+
+
 def drill_rollup(spark: SparkSession, source_dir: str, district: str | None = None,
                  subject: str | None = None) -> DataFrame:
     """Spring drill-down at district, school and grade level."""

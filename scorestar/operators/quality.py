@@ -9,7 +9,6 @@ Nulls count only under not-null checks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +27,6 @@ class DataQualityError(RuntimeError):
     """Raised when checks fail and the run is not in warn mode."""
 
 
-@dataclass(frozen=True)
-class Check:
-    """One named assertion on a column of a table."""
-
-    check_type: str          # unique | not_null | accepted_values | accepted_range | relationships
-    table: str
-    column: str
-    values: tuple = ()       # accepted values
-    low: float | None = None  # accepted range, inclusive
-    high: float | None = None
-    parent: str | None = None  # relationships: parent table and field
-    field_: str | None = None
-    label: str | None = field(default=None, compare=False)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -39,12 +39,13 @@ def last_merged_day(spark: SparkSession, state_dir: str):
     """The last load day merged into the fact, or None before the first run."""
     _, progress = _paths(state_dir)
     try:
-        rows = spark.read.parquet(progress).collect()
+        rows = spark.read.parquet(progress).select(F.max("last_day").alias("last_day")).collect()
     except Exception as err:  # no progress written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return rows[0]["last_day"] if rows else None
+    days = [r["last_day"] for r in rows if r["last_day"] is not None]
+    return max(days) if days else None
 
 
 def enrich(batch: DataFrame, students: DataFrame, windows: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def merge_batches(results: DataFrame, students: DataFrame, windows: DataFrame, s
     rows = enrich(pending.drop("_day"), students, windows).withColumn("load_day", load_day())
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_day").parquet(log))
-    spark.createDataFrame([(days[-1],)], "last_day date").coalesce(1).write.mode("overwrite") \
+    # Progress is appended, one marker per run; the last merged day is the greatest.
+    spark.createDataFrame([(days[-1],)], "last_day date").coalesce(1).write.mode("append") \
         .parquet(progress)
     return days
 
