@@ -117,24 +117,91 @@ def standard_accepted_values(rules) -> list[tuple[str, str, tuple]]:
 
 
 class QualitySuite:
-    """The standard checks over a set of named tables (raw extracts and models)."""
+    """The standard checks over a set of named tables (raw extracts and models).
+
+    Checks are fused per table: one aggregation pass counts nulls, values
+    outside accepted lists and values outside accepted ranges for all checked
+    columns of the table; one keyed aggregation counts the rows of every
+    (column, value) pair the uniqueness and relationship checks need, and both
+    kinds of check read those counts.  Within one suite plan Spark reuses the
+    shared exchanges, so each table is aggregated twice however many checks
+    it carries.
+    """
 
     def __init__(self, tables: dict[str, DataFrame], rules):
         self.tables = tables
         self.rules = rules
+        self._keys: dict[str, DataFrame] = {}
+        self._stats: dict[str, DataFrame] = {}
 
     @property
     def spark(self) -> SparkSession:
         return next(iter(self.tables.values())).sparkSession
 
+    def _value_lists(self) -> dict[tuple[str, str], tuple]:
+        return {(t, c): vals for t, c, vals in standard_accepted_values(self.rules)}
+
+    def key_counts(self, table: str) -> DataFrame:
+        """Rows per non-null value of every key column of the table, in one aggregation."""
+        if table not in self._keys:
+            cols = sorted({c for t, c in STANDARD_UNIQUE if t == table}
+                          | {c for t, c, _, _ in STANDARD_RELATIONSHIPS if t == table}
+                          | {f for _, _, p, f in STANDARD_RELATIONSHIPS if p == table})
+            pairs = F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                for c in cols]))
+            self._keys[table] = (self.tables[table].select(pairs.alias("_k")).select("_k.*")
+                                 .where(F.col("value").isNotNull())
+                                 .groupBy("column_name", "value")
+                                 .agg(F.count(F.lit(1)).alias("n")))
+        return self._keys[table]
+
+    def row_stats(self, table: str) -> DataFrame:
+        """One row per checked column of the table: null, unaccepted and out-of-range rows."""
+        if table not in self._stats:
+            nulls = [c for t, c in STANDARD_NOT_NULL if t == table]
+            values = {c: v for (t, c), v in self._value_lists().items() if t == table}
+            ranged = ["scaled_score"] if table == "fct_assessment_results" else []
+            cols = sorted(set(nulls) | set(values) | set(ranged))
+            aggs = []
+            for i, c in enumerate(cols):
+                col = F.col(c)
+                aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
+                bad = col.isNotNull() & ~col.isin(*values[c]) if c in values else F.lit(False)
+                aggs.append(F.count_if(bad).alias(f"_v{i}"))
+                out = (col.isNotNull() & ((col < F.lit(self.rules.score_min))
+                                         | (col > F.lit(self.rules.score_max)))
+                       if c in ranged else F.lit(False))
+                aggs.append(F.count_if(out).alias(f"_r{i}"))
+            agg = self.tables[table].agg(*aggs)
+            rows = F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_rows"),
+                         F.col(f"_v{i}").alias("unaccepted_rows"),
+                         F.col(f"_r{i}").alias("out_of_range_rows"))
+                for i, c in enumerate(cols)]))
+            self._stats[table] = agg.select(rows.alias("_s")).select(
+                F.lit(table).alias("table_name"), "_s.*")
+        return self._stats[table]
+
+    def _tables_of(self, pairs) -> list[str]:
+        return list(dict.fromkeys(t for t, *_ in pairs))
+
     def unique(self) -> DataFrame:
-        return _union([unique_violations(self.tables[t], t, c) for t, c in STANDARD_UNIQUE])
+        frames = []
+        for table in self._tables_of(STANDARD_UNIQUE):
+            cols = [c for t, c in STANDARD_UNIQUE if t == table]
+            frames.append(self.key_counts(table)
+                          .where(F.col("column_name").isin(*cols) & (F.col("n") > 1))
+                          .select(F.lit(table).alias("table_name"), "column_name", "value", "n"))
+        return _union(frames)
 
     def not_null(self) -> DataFrame:
-        by_table: dict[str, list[str]] = {}
-        for t, c in STANDARD_NOT_NULL:
-            by_table.setdefault(t, []).append(c)
-        return _union([null_counts(self.tables[t], t, cols) for t, cols in by_table.items()])
+        frames = []
+        for table in self._tables_of(STANDARD_NOT_NULL):
+            cols = [c for t, c in STANDARD_NOT_NULL if t == table]
+            frames.append(self.row_stats(table).where(F.col("column_name").isin(*cols))
+                          .select("table_name", "column_name", "null_rows"))
+        return _union(frames)
 
     def accepted_values(self) -> DataFrame:
         return _union([accepted_values_violations(self.tables[t], t, c, vals)
@@ -144,9 +211,15 @@ class QualitySuite:
         return accepted_range_violations(self.tables["fct_assessment_results"], "scaled_score",
                                          self.rules.score_min, self.rules.score_max)
 
+    def _orphans(self, table: str, column: str, parent: str, parent_field: str) -> DataFrame:
+        child = self.key_counts(table).where(F.col("column_name") == F.lit(column))
+        parents = self.key_counts(parent).where(F.col("column_name") == F.lit(parent_field)) \
+            .select(F.col("value").alias("_p"))
+        return child.join(parents, child["value"] == parents["_p"], "left_anti").select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n")
+
     def relationships(self) -> DataFrame:
-        return _union([relationship_violations(self.tables[t], t, c, self.tables[p], f)
-                       for t, c, p, f in STANDARD_RELATIONSHIPS])
+        return _union([self._orphans(t, c, p, f) for t, c, p, f in STANDARD_RELATIONSHIPS])
 
     def suite(self) -> DataFrame:
         """Failures and pass/fail for all 38 checks, one row per check.
@@ -156,21 +229,19 @@ class QualitySuite:
         """
         unique = self.unique().groupBy("table_name", "column_name").agg(
             F.count(F.lit(1)).alias("failures")).withColumn("check_type", F.lit("unique"))
-        not_null = self.not_null().select("table_name", "column_name",
-                                          F.col("null_rows").alias("failures"),
-                                          F.lit("not_null").alias("check_type"))
-        values = self.accepted_values().groupBy("table_name", "column_name").agg(
-            F.sum("n").alias("failures")).withColumn("check_type", F.lit("accepted_values"))
-        rng = self.accepted_range().agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("fct_assessment_results").alias("table_name"),
-            F.lit("scaled_score").alias("column_name"), "failures",
-            F.lit("accepted_range").alias("check_type"))
+        stats = _union([self.row_stats(t) for t in self._tables_of(
+            STANDARD_NOT_NULL + [(t, c) for t, c, _ in standard_accepted_values(self.rules)])])
+        per_kind = stats.select("table_name", "column_name", F.explode(F.array(
+            F.struct(F.lit("not_null").alias("check_type"), F.col("null_rows").alias("failures")),
+            F.struct(F.lit("accepted_values").alias("check_type"),
+                     F.col("unaccepted_rows").alias("failures")),
+            F.struct(F.lit("accepted_range").alias("check_type"),
+                     F.col("out_of_range_rows").alias("failures")))).alias("_k")) \
+            .select("table_name", "column_name", "_k.*")
         rel = self.relationships().groupBy("table_name", "column_name").agg(
             F.sum("n").alias("failures")).withColumn("check_type", F.lit("relationships"))
         found = _union([unique.select("table_name", "column_name", "check_type", "failures"),
-                        not_null.select("table_name", "column_name", "check_type", "failures"),
-                        values.select("table_name", "column_name", "check_type", "failures"),
-                        rng.select("table_name", "column_name", "check_type", "failures"),
+                        per_kind.select("table_name", "column_name", "check_type", "failures"),
                         rel.select("table_name", "column_name", "check_type", "failures")])
         checks = self.spark.createDataFrame(
             [(t, c, "unique") for t, c in STANDARD_UNIQUE]
@@ -179,6 +250,7 @@ class QualitySuite:
             + [("fct_assessment_results", "scaled_score", "accepted_range")]
             + [(t, c, "relationships") for t, c, _, _ in STANDARD_RELATIONSHIPS],
             "table_name string, column_name string, check_type string")
+        # found holds at most a few rows per checked column, a bounded set.
         out = checks.join(F.broadcast(found), ["table_name", "column_name", "check_type"], "left")
         failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
         return out.select("table_name", "column_name", "check_type", failures.alias("failures"),
