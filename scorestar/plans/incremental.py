@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorestar.operators.joins import bounded_broadcast
 from scorestar.operators.star import proficiency_flags
 from scorestar.operators.versions import latest_versions
 
@@ -53,8 +54,8 @@ def enrich(batch: DataFrame, students: DataFrame, windows: DataFrame) -> DataFra
     latest = latest_versions(batch)
     roster = students.where(F.col("student_id").isNotNull()).groupBy("student_id").agg(
         F.max("school_id").alias("_roster_school"))
-    win = windows.select("window_id", "window_sort")
-    rows = latest.join(roster, "student_id", "left").join(F.broadcast(win), "window_id", "left")
+    win = bounded_broadcast(windows.select("window_id", "window_sort"))
+    rows = latest.join(roster, "student_id", "left").join(win, "window_id", "left")
     return rows.select("result_id", "student_id", F.col("_roster_school").alias("school_id"),
                        "subject_id", "window_id", F.col("window_sort").cast("int").alias("window_sort"),
                        "school_year", "scaled_score", "percentile_rank", "benchmark_category",
