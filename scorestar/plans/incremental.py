@@ -3,9 +3,9 @@
 A batch is the extract rows loaded on one UTC calendar day.  Each run merges
 only the days after the last merged one: the new rows are reduced to the
 newest version per result, enriched like the fact, and written into the
-fact's change log partitioned by load day (overwriting just those day
-partitions, so re-running a day is harmless).  The last merged day is then
-recorded.  The current fact is the newest version per result_id over the
+fact's change log as one partition per merge run (a re-run of the same days
+overwrites its own partition, so it is harmless).  The last merged day is
+then recorded.  The current fact is the newest version per result_id over the
 log; `compact_fact` writes it out as one compact table.
 """
 
@@ -81,9 +81,13 @@ def merge_batches(results: DataFrame, students: DataFrame, windows: DataFrame, s
     days = sorted(r["_day"] for r in pending.select("_day").distinct().collect())
     if not days:
         return []
-    rows = enrich(pending.drop("_day"), students, windows).withColumn("load_day", load_day())
+    # One log partition per merge run, named by the last day it covers: a
+    # daily run writes one partition, a catch-up over many days still one,
+    # and a re-run of the same pending days overwrites its own partition.
+    rows = enrich(pending.drop("_day"), students, windows) \
+        .withColumn("merged_through", F.lit(days[-1]))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_day").parquet(log))
+        .partitionBy("merged_through").parquet(log))
     # Progress is appended, one marker per run; the last merged day is the greatest.
     spark.createDataFrame([(days[-1],)], "last_day date").coalesce(1).write.mode("append") \
         .parquet(progress)

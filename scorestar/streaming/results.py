@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from scorestar.config import AT_ABOVE, AT_RISK_CATEGORIES, DEFAULT_RULES
 from scorestar.operators.versions import RESULT_COLUMNS, latest_versions, MICROS_PER_HOUR, MICROS_PER_DAY
 from scorestar.schemas import ASSESSMENT_RESULTS
-from scorestar.streaming.log import batch_log_writer, read_log, write_batch
+from scorestar.streaming.log import batch_log_writer, read_log, try_read_log, write_batch
 
 
 # Current version of every result ------------------------------------------
@@ -56,11 +56,6 @@ def _signed_counts(rows: DataFrame, school_year: str, sign: int) -> DataFrame:
                           .alias("n_at_risk"))
 
 
-def _previous_batch(log: DataFrame, batch_id: int) -> DataFrame:
-    last = log.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last)
-
-
 def live_proficiency(results_stream: DataFrame, target_dir: str, checkpoint_dir: str,
                      school_year: str = DEFAULT_RULES.school_year, trigger=None):
     """Start the live proficiency counts per tested school, subject and window.
@@ -76,29 +71,36 @@ def live_proficiency(results_stream: DataFrame, target_dir: str, checkpoint_dir:
     """
     versions_dir = f"{target_dir}/versions"
     counts_dir = f"{target_dir}/counts"
-    version_schema = T.StructType([f for f in ASSESSMENT_RESULTS.fields if f.name in VERSION_COLUMNS])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = latest_versions(batch.select(*VERSION_COLUMNS))
-        history = read_log(spark, versions_dir, version_schema)
-        touched = new.select("result_id")
-        prev = latest_versions(history.where(F.col("batch_id") < batch_id)
-                               .select(*VERSION_COLUMNS).join(touched, "result_id", "left_semi"))
-        pair = new.alias("n").join(prev.alias("p"), "result_id", "left")
-        newer = F.col("p.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("p.loaded_at"))
-        moved = pair.where(newer)
-        retract = moved.where(F.col("p.loaded_at").isNotNull()).select(
-            *[F.col(f"p.{c}").alias(c) for c in VERSION_COLUMNS if c != "result_id"])
-        add = moved.select(*[F.col(f"n.{c}").alias(c) for c in VERSION_COLUMNS if c != "result_id"])
-        change = _signed_counts(retract, school_year, -1).unionByName(
-            _signed_counts(add, school_year, 1))
-        previous = _previous_batch(read_log(spark, counts_dir, COUNTS_SCHEMA), batch_id).select(
-            *COUNTS_SCHEMA.fieldNames())
-        folded = previous.unionByName(change).groupBy(*COUNT_KEYS).agg(
+        # The batch's newest versions feed two writes; keep them for the batch's duration.
+        new = latest_versions(batch.select(*VERSION_COLUMNS)).persist()
+        changed = new.select(*[F.col(c) for c in VERSION_COLUMNS if c != "result_id"])
+        change = _signed_counts(changed, school_year, 1)
+        history = try_read_log(spark, versions_dir)
+        if history is not None:
+            earlier = history.where(F.col("batch_id") < batch_id).select(*VERSION_COLUMNS)
+            prev = latest_versions(earlier.join(new.select("result_id"), "result_id", "left_semi"))
+            pair = new.alias("n").join(prev.alias("p"), "result_id", "left")
+            newer = F.col("p.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("p.loaded_at"))
+            moved = pair.where(newer)
+            retract = moved.where(F.col("p.loaded_at").isNotNull()).select(
+                *[F.col(f"p.{c}").alias(c) for c in VERSION_COLUMNS if c != "result_id"])
+            add = moved.select(*[F.col(f"n.{c}").alias(c) for c in VERSION_COLUMNS if c != "result_id"])
+            change = _signed_counts(retract, school_year, -1).unionByName(
+                _signed_counts(add, school_year, 1))
+        counts = try_read_log(spark, counts_dir)
+        if counts is not None:
+            last = counts.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).first()[0]
+            if last is not None:
+                previous = counts.where(F.col("batch_id") == last).select(*COUNTS_SCHEMA.fieldNames())
+                change = previous.unionByName(change)
+        folded = change.groupBy(*COUNT_KEYS).agg(
             *[F.sum(c).cast("long").alias(c) for c in ("n", "n_proficient", "n_at_risk")])
         write_batch(new, versions_dir, batch_id)
         write_batch(folded.where(F.col("n") != 0), counts_dir, batch_id)
+        new.unpersist()
 
     return (results_stream.writeStream.foreachBatch(fold)
             .option("checkpointLocation", checkpoint_dir)
@@ -115,7 +117,6 @@ def current_proficiency(spark: SparkSession, target_dir: str) -> DataFrame:
 # Late result alerts ---------------------------------------------------------
 
 ALERT_COLUMNS = ["result_id", "school_id", "window_id", "completed_at", "loaded_at", "delay_hours"]
-SEEN_SCHEMA = T.StructType([T.StructField("result_id", T.StringType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("result_id", T.StringType()), T.StructField("school_id", T.StringType()),
     T.StructField("window_id", T.StringType()), T.StructField("completed_at", T.TimestampType()),
@@ -141,15 +142,18 @@ def late_result_alerts(results_stream: DataFrame, target_dir: str, checkpoint_di
         first = batch.groupBy("result_id").agg(F.min(F.struct(
             "loaded_at", "completed_at", "school_id", "window_id")).alias("_f")).select(
             "result_id", "_f.*")
-        seen = read_log(spark, seen_dir, SEEN_SCHEMA).where(F.col("batch_id") < batch_id) \
-            .select("result_id")
-        new = first.join(seen, "result_id", "left_anti")
+        seen = try_read_log(spark, seen_dir)
+        if seen is not None:
+            first = first.join(seen.where(F.col("batch_id") < batch_id).select("result_id"),
+                               "result_id", "left_anti")
+        new = first.persist()
         delay = F.unix_micros("loaded_at") - F.unix_micros("completed_at")
         late = new.where(delay > F.lit(max_delay)).select(
             "result_id", "school_id", "window_id", "completed_at", "loaded_at",
             F.floor(delay / F.lit(MICROS_PER_HOUR)).cast("long").alias("delay_hours"))
         write_batch(late, alerts_dir, batch_id)
         write_batch(new.select("result_id"), seen_dir, batch_id)
+        new.unpersist()
 
     return (results_stream.writeStream.foreachBatch(alert)
             .option("checkpointLocation", checkpoint_dir)
