@@ -73,19 +73,19 @@ def dashboard_document(m: AssessmentModels) -> DataFrame:
 def refresh_and_export(m: AssessmentModels, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the eight tables as CSV and the dashboard document as JSON; return checks and counts.
 
-    The fact is written first and every later table reads the written copy.
-    Returns (runner check rows, row count per written table).
+    The star, the widened fact and the reports are first written once as
+    Parquet under `<out_dir>/stage`; the CSV export, the dashboard document
+    and the checks all read those copies.  Returns (runner check rows, row
+    count per written table).
     """
     spark = m.spark
+    staged = m.materialize(["dim_student", "dim_school", "fct_assessment_results",
+                            "assessment_detail", "rpt_proficiency_trends", "rpt_student_growth",
+                            "rpt_at_risk_cohorts"], os.path.join(out_dir, "stage"))
     tables = m.published()
-    stage = os.path.join(out_dir, "_fact")
-    m.fct_assessment_results.write.mode("overwrite").parquet(stage)
-    m.use("fct_assessment_results",
-          spark.read.parquet(stage).select(*m.fct_assessment_results.columns))
-    tables = m.published()
-    paths = write_csv_tables(tables, os.path.join(out_dir, "tables"))
+    write_csv_tables(tables, os.path.join(out_dir, "tables"))
     write_json_document(dashboard_document(m), os.path.join(out_dir, "dashboard_data"))
     counts = reduce(lambda a, b: a.unionByName(b), [
-        spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(name).alias("table_name"), "n_rows") for name, path in paths.items()])
+        tables[name].agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows") for name in tables])
     return runner_checks(m), counts

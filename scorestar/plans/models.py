@@ -126,6 +126,22 @@ class AssessmentModels:
             raise KeyError(name)
         self.__dict__[name] = df
 
+    def materialize(self, names, folder: str) -> dict[str, str]:
+        """Write the named models (in dependency order) as Parquet and use the written copies.
+
+        Every later model, report and check then reads the files, so each
+        model is computed exactly once per run however many outputs use it.
+        Returns the path of each written model.
+        """
+        paths = {}
+        for name in names:
+            df = getattr(self, name)
+            path = f"{folder.rstrip('/')}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            self.use(name, self.spark.read.parquet(path).select(*df.columns))
+            paths[name] = path
+        return paths
+
     def published(self) -> dict[str, DataFrame]:
         """The eight published tables, by name."""
         return {name: getattr(self, name) for name in PUBLISHED_TABLES}

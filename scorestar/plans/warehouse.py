@@ -34,11 +34,6 @@ def quality_tables(m: AssessmentModels) -> dict[str, DataFrame]:
     }
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 def publish_tables(spark: SparkSession, paths: dict[str, str], database: str) -> None:
     """Point each table name of the database at its newly written folder."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -57,17 +52,12 @@ def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,
     spark = models.spark
     register_views(spark, models.staging_views())
     run_dir = os.path.join(out_dir, "runs", uuid.uuid4().hex[:12])
-    paths = {}
-    for name in STAR_TABLES:
-        paths[name] = os.path.join(run_dir, name)
-        models.use(name, _write(getattr(models, name), paths[name]))
+    paths = models.materialize(STAR_TABLES, run_dir)
     suite_rows = quality.QualitySuite(quality_tables(models), models.rules).suite().collect()
     passed = all(r["passed"] for r in suite_rows)
     publish = passed or warn
     if publish:
-        for name in REPORT_TABLES:
-            paths[name] = os.path.join(run_dir, name)
-            models.use(name, _write(getattr(models, name), paths[name]))
+        paths.update(models.materialize(REPORT_TABLES, run_dir))
         publish_tables(spark, paths, database)
     counts = quality.row_counts({name: getattr(models, name) for name in PUBLISHED_TABLES})
     return counts.select("table_name", "n_rows", F.lit(publish).alias("published"))
