@@ -172,7 +172,7 @@ def quality_suite(m: AssessmentModels) -> quality.QualitySuite:
         "dim_school": m.dim_school, "dim_subject": m.dim_subject, "dim_window": m.dim_window,
         "fct_assessment_results": m.fct_assessment_results,
     }
-    return quality.QualitySuite(tables, m.rules)
+    return quality.QualitySuite(tables, m.rules, quality.STANDARD_SAME_KEYS)
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:

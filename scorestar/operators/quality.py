@@ -81,6 +81,10 @@ def relationship_violations(child: DataFrame, table: str, column: str,
                           F.col("_v").cast("string").alias("value"), "n")
 
 
+# Staging and dimension tables that carry an extract's key column unchanged, row for row.
+STANDARD_SAME_KEYS = {"stg_students": "students", "dim_student": "students",
+                      "stg_schools": "schools", "dim_school": "schools"}
+
 # The 38 standard checks of the warehouse, grouped by kind.
 STANDARD_UNIQUE = [
     ("students", "student_id"), ("schools", "school_id"), ("assessment_results", "result_id"),
@@ -128,9 +132,14 @@ class QualitySuite:
     it carries.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], rules):
+    def __init__(self, tables: dict[str, DataFrame], rules,
+                 same_keys: dict[str, str] | None = None):
+        """same_keys maps a table to another whose key columns hold the very same
+        values row for row (a staging projection of an extract, say); its key
+        counts are then read from that table instead of being recounted."""
         self.tables = tables
         self.rules = rules
+        self.same_keys = same_keys or {}
         self._keys: dict[str, DataFrame] = {}
         self._stats: dict[str, DataFrame] = {}
 
@@ -141,12 +150,18 @@ class QualitySuite:
     def _value_lists(self) -> dict[tuple[str, str], tuple]:
         return {(t, c): vals for t, c, vals in standard_accepted_values(self.rules)}
 
+    def _key_columns(self, table: str) -> set[str]:
+        return ({c for t, c in STANDARD_UNIQUE if t == table}
+                | {c for t, c, _, _ in STANDARD_RELATIONSHIPS if t == table}
+                | {f for _, _, p, f in STANDARD_RELATIONSHIPS if p == table})
+
     def key_counts(self, table: str) -> DataFrame:
         """Rows per non-null value of every key column of the table, in one aggregation."""
+        source = self.same_keys.get(table)
+        if source is not None and self._key_columns(table) <= self._key_columns(source):
+            return self.key_counts(source)
         if table not in self._keys:
-            cols = sorted({c for t, c in STANDARD_UNIQUE if t == table}
-                          | {c for t, c, _, _ in STANDARD_RELATIONSHIPS if t == table}
-                          | {f for _, _, p, f in STANDARD_RELATIONSHIPS if p == table})
+            cols = sorted(self._key_columns(table))
             pairs = F.explode(F.array(*[
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                 for c in cols]))

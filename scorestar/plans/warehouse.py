@@ -53,7 +53,8 @@ def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,
     register_views(spark, models.staging_views())
     run_dir = os.path.join(out_dir, "runs", uuid.uuid4().hex[:12])
     paths = models.materialize(STAR_TABLES, run_dir)
-    suite_rows = quality.QualitySuite(quality_tables(models), models.rules).suite().collect()
+    suite_rows = quality.QualitySuite(quality_tables(models), models.rules,
+                                      quality.STANDARD_SAME_KEYS).suite().collect()
     passed = all(r["passed"] for r in suite_rows)
     publish = passed or warn
     if publish:
