@@ -21,7 +21,7 @@ from scorestar.config import FALL, SPRING, READING, STRONG_GROWTH, DEFAULT_RULES
 FEATURES = [
     "fall_score_clamped", "fall_score_missing", "fall_pr", "fall_pr_missing", "fall_min_pr",
     "fall_at_risk", "fall_urgent", "fall_attempts", "is_reading", "grade", "grade_missing",
-    "ell", "iep", "frl", "flags_missing",
+    "ell", "iep", "frl", "flags_missing", "other_pr", "other_pr_missing",
 ]
 
 
@@ -39,6 +39,8 @@ def unit_features(fct: DataFrame, dim_student: DataFrame, rules: Rules = DEFAULT
         F.avg("scaled_score").alias("fall_score"),
         F.avg(valid_score).alias("_valid_score"),
         F.avg("percentile_rank").alias("_pr"),
+        F.sum("percentile_rank").alias("_pr_sum"),
+        F.count("percentile_rank").alias("_pr_n"),
         F.min("percentile_rank").alias("_min_pr"),
         F.max(F.col("is_at_risk").cast("int")).alias("_risk"),
         F.max((F.col("benchmark_category") == F.lit("Urgent Intervention")).cast("int")).alias("_urgent"),
@@ -49,7 +51,14 @@ def unit_features(fct: DataFrame, dim_student: DataFrame, rules: Rules = DEFAULT
         F.max(F.col("is_ell").cast("int")).alias("_ell"),
         F.max(F.col("has_iep").cast("int")).alias("_iep"),
         F.max(F.col("is_frl").cast("int")).alias("_frl"))
-    rows = units.join(roster, "student_id", "left")
+    # The student's Fall percentile in the other subjects: a second, independent
+    # reading of the same child's standing.
+    student = units.groupBy("student_id").agg(F.sum("_pr_sum").alias("_all_sum"),
+                                              F.sum("_pr_n").alias("_all_n"))
+    other = (F.col("_all_sum") - F.coalesce("_pr_sum", F.lit(0))) / \
+        (F.col("_all_n") - F.col("_pr_n"))
+    rows = units.join(student, "student_id", "left").join(roster, "student_id", "left") \
+        .withColumn("_other", F.when(F.col("_all_n") > F.col("_pr_n"), other))
     return rows.select(
         "student_id", "subject_id", "fall_score",
         F.coalesce("_valid_score", F.lit((lo + hi) / 2)).alias("fall_score_clamped"),
@@ -67,7 +76,9 @@ def unit_features(fct: DataFrame, dim_student: DataFrame, rules: Rules = DEFAULT
         F.coalesce(F.col("_iep").cast("double"), F.lit(0.0)).alias("iep"),
         F.coalesce(F.col("_frl").cast("double"), F.lit(0.0)).alias("frl"),
         (F.col("_ell").isNull() | F.col("_iep").isNull() | F.col("_frl").isNull())
-        .cast("double").alias("flags_missing"))
+        .cast("double").alias("flags_missing"),
+        F.coalesce(F.col("_other").cast("double"), F.lit(50.0)).alias("other_pr"),
+        F.col("_other").isNull().cast("double").alias("other_pr_missing"))
 
 
 def spring_labels(fct: DataFrame) -> DataFrame:
