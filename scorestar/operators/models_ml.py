@@ -112,10 +112,11 @@ def at_risk_classifier(fct: DataFrame, dim_student: DataFrame, rules: Rules = DE
 
     Trained on every unit whose Spring outcome is known, and applied to all.
     """
-    units = unit_features(fct, dim_student, rules).cache()
+    units = unit_features(fct, dim_student, rules).persist()
     labelled = units.join(spring_labels(fct).select("student_id", "subject_id", "label"),
                           ["student_id", "subject_id"], "inner")
     model = fit_at_risk_model(labelled)
+    units.unpersist()
     return score_at_risk(model, units)
 
 
@@ -139,10 +140,11 @@ def score_spring(model: PipelineModel, units: DataFrame) -> DataFrame:
 def spring_score_forecast(fct: DataFrame, dim_student: DataFrame,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forecast Spring scaled score per student and subject from Fall results and roster."""
-    units = unit_features(fct, dim_student, rules).where(F.col("fall_score").isNotNull()).cache()
+    units = unit_features(fct, dim_student, rules).where(F.col("fall_score").isNotNull()).persist()
     targets = spring_labels(fct).where(F.col("spring_score").isNotNull()) \
         .select("student_id", "subject_id", "spring_score")
     model = fit_spring_model(units.join(targets, ["student_id", "subject_id"], "inner"))
+    units.unpersist()
     return score_spring(model, units)
 
 
