@@ -40,7 +40,9 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     from the file come back null, extra columns are dropped.  ANSI casts raise
     on malformed values instead of turning them into nulls silently.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

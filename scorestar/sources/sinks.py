@@ -12,14 +12,16 @@ def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, st
     """Overwrite each table as a headered CSV directory `<out_dir>/<name>`.
 
     Spark writes a directory of part files, one per partition; each task
-    writes its own part, so the export scales with the cluster.
+    writes its own part, so the export scales with the cluster.  Values are
+    written as they are: surrounding blanks are kept, nulls are empty fields.
     """
     paths = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
         (df.write.mode("overwrite")
            .option("header", True)
-           .option("nullValue", "")
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .csv(path))
         paths[name] = path
     return paths

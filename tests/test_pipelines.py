@@ -90,3 +90,17 @@ def test_quarantine_routes_every_row(spark, tmp_dir):
     assert bad == {"R0010": ["unknown_student"], "R0011": ["unknown_student"]}
     counts = {r.reason: r.n for r in quarantine.reason_counts(spark.read.parquet(held)).collect()}
     assert counts == {"unknown_student": 2}
+
+
+def test_models_from_csv_extracts_match_parquet(spark, tmp_dir, sf001):
+    from scorestar.sources import Extracts
+    parquet = AssessmentModels.from_dir(spark, sf001)
+    x = Extracts(spark, sf001)
+    for name in ("students", "schools", "subjects", "benchmark_windows", "assessment_results"):
+        df = getattr(x, name)
+        # Deliveries may order their columns differently; reverse them on purpose.
+        write_csv_tables({f"{name}.csv": df.select(*reversed(df.columns))}, tmp_dir)
+    from_csv = AssessmentModels.from_dir(spark, tmp_dir, fmt="csv")
+    a = sorted(map(tuple, from_csv.rpt_proficiency_trends.collect()), key=str)
+    b = sorted(map(tuple, parquet.rpt_proficiency_trends.collect()), key=str)
+    assert a == b
