@@ -8,6 +8,7 @@ write or collect it.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from scorestar.operators import (
     analytics, dashboard, history, linkage, models_ml, quality, scoring, versions,
 )
 from scorestar.plans import export, incremental, quarantine, warehouse
-from scorestar.plans.models import AssessmentModels
+from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
 from scorestar.session import checkpoint_root, work_dir
-from scorestar.sources import Extracts
+from scorestar.sources import Extracts, register_views, write_csv_tables, write_json_document
+from scorestar.sources.extracts import read_csv_any
 from scorestar.streaming.log import run_until_caught_up
 
 
@@ -532,3 +534,40 @@ def roster_result_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     """Per school: students tested but not on the roster, and roster students tested elsewhere."""
     m = _models(spark, source_dir)
     return analytics.roster_result_reconciliation(m.dim_student, m.extracts.assessment_results, m.rules)
+
+
+# Sinks and views ---------------------------------------------------------------
+
+def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the eight published tables as headered CSV; row counts read back from the files."""
+    m = _models(spark, source_dir)
+    paths = write_csv_tables(m.published(), work_dir(spark, "csv_export"))
+    frames = [read_csv_any(spark, path).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table_name"), "n_rows") for name, path in paths.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def json_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dashboard document as compact JSON and read it back."""
+    path = os.path.join(work_dir(spark, "json_export"), "dashboard_data")
+    doc = export.dashboard_document(_models(spark, source_dir))
+    write_json_document(doc, path)
+    return spark.read.schema(doc.schema).json(path)
+
+
+def table_sink(spark: SparkSession, source_dir: str, database: str = "assessment_store") -> DataFrame:
+    """Store the eight published tables under their names and count them by name."""
+    m = _models(spark, source_dir)
+    paths = m.materialize(list(PUBLISHED_TABLES), work_dir(spark, "tables"))
+    warehouse.publish_tables(spark, paths, database)
+    frames = [spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table_name"), "n_rows") for name in PUBLISHED_TABLES]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expose the staging models as SQL views and query them by name."""
+    m = _models(spark, source_dir)
+    names = register_views(spark, m.staging_views())
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM {n}" for n in names))

@@ -33,6 +33,13 @@ def read_extract(spark: SparkSession, base_dir: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
+def read_csv_any(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV folder read as text columns, blanks kept (for exports without a schema)."""
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV extract by column name and cast to the declared types.
 
@@ -40,9 +47,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     from the file come back null, extra columns are dropped.  ANSI casts raise
     on malformed values instead of turning them into nulls silently.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+    raw = read_csv_any(spark, path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
