@@ -17,6 +17,9 @@ from scorestar.operators import staging, star, reports
 from scorestar.operators.joins import bounded_broadcasts
 from scorestar.sources import Extracts
 
+# Partition columns of stored models (others are stored unpartitioned).
+PARTITIONS = {"fct_assessment_results": ["school_year", "window_id"]}
+
 PUBLISHED_TABLES = (
     "dim_student", "dim_school", "dim_subject", "dim_window", "fct_assessment_results",
     "rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_cohorts",
@@ -131,14 +134,19 @@ class AssessmentModels:
 
         Every later model, report and check then reads the files, so each
         model is computed exactly once per run however many outputs use it.
+        The fact is partitioned by school year and window, so reports that
+        read one window (Spring rosters, Fall-Spring growth) prune the rest.
         Returns the path of each written model.
         """
         paths = {}
         for name in names:
             df = getattr(self, name)
             path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            self.use(name, self.spark.read.parquet(path).select(*df.columns))
+            writer = df.write.mode("overwrite")
+            if PARTITIONS.get(name):
+                writer = writer.partitionBy(*PARTITIONS[name])
+            writer.parquet(path)
+            self.use(name, self.spark.read.schema(df.schema).parquet(path).select(*df.columns))
             paths[name] = path
         return paths
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestar.operators import quality
-from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
+from scorestar.plans.models import AssessmentModels, PARTITIONS, PUBLISHED_TABLES
 from scorestar.sources.sinks import register_views
 
 STAR_TABLES = ("dim_student", "dim_school", "dim_subject", "dim_window", "fct_assessment_results")
@@ -40,6 +40,8 @@ def publish_tables(spark: SparkSession, paths: dict[str, str], database: str) ->
     for name, path in paths.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
+        if PARTITIONS.get(name):
+            spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
 
 
 def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,

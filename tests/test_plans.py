@@ -65,3 +65,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.stratified_audit_sample(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_stored_fact_is_pruned_by_window(spark, sf001, tmp_dir):
+    from scorestar.plans import AssessmentModels
+    m = AssessmentModels.from_dir(spark, sf001)
+    m.materialize(["dim_student", "dim_school", "fct_assessment_results"], tmp_dir)
+    plan = _plan(m.rpt_at_risk_cohorts)
+    fact_scans = [line for line in plan.splitlines()
+                  if "FileScan parquet" in line and "fct_assessment_results" in line]
+    assert fact_scans and all("PartitionFilters: [isnotnull(window_id" in line
+                              and "(window_id" in line.split("PartitionFilters")[1] for line in fact_scans)
