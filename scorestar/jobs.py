@@ -441,13 +441,19 @@ def quarantine_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact kept current by merging daily batches; run here in two restartable steps."""
+    """The fact kept current by merging daily batches.
+
+    Runs as two merge runs with a compaction between them, the way a nightly
+    schedule would after a stop: the second run merges only the days the
+    first did not.
+    """
     x = Extracts(spark, source_dir)
     state = work_dir(spark, "fact_merge")
     days = x.assessment_results.select(incremental.load_day().alias("d")).distinct()
     halfway = days.select(F.percentile_approx("d", 0.5)).first()[0]
     incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state,
                               until_day=halfway)
+    incremental.compact_fact(spark, state)
     incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state)
     return incremental.current_fact(spark, state)
 

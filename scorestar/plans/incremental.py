@@ -6,7 +6,8 @@ newest version per result, enriched like the fact, and written into the
 fact's change log as one partition per merge run (a re-run of the same days
 overwrites its own partition, so it is harmless).  The last merged day is
 then recorded.  The current fact is the newest version per result_id over the
-log; `compact_fact` writes it out as one compact table.
+log; `compact_fact` writes it as a snapshot, and later reads combine the
+newest snapshot with only the log written after it.
 """
 
 from __future__ import annotations
@@ -94,15 +95,45 @@ def merge_batches(results: DataFrame, students: DataFrame, windows: DataFrame, s
     return days
 
 
+def _latest_snapshot(spark: SparkSession, state_dir: str):
+    """(day, rows) of the newest compacted snapshot, or (None, None) before the first."""
+    try:
+        snaps = spark.read.parquet(os.path.join(state_dir, "snapshots"))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None, None
+        raise
+    through = snaps.select(F.max("through")).first()[0]
+    return through, snaps.where(F.col("through") == F.lit(through)).select(*FACT_COLUMNS)
+
+
 def current_fact(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The fact as of the last merge: newest version per result_id over the log."""
+    """The fact as of the last merge: newest version per result_id.
+
+    Reads the newest compacted snapshot (if any) and only the log partitions
+    merged after it, so the cost of a read stays bounded by the snapshot plus
+    the recent log, however long the history.
+    """
     log, _ = _paths(state_dir)
-    rows = spark.read.parquet(log).select(*FACT_COLUMNS)
+    through, snapshot = _latest_snapshot(spark, state_dir)
+    rows = spark.read.parquet(log)
+    if through is not None:
+        rows = rows.where(F.col("merged_through") > F.lit(through))
+    rows = rows.select(*FACT_COLUMNS)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
     return latest_versions(rows)
 
 
-def compact_fact(spark: SparkSession, state_dir: str, out_dir: str) -> str:
-    """Write the current fact as one compact table under out_dir and return its path."""
-    path = os.path.join(out_dir, "fact")
+def compact_fact(spark: SparkSession, state_dir: str) -> str | None:
+    """Write the current fact as a snapshot through the last merged day; return its path.
+
+    Later reads start from this snapshot.  The snapshot goes to a new folder
+    named by its day; nothing already written is changed.
+    """
+    last = last_merged_day(spark, state_dir)
+    if last is None:
+        return None
+    path = os.path.join(state_dir, "snapshots", f"through={last.isoformat()}")
     current_fact(spark, state_dir).write.mode("overwrite").parquet(path)
     return path
