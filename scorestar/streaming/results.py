@@ -9,30 +9,42 @@ from pyspark.sql import types as T
 from scorestar.config import AT_ABOVE, AT_RISK_CATEGORIES, DEFAULT_RULES
 from scorestar.operators.versions import RESULT_COLUMNS, latest_versions, MICROS_PER_HOUR, MICROS_PER_DAY
 from scorestar.schemas import ASSESSMENT_RESULTS
-from scorestar.streaming.log import batch_log_writer, read_log, try_read_log, write_batch
+from scorestar.streaming.log import (
+    batch_log_writer, read_current, read_log, try_read_log, write_batch, write_snapshot,
+)
 
 
 # Current version of every result ------------------------------------------
 
-def upsert_results(results_stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger=None):
+def _newest_results(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows.select(*RESULT_COLUMNS))
+
+
+def upsert_results(results_stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger=None,
+                   compact_every: int = 50):
     """Start the upsert of the result stream into the current-version table.
 
     Each micro-batch is reduced to its newest version per result_id and
     written as one partition of the target's log; the current table is the
     newest version per result_id over the log (see current_results), so an
     older version arriving late never replaces a newer one and repeats add
-    nothing.
+    nothing.  Every `compact_every` batches the log is compacted into a
+    snapshot, so reading the table costs the snapshot plus the recent log.
     """
-    writer = batch_log_writer(target_dir, lambda batch, _: latest_versions(batch.select(*RESULT_COLUMNS)))
-    return (results_stream.writeStream.foreachBatch(writer)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_newest_results(batch), target_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_snapshot(batch.sparkSession, target_dir, _newest_results, ASSESSMENT_RESULTS,
+                           batch_id)
+
+    return (results_stream.writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_results(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current version of every result upserted so far."""
-    log = read_log(spark, target_dir, T.StructType(list(ASSESSMENT_RESULTS.fields)))
-    return latest_versions(log.select(*RESULT_COLUMNS))
+    return read_current(spark, target_dir, _newest_results, ASSESSMENT_RESULTS)
 
 
 # Live proficiency counts ----------------------------------------------------
@@ -44,6 +56,11 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("n_proficient", T.LongType()), T.StructField("n_at_risk", T.LongType()),
 ])
 VERSION_COLUMNS = ["result_id", "loaded_at", "school_year", *COUNT_KEYS, "benchmark_category"]
+VERSION_SCHEMA = T.StructType([f for f in ASSESSMENT_RESULTS.fields if f.name in VERSION_COLUMNS])
+
+
+def _newest_counted_versions(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows.select(*VERSION_COLUMNS))
 
 
 def _signed_counts(rows: DataFrame, school_year: str, sign: int) -> DataFrame:
@@ -57,7 +74,8 @@ def _signed_counts(rows: DataFrame, school_year: str, sign: int) -> DataFrame:
 
 
 def live_proficiency(results_stream: DataFrame, target_dir: str, checkpoint_dir: str,
-                     school_year: str = DEFAULT_RULES.school_year, trigger=None):
+                     school_year: str = DEFAULT_RULES.school_year, trigger=None,
+                     compact_every: int = 50):
     """Start the live proficiency counts per tested school, subject and window.
 
     Each micro-batch is reduced to its newest version per result and compared
@@ -78,10 +96,10 @@ def live_proficiency(results_stream: DataFrame, target_dir: str, checkpoint_dir:
         new = latest_versions(batch.select(*VERSION_COLUMNS)).persist()
         changed = new.select(*[F.col(c) for c in VERSION_COLUMNS if c != "result_id"])
         change = _signed_counts(changed, school_year, 1)
-        history = try_read_log(spark, versions_dir)
-        if history is not None:
-            earlier = history.where(F.col("batch_id") < batch_id).select(*VERSION_COLUMNS)
-            prev = latest_versions(earlier.join(new.select("result_id"), "result_id", "left_semi"))
+        if try_read_log(spark, versions_dir) is not None:
+            counted = read_current(spark, versions_dir, _newest_counted_versions, VERSION_SCHEMA,
+                                   before=batch_id)
+            prev = counted.join(new.select("result_id"), "result_id", "left_semi")
             pair = new.alias("n").join(prev.alias("p"), "result_id", "left")
             newer = F.col("p.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("p.loaded_at"))
             moved = pair.where(newer)
@@ -101,6 +119,8 @@ def live_proficiency(results_stream: DataFrame, target_dir: str, checkpoint_dir:
         write_batch(new, versions_dir, batch_id)
         write_batch(folded.where(F.col("n") != 0), counts_dir, batch_id)
         new.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_snapshot(spark, versions_dir, _newest_counted_versions, VERSION_SCHEMA, batch_id)
 
     return (results_stream.writeStream.foreachBatch(fold)
             .option("checkpointLocation", checkpoint_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorestar.operators.versions import latest_versions
-from scorestar.streaming.log import batch_log_writer, read_log
+from scorestar.streaming.log import read_current, write_batch, write_snapshot
 
 ROSTER_COLUMNS = ["student_id", "school_id", "grade_level", "ell_flag", "iep_flag", "frl_flag",
                   "change_reason", "effective_at"]
@@ -20,7 +20,13 @@ ROSTER_SCHEMA = T.StructType([
 ])
 
 
-def roster_current(feed_stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger=None):
+def _newest_states(rows: DataFrame) -> DataFrame:
+    keyed = rows.withColumn("_order", F.struct("effective_at", "recorded_at"))
+    return latest_versions(keyed, key="student_id", order="_order").drop("_order")
+
+
+def roster_current(feed_stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger=None,
+                   compact_every: int = 50):
     """Start keeping the current enrolment state per student.
 
     A streaming aggregation holds, per student, the change with the greatest
@@ -32,15 +38,18 @@ def roster_current(feed_stream: DataFrame, target_dir: str, checkpoint_dir: str,
                      "iep_flag", "frl_flag", "change_reason")
     current = feed_stream.groupBy("student_id").agg(F.max(state).alias("_s")).select(
         "student_id", "_s.*")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, target_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_snapshot(batch.sparkSession, target_dir, _newest_states, ROSTER_SCHEMA, batch_id)
+
     return (current.writeStream.outputMode("update")
-            .foreachBatch(batch_log_writer(target_dir))
+            .foreachBatch(run)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_roster(spark: SparkSession, target_dir: str) -> DataFrame:
     """One row per student: the latest state upserted so far."""
-    log = read_log(spark, target_dir, ROSTER_SCHEMA)
-    order = F.struct("effective_at", "recorded_at")
-    latest = log.withColumn("_order", order).drop("batch_id")
-    return latest_versions(latest, key="student_id", order="_order").select(*ROSTER_COLUMNS)
+    return read_current(spark, target_dir, _newest_states, ROSTER_SCHEMA).select(*ROSTER_COLUMNS)

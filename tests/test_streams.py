@@ -46,8 +46,8 @@ def test_upsert_alerts_and_counts_survive_restart(spark, sf001, tmp_dir):
     for upto in (1, 3):
         _stage(spark, parts, inbox, upto)
         src = streaming.stream_source(spark, inbox, schemas.ASSESSMENT_RESULTS, max_files_per_trigger=1)
-        run_until_caught_up(streaming.upsert_results(src, *dirs["upsert"]))
-        run_until_caught_up(streaming.live_proficiency(src, *dirs["live"]))
+        run_until_caught_up(streaming.upsert_results(src, *dirs["upsert"], compact_every=2))
+        run_until_caught_up(streaming.live_proficiency(src, *dirs["live"], compact_every=2))
         run_until_caught_up(streaming.late_result_alerts(src, *dirs["alerts"]))
     latest = versions.latest_result_versions(results)
     assert_same_rows(spark_rows(streaming.current_results(spark, dirs["upsert"][0])),
@@ -77,8 +77,8 @@ def test_roster_stream_keeps_latest_effective(spark, sf001, tmp_dir):
     target, cp = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "cp")
     for upto in (2, 3):
         _stage(spark, parts, inbox, upto)
-        src = streaming.stream_source(spark, inbox, schemas.ENROLLMENT_CHANGES)
-        run_until_caught_up(streaming.roster_current(src, target, cp))
+        src = streaming.stream_source(spark, inbox, schemas.ENROLLMENT_CHANGES, max_files_per_trigger=1)
+        run_until_caught_up(streaming.roster_current(src, target, cp, compact_every=2))
     got = streaming.current_roster(spark, target)
     best = changes.groupBy("student_id").agg(F.max(F.struct("effective_at", "recorded_at")).alias("b"))
     want = changes.join(best, "student_id").where(
