@@ -40,16 +40,6 @@ def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
                     F.col("_v").cast("string").alias("value"), "n"))
 
 
-def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Null rows per column, all columns of the table counted in one pass."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_rows"))
-        for i, c in enumerate(columns)]))
-    return agg.select(rows.alias("_r")).select(
-        F.lit(table).alias("table_name"), "_r.column_name", "_r.null_rows")
-
-
 def accepted_values_violations(df: DataFrame, table: str, column: str, values) -> DataFrame:
     """Non-null values outside the accepted list, compared exactly, with row counts."""
     c = F.col(column)

@@ -59,14 +59,3 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
-
-
-def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Read back tables written by `write_tables`."""
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
-
-
-def json_text(document: DataFrame) -> DataFrame:
-    """The document row as JSON text in one column, nulls written as null."""
-    return document.select(
-        F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"}).alias("json"))

@@ -10,7 +10,7 @@ from scorestar.config import AT_ABOVE, AT_RISK_CATEGORIES, DEFAULT_RULES
 from scorestar.operators.versions import RESULT_COLUMNS, latest_versions, MICROS_PER_HOUR, MICROS_PER_DAY
 from scorestar.schemas import ASSESSMENT_RESULTS
 from scorestar.streaming.log import (
-    batch_log_writer, read_current, read_log, try_read_log, write_batch, write_snapshot,
+    read_current, read_log, try_read_log, write_batch, write_snapshot,
 )
 
 
