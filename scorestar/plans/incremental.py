@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorestar.operators.joins import bounded_broadcast
+from scorestar.operators.joins import bounded_broadcast, spread_null_key
 from scorestar.operators.star import proficiency_flags
 from scorestar.operators.versions import latest_versions
 
@@ -54,9 +54,10 @@ def enrich(batch: DataFrame, students: DataFrame, windows: DataFrame) -> DataFra
     """Newest version per result in the batch, with roster school, window order and flags."""
     latest = latest_versions(batch)
     roster = students.where(F.col("student_id").isNotNull()).groupBy("student_id").agg(
-        F.max("school_id").alias("_roster_school"))
+        F.max("school_id").alias("_roster_school")).withColumnRenamed("student_id", "_sid")
     win = bounded_broadcast(windows.select("window_id", "window_sort"))
-    rows = latest.join(roster, "student_id", "left").join(win, "window_id", "left")
+    keyed = latest.withColumn("_key", spread_null_key(F.col("student_id"), F.col("result_id")))
+    rows = keyed.join(roster, keyed["_key"] == roster["_sid"], "left").join(win, "window_id", "left")
     return rows.select("result_id", "student_id", F.col("_roster_school").alias("school_id"),
                        "subject_id", "window_id", F.col("window_sort").cast("int").alias("window_sort"),
                        "school_year", "scaled_score", "percentile_rank", "benchmark_category",

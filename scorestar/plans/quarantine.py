@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorestar.config import CATEGORIES, DEFAULT_RULES, Rules
+from scorestar.operators.joins import spread_null_key
 from scorestar.operators.lookups import lookup_values
 from scorestar.schemas import ASSESSMENT_RESULTS
 
@@ -24,7 +25,9 @@ def classify_results(results: DataFrame, students: DataFrame, subjects: DataFram
     """
     known = students.select(F.col("student_id").alias("_sid")).where(F.col("_sid").isNotNull()) \
         .distinct().withColumn("_known", F.lit(True))
-    flagged = results.join(known, results["student_id"] == known["_sid"], "left")
+    keyed = results.withColumn("_key", spread_null_key(F.col("student_id"), F.col("result_id"),
+                                                       F.col("loaded_at")))
+    flagged = keyed.join(known, keyed["_key"] == known["_sid"], "left")
     score, pr, cat = F.col("scaled_score"), F.col("percentile_rank"), F.col("benchmark_category")
     tests = [
         F.col("_known").isNull(),
