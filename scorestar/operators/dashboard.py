@@ -61,32 +61,20 @@ def dash_kpis(fct: DataFrame, growth: DataFrame, rules: Rules = DEFAULT_RULES) -
     )
 
 
-def dash_trends(trends: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False) -> DataFrame:
+def dash_trends(trends: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per district, subject and window: mean of the report's rounded cell measures.
 
     Each report cell weighs the same whatever its size (the dashboard's
-    definition).  weighted=True instead weights every result equally, which
-    needs the counts behind each cell.
+    definition); per-result rates at this grain are in `proficiency_cube`.
     """
     keys = ["district_name", "subject_id", "window_label", "window_sort"]
-    mode = rules.rounding
-    if weighted:
-        w = F.col("n_assessments")
-        agg = trends.groupBy(*keys).agg(
-            *[F.sum(exact_units(F.col(m) * w, 10)).alias(f"_{m}") for m in
-              ("pct_proficient", "avg_scaled_score", "pct_at_risk")],
-            *[F.sum(F.when(F.col(m).isNotNull(), w)).alias(f"_n_{m}") for m in
-              ("pct_proficient", "avg_scaled_score", "pct_at_risk")])
-    else:
-        agg = trends.groupBy(*keys).agg(
-            *[F.sum(exact_units(m, 10)).alias(f"_{m}") for m in
-              ("pct_proficient", "avg_scaled_score", "pct_at_risk")],
-            *[F.count(m).alias(f"_n_{m}") for m in
-              ("pct_proficient", "avg_scaled_score", "pct_at_risk")])
+    measures = ("pct_proficient", "avg_scaled_score", "pct_at_risk")
+    agg = trends.groupBy(*keys).agg(
+        *[F.sum(exact_units(m, 10)).alias(f"_{m}") for m in measures],
+        *[F.count(m).alias(f"_n_{m}") for m in measures])
     return agg.select(
         *keys,
-        *[round_ratio(f"_{m}", F.col(f"_n_{m}") * 10, 1, mode).alias(m)
-          for m in ("pct_proficient", "avg_scaled_score", "pct_at_risk")],
+        *[round_ratio(f"_{m}", F.col(f"_n_{m}") * 10, 1, rules.rounding).alias(m) for m in measures],
     )
 
 
