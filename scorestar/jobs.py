@@ -285,7 +285,15 @@ def at_risk_per_school_topk(spark: SparkSession, source_dir: str, k: int = 10) -
 def conditional_growth_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spring score percentile among peers with the same Fall band, grade and subject."""
     m = _models(spark, source_dir)
-    return analytics.conditional_growth_percentile(m.rpt_student_growth, m.rules)
+    return analytics.conditional_growth_percentile(m.rpt_student_growth, m.rules).select(
+        "student_id", "subject_id", "grade_label", "fall_band", "spring_score", "growth_percentile")
+
+
+def school_median_growth_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median conditional growth percentile per school, grade and subject."""
+    m = _models(spark, source_dir)
+    return analytics.school_median_growth_percentile(
+        analytics.conditional_growth_percentile(m.rpt_student_growth, m.rules))
 
 
 def district_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

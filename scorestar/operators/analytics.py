@@ -220,10 +220,22 @@ def conditional_growth_percentile(growth: DataFrame, rules: Rules = DEFAULT_RULE
                       rules.rounding).cast("int")
     ranks = ranks.select(*keys, "spring_score",
                          F.greatest(F.lit(1), F.least(F.lit(99), pct)).alias("growth_percentile"))
-    joined = _null_safe_join(rows.select("student_id", *keys, "spring_score"),
+    joined = _null_safe_join(rows.select("student_id", "district_name", "school_name", *keys,
+                                         "spring_score"),
                              ranks, keys + ["spring_score"])
     return joined.select("student_id", "subject_id", "grade_label", "fall_band", "spring_score",
-                         "growth_percentile")
+                         "growth_percentile", "district_name", "school_name")
+
+
+def school_median_growth_percentile(percentiles: DataFrame) -> DataFrame:
+    """Median conditional growth percentile per school, grade and subject.
+
+    The exact median of whole percentiles keeps one count per distinct value
+    (at most 99) per group, so the aggregation stays small for any school.
+    """
+    return percentiles.groupBy("district_name", "school_name", "grade_label", "subject_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile("growth_percentile", 0.5).alias("median_growth_percentile"))
 
 
 def district_kpis(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

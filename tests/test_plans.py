@@ -26,7 +26,7 @@ PLANNED_JOBS = [
     "conditional_growth_percentile", "district_kpis", "school_proficiency_change",
     "approx_distinct_students", "approx_score_quantiles", "school_anomalies",
     "window_participation_rates", "growth_by_grade", "school_growth_vs_norm",
-    "roster_result_reconciliation", "latest_result_versions", "retest_summary",
+    "roster_result_reconciliation", "school_median_growth_percentile", "latest_result_versions", "retest_summary",
     "score_pivot_wide", "load_lag_report", "band_mismatch", "correction_audit", "data_freshness",
     "stratified_audit_sample", "norm_deviation", "results_as_of_enrollment", "mobility_summary",
     "dedupe_enrollments",
