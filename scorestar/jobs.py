@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.operators import (
-    analytics, dashboard, history, linkage, models_ml, quality, scoring, versions,
+    analytics, dashboard, history, linkage, models_ml, quality, reports, scoring, versions,
 )
 from scorestar.plans import export, incremental, quarantine, warehouse
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
@@ -585,3 +585,11 @@ def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
     names = register_views(spark, m.staging_views())
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM {n}" for n in names))
+
+
+def subgroup_growth_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean growth with and without each support flag per district and subject."""
+    m = _models(spark, source_dir)
+    growth = reports.rpt_student_growth(m.fct_assessment_results, m.dim_student, m.dim_school,
+                                        m.rules, keep_flags=True)
+    return analytics.subgroup_growth_gaps(growth, m.rules)

@@ -409,3 +409,37 @@ def roster_result_reconciliation(dim_student: DataFrame, results: DataFrame,
     return tagged.groupBy("school_id").agg(
         F.count("_r").alias("n_roster"), F.count("_t").alias("n_tested"),
         F.count("_x").alias("n_tested_not_on_roster"), F.count("_e").alias("n_roster_tested_elsewhere"))
+
+
+def subgroup_growth_gaps(growth_with_flags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mean Fall-to-Spring growth with and without each support flag, per district and subject.
+
+    Input: growth rows carrying the support flags of their roster row.  One
+    aggregation counts all three subgroups; null flags are in neither side.
+    Means are of non-null growth, rounded to one decimal from exact tenths;
+    gap_points is the difference of the rounded means.
+    """
+    mode, scale = rules.rounding, rules.score_scale
+    units = exact_units("scaled_growth", scale)
+    has_growth = F.col("scaled_growth").isNotNull()
+    flags = {"ell": "is_ell", "iep": "has_iep", "frl": "is_frl"}
+    aggs = []
+    for name, col in flags.items():
+        f = F.col(col)
+        aggs += [F.count_if(f).alias(f"{name}_with"), F.count_if(~f).alias(f"{name}_without"),
+                 F.sum(F.when(f, units)).alias(f"{name}_gw"),
+                 F.sum(F.when(~f, units)).alias(f"{name}_gwo"),
+                 F.count_if(f & has_growth).alias(f"{name}_nw"),
+                 F.count_if(~f & has_growth).alias(f"{name}_nwo")]
+    keys = ["district_name", "subject_id"]
+    agg = growth_with_flags.groupBy(*keys).agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("subgroup"), F.col(f"{name}_with").alias("n_with"),
+                 F.col(f"{name}_without").alias("n_without"),
+                 round_ratio(f"{name}_gw", F.col(f"{name}_nw") * scale, 1, mode).alias("avg_growth_with"),
+                 round_ratio(f"{name}_gwo", F.col(f"{name}_nwo") * scale, 1, mode)
+                 .alias("avg_growth_without"))
+        for name in flags]))
+    long = agg.select(*keys, rows.alias("_g")).select(*keys, "_g.*")
+    return long.withColumn("gap_points",
+                           round_difference("avg_growth_with", "avg_growth_without", 1, mode))

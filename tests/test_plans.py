@@ -20,7 +20,7 @@ PLANNED_JOBS = [
     "dash_drill", "dash_growth_flags", "dash_at_risk_top", "dash_payload", "drill_rollup",
     "benchmark_band", "norm_percentile", "dq_unique", "dq_not_null", "dq_accepted_values",
     "dq_accepted_range", "dq_relationships", "dq_suite", "table_row_counts",
-    "small_cell_suppression", "subgroup_gaps", "band_transitions", "winter_checkpoint_growth",
+    "small_cell_suppression", "subgroup_gaps", "subgroup_growth_gaps", "band_transitions", "winter_checkpoint_growth",
     "school_rankings_in_district", "top_growth_per_school", "missing_windows", "persistent_risk",
     "proficiency_cube", "score_histogram", "cross_subject_correlation", "at_risk_per_school_topk",
     "conditional_growth_percentile", "district_kpis", "school_proficiency_change",
