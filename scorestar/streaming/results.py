@@ -148,34 +148,30 @@ def late_result_alerts(results_stream: DataFrame, target_dir: str, checkpoint_di
                        max_delay_days: int = 14, trigger=None):
     """Start alerting on results whose first delivery came more than max_delay after the test.
 
-    Every micro-batch takes the earliest-loaded row of each result id it
-    holds, drops ids already seen in earlier batches (the seen-id log, kept
-    beside the alerts, survives restarts), records the new ids and raises an
-    alert for those delivered too late.  Later versions of a result are
-    therefore never alerted again.
+    A streaming aggregation keyed by result_id keeps, in the checkpointed
+    state store, the earliest-loaded row of every result and the first and
+    latest micro-batch that touched it (the batch timestamp, which a replayed
+    batch reuses).  Each batch emits the results it touched; those first seen
+    in this very batch and delivered too late become alerts.  Later versions
+    of a result only touch an existing key, so they never alert again, and a
+    batch costs only its own keys' state lookups.
     """
-    seen_dir, alerts_dir = f"{target_dir}/seen", f"{target_dir}/alerts"
     max_delay = max_delay_days * MICROS_PER_DAY
+    stamped = results_stream.withColumn("_batch_ts", F.current_timestamp())
+    state = stamped.groupBy("result_id").agg(
+        F.min(F.struct("loaded_at", "completed_at", "school_id", "window_id")).alias("_first"),
+        F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("result_id").agg(F.min(F.struct(
-            "loaded_at", "completed_at", "school_id", "window_id")).alias("_f")).select(
-            "result_id", "_f.*")
-        seen = try_read_log(spark, seen_dir)
-        if seen is not None:
-            first = first.join(seen.where(F.col("batch_id") < batch_id).select("result_id"),
-                               "result_id", "left_anti")
-        new = first.persist()
+        first = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "result_id", "_first.*")
         delay = F.unix_micros("loaded_at") - F.unix_micros("completed_at")
-        late = new.where(delay > F.lit(max_delay)).select(
+        late = first.where(delay > F.lit(max_delay)).select(
             "result_id", "school_id", "window_id", "completed_at", "loaded_at",
             F.floor(delay / F.lit(MICROS_PER_HOUR)).cast("long").alias("delay_hours"))
-        write_batch(late, alerts_dir, batch_id)
-        write_batch(new.select("result_id"), seen_dir, batch_id)
-        new.unpersist()
+        write_batch(late, f"{target_dir}/alerts", batch_id)
 
-    return (results_stream.writeStream.foreachBatch(alert)
+    return (state.writeStream.outputMode("update").foreachBatch(alert)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True})).start())
 
