@@ -102,3 +102,29 @@ def test_incremental_merge_restarts(spark, sf001, tmp_dir):
     one_shot = incremental.enrich(x.assessment_results, x.students, x.benchmark_windows)
     assert_same_rows(spark_rows(merged), spark_rows(one_shot), "merge")
     assert merged.select("result_id").distinct().count() == merged.count()
+
+
+def test_late_older_version_and_repeats_change_nothing(spark, tmp_dir):
+    from tests.fixtures import ts
+    # Made-up versions of one result: the newer one arrives first, then an
+    # older version and an exact repeat of the newer one in later files.
+    newer = ("R1", "S1", "SUBJ_R", "W1", "2024-2025", 520.0, 45, "At/Above Benchmark", "A",
+             ts("2024-09-20"), ts("2024-11-01"), None)
+    older = ("R1", "S1", "SUBJ_R", "W1", "2024-2025", 500.0, 20, "Intervention", "A",
+             ts("2024-09-20"), ts("2024-09-21"), None)
+    inbox = os.path.join(tmp_dir, "inbox")
+    for i, rows in enumerate([[newer], [older], [newer]]):
+        spark.createDataFrame(rows, schemas.ASSESSMENT_RESULTS).coalesce(1).write.parquet(
+            os.path.join(tmp_dir, f"p{i}"))
+    os.makedirs(inbox)
+    up = (os.path.join(tmp_dir, "u", "t"), os.path.join(tmp_dir, "u", "cp"))
+    live = (os.path.join(tmp_dir, "l", "t"), os.path.join(tmp_dir, "l", "cp"))
+    for i in range(3):
+        _stage(spark, [os.path.join(tmp_dir, f"p{i}")], inbox, 1)
+        src = streaming.stream_source(spark, inbox, schemas.ASSESSMENT_RESULTS, max_files_per_trigger=1)
+        run_until_caught_up(streaming.upsert_results(src, *up))
+        run_until_caught_up(streaming.live_proficiency(src, *live))
+    current = streaming.current_results(spark, up[0]).collect()
+    assert [(r.result_id, r.scaled_score) for r in current] == [("R1", 520.0)]
+    counts = [tuple(r) for r in streaming.current_proficiency(spark, live[0]).collect()]
+    assert counts == [("A", "SUBJ_R", "W1", 1, 1, 0)]
