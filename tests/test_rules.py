@@ -110,3 +110,13 @@ def test_drill_rollup_levels(models):
 def test_top_k_tie_break(models):
     top = dashboard.dash_at_risk_top(models.rpt_at_risk_cohorts, 2).collect()
     assert [r.student_id for r in top] == ["P2", "P3"]
+
+
+def test_half_even_rule_reaches_the_reports(spark):
+    from tests.fixtures import result_rows
+    # Two made-up Fall results of one cell averaging exactly 100.05.
+    rows = result_rows([("P1", "W1", 100.0, 45), ("P2", "W1", 100.1, 45)])
+    up = AssessmentModels(hand_extracts(spark, rows)).rpt_proficiency_trends.first()
+    even = AssessmentModels(hand_extracts(spark, rows), Rules(rounding="half_even")) \
+        .rpt_proficiency_trends.first()
+    assert (up.avg_scaled_score, even.avg_scaled_score) == (100.1, 100.0)
