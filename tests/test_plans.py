@@ -76,3 +76,14 @@ def test_stored_fact_is_pruned_by_window(spark, sf001, tmp_dir):
                   if "FileScan parquet" in line and "fct_assessment_results" in line]
     assert fact_scans and all("PartitionFilters: [isnotnull(window_id" in line
                               and "(window_id" in line.split("PartitionFilters")[1] for line in fact_scans)
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from scorestar.operators.joins import bounded_broadcast, bounded_broadcasts
+    small = spark.range(3)
+    assert bounded_broadcast(small, max_rows=2) is small
+    marked = bounded_broadcast(small, max_rows=3)
+    assert marked is not small and "broadcast" in marked._jdf.queryExecution().analyzed().toString().lower()
+    both = bounded_broadcasts({"a": small, "b": spark.range(10)}, max_rows=5)
+    assert both["b"] is not small and both["a"] is not small
+    assert "broadcast" not in both["b"]._jdf.queryExecution().analyzed().toString().lower()
