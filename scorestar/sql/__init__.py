@@ -17,6 +17,8 @@ def statement(query: str) -> str:
     base = resources.files(__name__)
     prelude = base.joinpath("star_models.sql").read_text()
     body = base.joinpath(f"{query}.sql").read_text()
+    if body.startswith("-- recursive"):
+        prelude = prelude.replace("WITH stg_students AS", "WITH RECURSIVE stg_students AS", 1)
     return prelude.rstrip() + "\n" + body
 
 
