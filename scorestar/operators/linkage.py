@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorestar.operators.history import connected_components
+from scorestar.operators.graphs import connected_components
 
 
 def name_key(col: str):

@@ -64,6 +64,13 @@ def test_components_follow_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1500).selectExpr("format_string('S%05d', id) AS src", "format_string('S%05d', id + 1) AS dst")
+    got = history.connected_components(edges)
+    assert got.count() == 1501
+    assert [r.label for r in got.select("label").distinct().collect()] == ["S00000"]
+
+
 def test_dedupe_prefers_latest_school(spark):
     roster = spark.createDataFrame([
         ("S1", "a", "b", 3, "A", "F", False, False, True),
