@@ -22,8 +22,7 @@ from scorestar.session import work_dir
 def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    return accepted(docs, train_quality_model(with_statistics(labelled), labels))
+    return accepted(docs, train_quality_model(with_statistics(docs), labels))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
