@@ -79,7 +79,7 @@ def leads_of(texts: pa.Array) -> pa.Array:
 
 def suffixes_of(texts: pa.Array, places: pa.Array) -> pa.Array:
     """Each place's suffix (200 bytes) with what stands up to REACH bytes before it."""
-    out = [[{"place": p, "before": min(p, REACH), "around": t[max(0, p - REACH):p + LENGTH]} for p in own]
+    out = [[{"place": p, "before": min(p, REACH), "around": t[max(0, p - REACH):p + LENGTH]} for p in own or []]
            for t, own in zip(texts.cast(pa.binary()).to_pylist(), places.to_pylist())]
     return pa.array(out, pa.list_(pa.struct([("place", pa.int32()), ("before", pa.int32()), ("around", pa.binary())])))
 
@@ -169,11 +169,14 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
         .groupBy("text_id").agg(F.collect_set("place").alias("_places"))
     facts = copies.join(places, "text_id", "left").checkpoint()
     known = keyed.join(facts, "text_id")
-    suffixes = known.where("_places IS NOT NULL AND _doc_id <=> _first") \
-        .select("text_id", F.explode(F.arrow_udf(suffixes_of, SUFFIXES)("text", "_places")).alias("at")).select("text_id", "at.*")
+    # Copies give no suffixes.  As a filter, this would join by doc_id too and shuffle the texts once more.
+    own = F.when(F.col("_doc_id").eqNullSafe(F.col("_first")), F.col("_places"))
+    suffixes = known.where("_places IS NOT NULL") \
+        .select("text_id", F.explode(F.arrow_udf(suffixes_of, SUFFIXES)("text", own)).alias("at")) \
+        .select("text_id", "at.*")
     lead = F.substring("around", F.col("before") + 1, F.lit(LEAD))
     spans = suffixes.repartitionByRange(lead).mapInArrow(_spans, "text_id long, start long, end long") \
-        .groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")).checkpoint()
+        .groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
     kind = "string" if digest else "binary"
 
