@@ -4,6 +4,7 @@
     python -m scorestar.cli build    <source_dir> <out_dir> [--warn]
     python -m scorestar.cli check    <source_dir> [--warn]
 
+`--school-year` picks the year to build, `--format csv` reads headered CSV extracts.
 Each exits with status 1 when a data-quality check fails (after writing its
 outputs, for `refresh`), so a scheduler marks the run as failed.
 """
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from scorestar.config import DEFAULT_RULES
 from scorestar.jobs import quality_suite
 from scorestar.plans import export, warehouse
 from scorestar.plans.models import AssessmentModels
@@ -26,13 +29,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--warn", action="store_true", help="report failed checks but succeed")
+    parser.add_argument("--school-year", default=DEFAULT_RULES.school_year)
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the extracts")
     args = parser.parse_args(argv)
     spark = (SparkSession.builder.appName(f"scorestar-{args.command}")
              .config("spark.sql.adaptive.enabled", "true")
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
              .getOrCreate())
-    models = AssessmentModels.from_dir(spark, args.source_dir)
+    models = AssessmentModels.from_dir(
+        spark, args.source_dir, replace(DEFAULT_RULES, school_year=args.school_year), args.format)
     if args.command == "refresh":
         checks, counts = export.refresh_and_export(models, args.out_dir)
         for row in counts.collect():

@@ -15,7 +15,7 @@ from scorestar.config import (
     DECLINING, FALL, MATH, READING, SPRING, STRONG_GROWTH, WINTER, WINDOWS, DEFAULT_RULES, Rules,
 )
 from scorestar.functions import exact_units, round_difference, round_ratio
-from scorestar.operators.lookups import literal_array, lookup_values
+from scorestar.operators.lookups import lookup_values
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -127,13 +127,9 @@ def missing_windows(dim_student: DataFrame, subjects: DataFrame, windows: DataFr
     Each student expands to its expected subject-window slots from the fixed
     lookups, and an anti join against the fact's slots keeps the missing ones.
     """
-    slots = [(s, w) for s in lookup_values(subjects, "subject_id")
-             for w in lookup_values(windows, "window_id")]
-    expected = F.array(*[F.struct(F.lit(s).alias("subject_id"), F.lit(w).alias("window_id"))
-                         for s, w in slots])
     students = dim_student.select("student_id").where(F.col("student_id").isNotNull()).distinct()
-    wanted = students.select("student_id", F.explode(expected).alias("_s")) \
-        .select("student_id", "_s.subject_id", "_s.window_id")
+    wanted = students.select("student_id", F.explode(lookup_values(subjects, "subject_id")).alias("subject_id")) \
+        .select("student_id", "subject_id", F.explode(lookup_values(windows, "window_id")).alias("window_id"))
     taken = fct.select("student_id", "subject_id", "window_id").where(
         F.col("student_id").isNotNull() & F.col("subject_id").isNotNull()
         & F.col("window_id").isNotNull())
@@ -183,7 +179,8 @@ def cross_subject_correlation(detail: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("subject_id") == F.lit(MATH), F.col("scaled_score"))).alias("_m"))
     pairs = per_student.where(F.col("_r").isNotNull() & F.col("_m").isNotNull())
     agg = pairs.groupBy("grade_label", "window_label").agg(
-        F.count(F.lit(1)).alias("n_students"), F.corr("_r", "_m").alias("_c"))
+        F.count(F.lit(1)).alias("n_students"), 
+        F.try_divide(F.covar_pop("_r", "_m"), F.stddev_pop("_r") * F.stddev_pop("_m")).alias("_c"))
     corr = F.when((F.col("n_students") < 2) | F.col("_c").isNull() | F.isnan("_c"),
                   F.lit(None).cast("double")).otherwise(F.col("_c"))
     return agg.select("grade_label", "window_label", "n_students", corr.alias("correlation"))
@@ -328,9 +325,8 @@ def window_participation_rates(dim_school: DataFrame, dim_student: DataFrame,
                                windows: DataFrame, fct: DataFrame,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Share of each school's roster students with any result in each testing window."""
-    window_ids = lookup_values(windows, "window_id")
     grid = dim_school.select("school_id").where(F.col("school_id").isNotNull()).distinct() \
-        .select("school_id", F.explode(literal_array(window_ids)).alias("window_id"))
+        .select("school_id", F.explode(lookup_values(windows, "window_id")).alias("window_id"))
     enrolled = dim_student.select("school_id", "student_id").where(
         F.col("school_id").isNotNull() & F.col("student_id").isNotNull()).distinct()
     tested = fct.select("student_id", "window_id").where(F.col("student_id").isNotNull()).distinct()

@@ -23,15 +23,20 @@ def name_key(col: str):
 
 
 def student_record_linkage(students: DataFrame, changes: DataFrame) -> DataFrame:
-    """Clusters of roster records believed to be one child; one row per linked student_id."""
+    """Clusters of roster records believed to be one child; one row per linked student_id.
+
+    Records link if names, grade, known gender and a school in their history
+    agree, so no cluster mixes genders; records of unknown gender stay apart.
+    """
     roster = students.where(F.col("student_id").isNotNull() & F.col("first_name").isNotNull()
                             & F.col("last_name").isNotNull() & F.col("grade_level").isNotNull())
     schools = roster.select("student_id", "school_id").unionByName(
         changes.select("student_id", "school_id")).where(F.col("school_id").isNotNull()).distinct()
     keyed = roster.select("student_id", name_key("first_name").alias("_f"),
-                          name_key("last_name").alias("_l"), "grade_level").distinct() \
+                          name_key("last_name").alias("_l"), "grade_level",
+                          F.upper(F.trim("gender")).alias("_g")).where("_g IN ('F', 'M', 'X')").distinct() \
         .join(schools, "student_id", "inner")
-    block = ["_f", "_l", "grade_level", "school_id"]
+    block = ["_f", "_l", "grade_level", "_g", "school_id"]
     heads = keyed.groupBy(*block).agg(F.min("student_id").alias("_head"))
     edges = keyed.join(heads, block, "inner").where(F.col("student_id") != F.col("_head")) \
         .select(F.col("_head").alias("src"), F.col("student_id").alias("dst")).distinct()

@@ -1,27 +1,15 @@
-"""Small fixed lookups (subjects, testing windows) turned into column literals.
-
-The subject and window lookups are fixed by the program (two subjects, three
-windows) and never grow with enrolment.  Expanding every student into its
-expected subject-window slots is then a per-row `explode` of a literal array:
-no join, no shuffle.  The size is checked before the values are read.
-"""
+"""Lookups (subjects, testing windows) as an array column, without a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOOKUP_ROWS = 10_000
-
-
-def lookup_values(df: DataFrame, column: str, max_rows: int = MAX_LOOKUP_ROWS) -> list:
-    """Distinct non-null values of a bounded lookup column, sorted."""
-    values = (df.select(column).where(F.col(column).isNotNull()).distinct()
-              .limit(max_rows + 1).collect())
-    if len(values) > max_rows:
-        raise ValueError(f"lookup column {column} has more than {max_rows} values")
-    return sorted(r[0] for r in values)
 
+def lookup_values(df: DataFrame, column: str) -> Column:
+    """The distinct non-null values of a lookup column, sorted, as a scalar subquery.
 
-def literal_array(values: list, element_type: str = "string") -> Column:
-    return F.array(*[F.lit(v).cast(element_type) for v in values])
+    Spark computes the array once and hands it to every task, so expanding
+    students into their expected slots is a per-row `explode`.
+    """
+    return df.agg(F.sort_array(F.collect_set(column))).scalar()

@@ -30,9 +30,10 @@ def unit_features(fct: DataFrame, dim_student: DataFrame, rules: Rules = DEFAULT
 
     Only Fall results and the roster are used.  Scores are clamped to the
     norm range so impossible values do not dominate; missing values get an
-    indicator and a neutral fill.
+    indicator and a neutral fill.  Results without a student id form a unit per
+    subject, scored on what their Fall rows tell.
     """
-    fall = fct.where((F.col("window_id") == F.lit(FALL)) & F.col("student_id").isNotNull())
+    fall = fct.where(F.col("window_id") == F.lit(FALL))
     lo, hi = rules.norm_score_lo, rules.norm_score_hi
     valid_score = F.when(F.col("scaled_score").between(lo, hi), F.col("scaled_score"))
     units = fall.groupBy("student_id", "subject_id").agg(
@@ -157,8 +158,9 @@ def school_profiles(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT
         F.avg(F.coalesce(F.col("has_support_need"), F.lit(False)).cast("double") * 100)
         .alias("pct_support_need"))
     names = detail.select("school_id", "school_name", "district_name").distinct()
-    g = growth.join(detail.select("school_name", "district_name", "school_id").distinct(),
-                    ["school_name", "district_name"], "inner") \
+    # Schools without a district name keep their growth: nulls match nulls.
+    g = growth.join(names.select("school_id", F.col("school_name").alias("_s"), F.col("district_name").alias("_d")),
+                    F.col("school_name").eqNullSafe(F.col("_s")) & F.col("district_name").eqNullSafe(F.col("_d"))) \
         .groupBy("school_id").agg(F.avg("scaled_growth").alias("avg_growth"),
                                   F.avg((F.col("growth_flag") == F.lit(STRONG_GROWTH))
                                         .cast("double") * 100).alias("pct_strong_growth"))

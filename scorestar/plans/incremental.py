@@ -1,17 +1,18 @@
 """Incremental upkeep of the assessment fact from daily extract batches.
 
-A batch is the extract rows loaded on one UTC calendar day.  Each run merges
-only the days after the last merged one: the new rows are reduced to the
-newest version per result, enriched like the fact, and written into the
-fact's change log as one partition per merge run (a re-run of the same days
-overwrites its own partition, so it is harmless).  The last merged day is
-then recorded.  The current fact is the newest version per result_id over the
+Each run merges only the rows loaded after the last merged one, to the
+microsecond, so several deliveries on one day all arrive: the new rows are
+reduced to the newest version per result, enriched like the fact, and written
+into the fact's change log as one partition per merge run (a re-run of the same
+rows overwrites its own partition, so it is harmless).  The last merged load
+time is then recorded.  The current fact is the newest version per result_id over the
 log; `compact_fact` writes it as a snapshot, and later reads combine the
 newest snapshot with only the log written after it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,16 @@ def _paths(state_dir: str) -> tuple[str, str]:
     return os.path.join(state_dir, "log"), os.path.join(state_dir, "progress")
 
 
-def last_merged_day(spark: SparkSession, state_dir: str):
-    """The last load day merged into the fact, or None before the first run."""
+def last_merged(spark: SparkSession, state_dir: str):
+    """The last load time merged into the fact (microseconds since 1970), or None before the first run."""
     _, progress = _paths(state_dir)
     try:
-        rows = spark.read.parquet(progress).select(F.max("last_day").alias("last_day")).collect()
+        rows = spark.read.parquet(progress).select(F.max("last_loaded").alias("last_loaded")).collect()
     except Exception as err:  # no progress written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    days = [r["last_day"] for r in rows if r["last_day"] is not None]
-    return max(days) if days else None
+    return rows[0]["last_loaded"]
 
 
 def enrich(batch: DataFrame, students: DataFrame, windows: DataFrame) -> DataFrame:
@@ -64,34 +64,41 @@ def enrich(batch: DataFrame, students: DataFrame, windows: DataFrame) -> DataFra
                        *proficiency_flags(), "loaded_at")
 
 
+def loaded_between(results: DataFrame, after: int | None, until_day=None) -> DataFrame:
+    """Rows loaded after a time (microseconds) and up to the end of a UTC day, filtered at the scan."""
+    if after is not None:
+        results = results.where(F.col("loaded_at") > F.timestamp_micros(F.lit(after)))
+    if until_day is not None:
+        end = (until_day - dt.date(1970, 1, 1)).days + 1
+        results = results.where(F.col("loaded_at") < F.timestamp_seconds(F.lit(end * SECONDS_PER_DAY)))
+    return results
+
+
 def merge_batches(results: DataFrame, students: DataFrame, windows: DataFrame, state_dir: str,
                   until_day=None) -> list:
-    """Merge every load day after the last merged one (up to until_day) into the fact log.
+    """Merge every row loaded after the last merged one (up to the end of until_day) into the fact log.
 
-    Returns the merged days.  Days are merged in one pass: newest-version
-    merging is order independent, so several pending days give the same
-    state as one day at a time.
+    Returns the load days that had new rows.  They are merged in one pass:
+    newest-version merging is order independent, so several pending deliveries
+    give the same state as one at a time.  Only pending rows leave the scan.
     """
     spark = results.sparkSession
     log, progress = _paths(state_dir)
-    done = last_merged_day(spark, state_dir)
-    pending = results.withColumn("_day", load_day())
-    if done is not None:
-        pending = pending.where(F.col("_day") > F.lit(done))
-    if until_day is not None:
-        pending = pending.where(F.col("_day") <= F.lit(until_day))
-    days = sorted(r["_day"] for r in pending.select("_day").distinct().collect())
+    pending = loaded_between(results, last_merged(spark, state_dir), until_day)
+    seen = pending.groupBy(load_day().alias("day")).agg(F.max(F.unix_micros("loaded_at")).alias("last")).collect()
+    days = sorted(r["day"] for r in seen if r["day"] is not None)
     if not days:
         return []
-    # One log partition per merge run, named by the last day it covers: a
+    through = max(r["last"] for r in seen if r["day"] is not None)
+    # One log partition per merge run, named by the last load time it covers: a
     # daily run writes one partition, a catch-up over many days still one,
-    # and a re-run of the same pending days overwrites its own partition.
-    rows = enrich(pending.drop("_day"), students, windows) \
-        .withColumn("merged_through", F.lit(days[-1]))
+    # and a re-run of the same pending rows overwrites its own partition.
+    rows = enrich(pending, students, windows) \
+        .withColumn("merged_through", F.lit(through))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("merged_through").parquet(log))
-    # Progress is appended, one marker per run; the last merged day is the greatest.
-    spark.createDataFrame([(days[-1],)], "last_day date").coalesce(1).write.mode("append") \
+    # Progress is appended, one marker per run; the last merged load time is the greatest.
+    spark.createDataFrame([(through,)], "last_loaded long").coalesce(1).write.mode("append") \
         .parquet(progress)
     return days
 
@@ -127,14 +134,14 @@ def current_fact(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def compact_fact(spark: SparkSession, state_dir: str) -> str | None:
-    """Write the current fact as a snapshot through the last merged day; return its path.
+    """Write the current fact as a snapshot through the last merged load time; return its path.
 
     Later reads start from this snapshot.  The snapshot goes to a new folder
-    named by its day; nothing already written is changed.
+    named by that time; nothing already written is changed.
     """
-    last = last_merged_day(spark, state_dir)
+    last = last_merged(spark, state_dir)
     if last is None:
         return None
-    path = os.path.join(state_dir, "snapshots", f"through={last.isoformat()}")
+    path = os.path.join(state_dir, "snapshots", f"through={last}")
     current_fact(spark, state_dir).write.mode("overwrite").parquet(path)
     return path

@@ -31,8 +31,8 @@ def classify_results(results: DataFrame, students: DataFrame, subjects: DataFram
     score, pr, cat = F.col("scaled_score"), F.col("percentile_rank"), F.col("benchmark_category")
     tests = [
         F.col("_known").isNull(),
-        ~F.col("subject_id").isin(*lookup_values(subjects, "subject_id")) | F.col("subject_id").isNull(),
-        ~F.col("window_id").isin(*lookup_values(windows, "window_id")) | F.col("window_id").isNull(),
+        ~F.array_contains(lookup_values(subjects, "subject_id"), F.col("subject_id")) | F.col("subject_id").isNull(),
+        ~F.array_contains(lookup_values(windows, "window_id"), F.col("window_id")) | F.col("window_id").isNull(),
         (F.col("school_year") != F.lit(rules.school_year)) | F.col("school_year").isNull(),
         score.isNull() | (score < F.lit(rules.score_min)) | (score > F.lit(rules.score_max)),
         pr.isNull() | (pr < 1) | (pr > 99),

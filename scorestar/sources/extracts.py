@@ -34,21 +34,29 @@ def read_extract(spark: SparkSession, base_dir: str, name: str, fmt: str = "parq
 
 
 def read_csv_any(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV folder read as text columns, blanks kept (for exports without a schema)."""
+    """A headered CSV folder read as text columns, blanks kept (for exports without a schema).
+
+    Quoted fields may hold commas, line breaks and doubled quotes, as in
+    standard CSV.  Files are therefore read whole: deliver large extracts in
+    several files.
+    """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+            .option("escape", '"').option("multiLine", True).csv(path))
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV extract by column name and cast to the declared types.
 
-    Columns are matched by header name, in any order; declared columns missing
-    from the file come back null, extra columns are dropped.  ANSI casts raise
+    Columns are matched by header name, in any order; a file without the
+    extract's key, its first declared column, is an error; other missing columns
+    come back null, extra columns are dropped.  ANSI casts raise
     on malformed values instead of turning them into nulls silently.
     """
     raw = read_csv_any(spark, path)
     present = set(raw.columns)
+    if schema.fields[0].name not in present:
+        raise ValueError(f"{path} has no column {schema.fields[0].name}")
     cols = []
     for field in schema.fields:
         if field.name in present:

@@ -12,7 +12,8 @@ def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, st
 
     Spark writes a directory of part files, one per partition; each task
     writes its own part, so the export scales with the cluster.  Values are
-    written as they are: surrounding blanks are kept, nulls are empty fields.
+    written as they are: surrounding blanks are kept, quotes are doubled, nulls
+    are empty fields.
     """
     paths = {}
     for name, df in tables.items():
@@ -21,6 +22,7 @@ def write_csv_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, st
            .option("header", True)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
+           .option("escape", '"')
            .csv(path))
         paths[name] = path
     return paths

@@ -86,12 +86,22 @@ def test_dedupe_prefers_latest_school(spark):
     assert out == {"S1": "B", "S2": "D", "S3": "Z"}
 
 
+def test_late_change_reopens_an_absorbed_one(spark):
+    # Made-up changes: school A twice, then a late B between them.
+    feed = _changes(spark, [
+        ("S9", ts(day), "A", 3, False, False, True, "enroll", ts(day, 10)) for day in ("2024-09-01", "2024-12-01")])
+    late = _changes(spark, [
+        ("S9", ts("2024-10-01"), "B", 3, False, False, True, "transfer", ts("2025-01-05"))])
+    extended = history.extend_history(history.student_history_scd2(feed), feed, late)
+    assert [r.school_id for r in extended.orderBy("valid_from").collect()] == ["A", "B", "A"]
+
+
 def test_history_extends_with_new_changes(spark):
     feed = _feed(spark)
     early = feed.where("effective_at < '2024-11-01'")
     late = feed.where("effective_at >= '2024-11-01'")
     stored = history.student_history_scd2(early)
-    extended = history.extend_history(stored, late)
+    extended = history.extend_history(stored, early, late)
     full = history.student_history_scd2(feed)
     cols = history.HISTORY_COLUMNS
     assert sorted(map(tuple, extended.select(*cols).collect()), key=str) == \

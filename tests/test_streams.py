@@ -94,7 +94,7 @@ def test_incremental_merge_restarts(spark, sf001, tmp_dir):
     days = sorted(r[0] for r in x.assessment_results.select(incremental.load_day()).distinct().collect())
     first = incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state,
                                       until_day=days[len(days) // 3])
-    assert incremental.compact_fact(spark, state).endswith(f"through={first[-1].isoformat()}")
+    assert incremental.compact_fact(spark, state).endswith(f"through={incremental.last_merged(spark, state)}")
     rest = incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state)
     again = incremental.merge_batches(x.assessment_results, x.students, x.benchmark_windows, state)
     assert first and rest and not again and first[-1] < rest[0]
