@@ -24,7 +24,8 @@ LEAD = 32
 REACH = LENGTH - LEAD
 AT_ONCE = 1 << 17
 LEADS = "array<struct<place:int,lead:long>>"
-SUFFIXES = "array<struct<place:int,before:int,around:binary>>"
+SUFFIXES = "text_id long, place int, before int, around binary"
+TEXTS_AT_ONCE = 200
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -77,11 +78,17 @@ def leads_of(texts: pa.Array) -> pa.Array:
         [pa.array(places), pa.array(hashes)], ["place", "lead"]))
 
 
-def suffixes_of(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """Each place's suffix (200 bytes) with what stands up to REACH bytes before it."""
-    out = [[{"place": p, "before": min(p, REACH), "around": t[max(0, p - REACH):p + LENGTH]} for p in own or []]
-           for t, own in zip(texts.cast(pa.binary()).to_pylist(), places.to_pylist())]
-    return pa.array(out, pa.list_(pa.struct([("place", pa.int32()), ("before", pa.int32()), ("around", pa.binary())])))
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffix (200 bytes) at each place of each text, with up to REACH bytes before it; a few texts at a time."""
+    for batch in batches:
+        for part in (batch.slice(at, TEXTS_AT_ONCE) for at in range(0, len(batch), TEXTS_AT_ONCE)):
+            texts, places = part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()
+            place = np.concatenate([np.zeros(0), *[own or [] for own in places]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(part.column(0).to_numpy(), [len(own or []) for own in places])),
+                pa.array(place), pa.array(np.minimum(place, REACH)),
+                pa.array([t[max(0, p - REACH):p + LENGTH] for t, own in zip(texts, places) for p in own or []],
+                         pa.binary())], ["text_id", "place", "before", "around"])
 
 
 def repeated_around(before: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +125,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows is None or not len(rows):
         return
     text, place, before = (rows.column(c).to_numpy() for c in ("text_id", "place", "before"))
-    _, once = np.unique(np.stack([text, place.astype(np.int64)]), axis=1, return_index=True)
+    # Repeated rows of a table give the same suffixes: each text and place counts once.
+    _, once = np.unique(text * np.int64(1_000_003) + place, return_index=True)
     around = rows.column("around").take(pa.array(once)).to_pylist()
     text, place, before = text[once], place[once].astype(np.int64), before[once]
     least, most = repeated_around(before, around)
@@ -171,9 +179,8 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
     known = keyed.join(facts, "text_id")
     # Copies give no suffixes.  As a filter, this would join by doc_id too and shuffle the texts once more.
     own = F.when(F.col("_doc_id").eqNullSafe(F.col("_first")), F.col("_places"))
-    suffixes = known.where("_places IS NOT NULL") \
-        .select("text_id", F.explode(F.arrow_udf(suffixes_of, SUFFIXES)("text", own)).alias("at")) \
-        .select("text_id", "at.*")
+    suffixes = known.where("_places IS NOT NULL").select("text_id", "text", own.alias("_own")) \
+        .mapInArrow(_suffixes, SUFFIXES)
     lead = F.substring("around", F.col("before") + 1, F.lit(LEAD))
     spans = suffixes.repartitionByRange(lead).mapInArrow(_spans, "text_id long, start long, end long") \
         .groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
@@ -182,9 +189,11 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
 
     @F.arrow_udf(f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{kind}>")
     def cuts(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
-        out = [cut(*row) for row in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), copied.to_pylist())]
-        for row in out if digest else []:
-            row["kept"] = hashlib.sha256(row["kept"]).hexdigest()
+        out = []
+        for text, own, copy in zip(texts.cast(pa.binary()), spans, copied):
+            out.append(cut(text.as_py(), own.as_py(), copy.as_py()))
+            if digest:
+                out[-1]["kept"] = hashlib.sha256(out[-1]["kept"]).hexdigest()
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                         ("kept", pa.string() if digest else pa.binary())]))
 
