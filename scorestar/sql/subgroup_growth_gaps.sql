@@ -1,11 +1,6 @@
 gf AS (
-    SELECT f.student_id, s.district_name, f.subject_id, d.is_ell, d.has_iep, d.is_frl,
-           CAST(round(CAST(p.spring_score AS DECIMAL(38, 9)) - CAST(f.fall_score AS DECIMAL(38, 9)), 1) AS DOUBLE)
-               AS g
-    FROM fall f
-    JOIN spring p ON f.student_id = p.student_id AND f.subject_id = p.subject_id
-    JOIN dim_student d ON f.student_id = d.student_id
-    JOIN dim_school s ON d.school_id = s.school_id
+    SELECT district_name, subject_id, is_ell, has_iep, is_frl, points AS g
+    FROM year_pairs JOIN enrolment USING (student_id)
 ),
 flags AS (
     SELECT district_name, subject_id, 'ell' AS subgroup, is_ell AS f, g FROM gf
