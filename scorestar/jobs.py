@@ -7,7 +7,9 @@ write or collect it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.operators import (
-    analytics, dashboard, history, linkage, models_ml, quality, reports, scoring, versions,
+    analytics, dashboard, declared_checks, history, linkage, models_ml, quality, release, scoring, versions,
 )
-from scorestar.plans import export, incremental, quarantine, warehouse
+from scorestar.plans import export, incremental, quarantine, warehouse, years
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
 from scorestar.session import checkpoint_root, work_dir
 from scorestar.sources import Extracts, register_views, write_csv_tables, write_json_document
@@ -527,7 +529,7 @@ def spring_score_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def school_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
     """Peer groups of schools by proficiency, growth and support need."""
     m = _models(spark, source_dir)
-    profiles = models_ml.school_profiles(m.assessment_detail, m.rpt_student_growth, m.rules)
+    profiles = models_ml.school_profiles(m.assessment_detail, m.growth_with("school_id"), m.rules)
     return models_ml.school_clusters(profiles, k)
 
 
@@ -590,6 +592,62 @@ def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def subgroup_growth_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean growth with and without each support flag per district and subject."""
     m = _models(spark, source_dir)
-    growth = reports.rpt_student_growth(m.fct_assessment_results, m.dim_student, m.dim_school,
-                                        m.rules, keep_flags=True)
-    return analytics.subgroup_growth_gaps(growth, m.rules)
+    return analytics.subgroup_growth_gaps(m.growth_with("is_ell", "has_iep", "is_frl"), m.rules)
+
+
+# Reviews and releases ------------------------------------------------------------
+
+def testing_incident_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What proctors remark about test sessions, how widely, and how often the test was retaken."""
+    return versions.testing_incident_report(latest_result_versions(spark, source_dir))
+
+
+def school_value_added(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each school's Spring scores against what its students' Fall scores predict."""
+    m = _models(spark, source_dir)
+    return analytics.school_value_added(m.growth_with("school_id"), m.rules)
+
+
+def custom_checks(spark: SparkSession, source_dir: str, checks: list[dict] = declared_checks.DISTRICT_CHECKS,
+                  warn: bool = True) -> DataFrame:
+    """Checks declared by the district; warn=False raises DataQualityError when one fails."""
+    found = declared_checks.run_declared_checks(_models(spark, source_dir).by_name(), checks)
+    if not warn:
+        quality.require_passed(found.collect())
+    return found
+
+
+def linkage_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of student ids that may be one child, ranked for manual review."""
+    x = Extracts(spark, source_dir)
+    return linkage.linkage_review_queue(x.students, x.student_registry, x.enrollment_changes)
+
+
+def report_restatement(spark: SparkSession, source_dir: str,
+                       as_of: dt.datetime = dt.datetime(2025, 6, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """How late results and corrections moved the proficiency report since as_of."""
+    return years.report_restatement(Extracts(spark, source_dir), as_of)
+
+
+def multi_year_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three reports of every school year, stored by year; the proficiency report of all years."""
+    out_dir = work_dir(spark, "school_years")
+    built = years.build_years(Extracts(spark, source_dir), out_dir)
+    return years.read_years(spark, out_dir, built)
+
+
+def research_extract(spark: SparkSession, source_dir: str, k: int = 10, secret: str | None = None) -> DataFrame:
+    """Results for researchers under pseudonyms, each student alike k - 1 others.
+
+    The number of students per level is stored as `levels` beside the extract.
+    Without a secret, each release gets a new random one.
+    """
+    x, out_dir = Extracts(spark, source_dir), work_dir(spark, "research")
+    latest = versions.latest_result_versions(x.assessment_results)
+    students = release.student_attributes(latest, history.student_history_scd2(x.enrollment_changes), x.schools) \
+        .checkpoint()
+    cells = release.release_levels(students, k)
+    release.level_counts(cells).write.parquet(os.path.join(out_dir, "levels"))
+    extract = release.research_extract(latest, students, cells, secret or secrets.token_hex(32))
+    extract.write.parquet(os.path.join(out_dir, "extract"))
+    return spark.read.parquet(os.path.join(out_dir, "extract"))

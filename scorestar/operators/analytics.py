@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorestar.config import (
     DECLINING, FALL, MATH, READING, SPRING, STRONG_GROWTH, WINTER, WINDOWS, DEFAULT_RULES, Rules,
 )
-from scorestar.functions import exact_units, round_difference, round_ratio
+from scorestar.functions import exact_units, round_difference, round_ratio, round_value
 from scorestar.operators.lookups import lookup_values
 
 
@@ -439,3 +439,36 @@ def subgroup_growth_gaps(growth_with_flags: DataFrame, rules: Rules = DEFAULT_RU
     long = agg.select(*keys, rows.alias("_g")).select(*keys, "_g.*")
     return long.withColumn("gap_points",
                            round_difference("avg_growth_with", "avg_growth_without", 1, mode))
+
+
+def school_value_added(growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each school's mean Spring score against what its students' Fall scores predict.
+
+    growth carries school_id.  The prediction is the least-squares line of
+    Spring on Fall scores over all pairs of a grade and subject; pairs with a
+    missing or impossible score are left out.  All sums are exact: pairs are
+    summed once per school, grade and subject in whole score units, and the
+    lines and school means follow from those few rows.
+    """
+    scale, wide = rules.score_scale, "decimal(38,0)"
+    possible = [F.col(c).between(rules.score_min, rules.score_max) for c in ("fall_score", "spring_score")]
+    x, y = (exact_units(c, scale) for c in ("fall_score", "spring_score"))
+    cells = growth.where(possible[0] & possible[1]).groupBy("school_id", "subject_id", "grade_label").agg(
+        F.min("school_name").alias("school_name"), F.count(F.lit(1)).cast(wide).alias("n"),
+        *[F.sum(v.cast("decimal(20,0)")).cast(wide).alias(c)
+          for c, v in {"x": x, "y": y, "xx": x * x, "xy": x * y}.items()])
+    peers = Window.partitionBy("subject_id", "grade_label")
+    n, sx, sy, sxx, sxy = (F.sum(c).over(peers).cast(wide) for c in ("n", "x", "y", "xx", "xy"))
+    slope = F.coalesce(F.try_divide((n * sxy - sx * sy).cast("double"), (n * sxx - sx * sx).cast("double")), F.lit(0.0))
+    lines = cells.withColumns({"_slope": slope, "_mean_x": sx.cast("double") / n.cast("double"),
+                               "_mean_y": sy.cast("double") / n.cast("double")})
+    expected = F.col("n").cast("double") * F.col("_mean_y") \
+        + F.col("_slope") * (F.col("x").cast("double") - F.col("n").cast("double") * F.col("_mean_x"))
+    schools = lines.groupBy("school_id", "subject_id").agg(
+        F.min("school_name").alias("school_name"), F.sum("n").cast("long").alias("n"),
+        F.sum("y").cast("double").alias("_y"), F.sum(expected).alias("_expected"))
+    means = schools.select("school_id", "subject_id", "school_name", "n",
+                           (F.col("_y") / F.col("n") / scale).alias("mean_spring_score"),
+                           (F.col("_expected") / F.col("n") / scale).alias("expected_spring_score"))
+    return means.withColumn("value_added", round_value(
+        F.col("mean_spring_score") - F.col("expected_spring_score"), 1, rules.rounding))

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorestar.config import FALL, SPRING, READING, STRONG_GROWTH, DEFAULT_RULES, Rules
+from scorestar.config import FALL, SPRING, READING, DEFAULT_RULES, Rules
 
 FEATURES = [
     "fall_score_clamped", "fall_score_missing", "fall_pr", "fall_pr_missing", "fall_min_pr",
@@ -150,7 +150,10 @@ def spring_score_forecast(fct: DataFrame, dim_student: DataFrame,
 
 
 def school_profiles(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per school: Spring % proficient, mean growth, share of results with a support need."""
+    """Per school: Spring % proficient, mean growth, share of results with a support need.
+
+    growth carries the school_id of each row, so schools of one name stay apart.
+    """
     spring = detail.where(F.col("window_id") == F.lit(SPRING)).groupBy("school_id").agg(
         F.count(F.lit(1)).alias("n_spring"),
         F.avg(F.coalesce(F.col("is_proficient"), F.lit(False)).cast("double") * 100)
@@ -158,12 +161,7 @@ def school_profiles(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT
         F.avg(F.coalesce(F.col("has_support_need"), F.lit(False)).cast("double") * 100)
         .alias("pct_support_need"))
     names = detail.select("school_id", "school_name", "district_name").distinct()
-    # Schools without a district name keep their growth: nulls match nulls.
-    g = growth.join(names.select("school_id", F.col("school_name").alias("_s"), F.col("district_name").alias("_d")),
-                    F.col("school_name").eqNullSafe(F.col("_s")) & F.col("district_name").eqNullSafe(F.col("_d"))) \
-        .groupBy("school_id").agg(F.avg("scaled_growth").alias("avg_growth"),
-                                  F.avg((F.col("growth_flag") == F.lit(STRONG_GROWTH))
-                                        .cast("double") * 100).alias("pct_strong_growth"))
+    g = growth.groupBy("school_id").agg(F.avg("scaled_growth").alias("avg_growth"))
     return spring.join(g, "school_id", "left").join(names, "school_id", "left").select(
         "school_id", "school_name", "district_name", "n_spring", "pct_proficient",
         F.coalesce("avg_growth", F.lit(0.0)).alias("avg_growth"), "pct_support_need")

@@ -60,7 +60,7 @@ def _window_rows(fct: DataFrame, window_id: str, prefix: str) -> DataFrame:
 
 
 def rpt_student_growth(fct: DataFrame, dim_student: DataFrame, dim_school: DataFrame,
-                       rules: Rules = DEFAULT_RULES, keep_flags: bool = False) -> DataFrame:
+                       rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fall-to-Spring growth per student and subject, with its growth class.
 
     Every Fall fact row pairs with every Spring fact row of the same student
@@ -68,12 +68,13 @@ def rpt_student_growth(fct: DataFrame, dim_student: DataFrame, dim_school: DataF
     join defines), then takes the student's names and school.  Growth is
     classed on the rounded value by default, so the class agrees with the
     number shown; Rules(growth_input="raw") classes the raw difference.
-    keep_flags=True also carries the support flags of the roster row used.
+    keep names further columns to carry from the roster row used, such as
+    school_id or the support flags.
     """
     fall = _window_rows(fct, FALL, "fall")
     spring = _window_rows(fct, SPRING, "spring")
-    flags = ["is_ell", "has_iep", "is_frl"] if keep_flags else []
-    student = dim_student.select("student_id", "student_name", "grade_label", "school_id", *flags)
+    student = dim_student.select("student_id", "student_name", "grade_label", "school_id",
+                                 *[c for c in keep if c != "school_id"])
     school = dim_school.select("school_id", "district_name", "school_name")
     pairs = (fall.join(spring, ["student_id", "subject_id"], "inner")
              .join(student, "student_id", "inner")
@@ -87,7 +88,7 @@ def rpt_student_growth(fct: DataFrame, dim_student: DataFrame, dim_school: DataF
                     "subject_id", "fall_score", "spring_score", "scaled_growth",
                     (F.col("spring_pr") - F.col("fall_pr")).cast("int").alias("percentile_change"),
                     "fall_band", "spring_band",
-                    growth_flag(flag_input, rules.growth_cuts).alias("growth_flag"), *flags))
+                    growth_flag(flag_input, rules.growth_cuts).alias("growth_flag"), *keep))
 
 
 def rpt_at_risk_cohorts(fct: DataFrame, growth: DataFrame, dim_student: DataFrame,

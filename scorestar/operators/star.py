@@ -53,18 +53,22 @@ def proficiency_flags(category_col: str = "benchmark_category"):
     ]
 
 
-def fct_assessment_results(stg_assessments: DataFrame, dim_student: DataFrame) -> DataFrame:
+def fct_assessment_results(stg_assessments: DataFrame, dim_student: DataFrame,
+                           spread_nulls: bool = True) -> DataFrame:
     """One row per staged result and matching roster row; orphans kept once.
 
     The school is the student's roster school.  A student listed twice in the
     roster doubles its results, as a plain left join does.  Results without a
-    student id are spread over the shuffle instead of piling onto one task.
+    student id are spread over the shuffle instead of piling onto one task;
+    spread_nulls=False suits results that all have one.
     """
     roster = dim_student.select(F.col("student_id").alias("_roster_id"),
                                 F.col("school_id").alias("_roster_school"))
-    keyed = stg_assessments.withColumn(
-        "_key", spread_null_key(F.col("student_id"), F.col("result_id"), F.col("subject_id")))
-    joined = keyed.join(roster, keyed["_key"] == roster["_roster_id"], "left")
+    key, keyed = "student_id", stg_assessments
+    if spread_nulls:
+        key = "_key"
+        keyed = keyed.withColumn(key, spread_null_key(F.col("student_id"), F.col("result_id"), F.col("subject_id")))
+    joined = keyed.join(roster, keyed[key] == roster["_roster_id"], "left")
     return joined.select(
         "result_id", "student_id", F.col("_roster_school").alias("school_id"),
         "subject_id", "window_id", "window_sort", "school_year", "scaled_score",

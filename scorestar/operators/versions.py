@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scorestar.config import DEFAULT_RULES, Rules, FALL, WINTER, SPRING
 from scorestar.functions import benchmark_band, round_difference
+from scorestar.operators.joins import spread_null_key
 from scorestar.schemas import ASSESSMENT_RESULTS
 
 RESULT_COLUMNS = [f.name for f in ASSESSMENT_RESULTS.fields]
@@ -76,6 +77,25 @@ def load_lag_report(results: DataFrame) -> DataFrame:
     return rows.groupBy("window_id", bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def testing_incident_report(latest: DataFrame) -> DataFrame:
+    """Proctor remarks with their number of results and schools, and how many tests were taken again.
+
+    Remarks that differ only in case or white space are one; blank ones are
+    left out.  A test counts as taken again if the same student has a later
+    attempt in the same subject, window and year, whatever its remark.
+    """
+    remark = F.lower(F.trim(F.regexp_replace("session_note", r"(?U)\s+", " ")))
+    attempts = Window.partitionBy(spread_null_key(F.col("student_id"), F.col("result_id")),
+                                  "subject_id", "window_id", "school_year")
+    again = F.col("student_id").isNotNull() & (F.max("completed_at").over(attempts) > F.col("completed_at"))
+    noted = latest.select("school_id", remark.alias("remark"), again.alias("_again")).where("remark <> ''")
+    # Counting by school first keeps a remark that most results share out of one task.
+    by_school = noted.groupBy("remark", "school_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                         F.count_if("_again").alias("_retaken"))
+    return by_school.groupBy("remark").agg(F.sum("_n").alias("n_results"), F.count("school_id").alias("n_schools"),
+                                           F.sum("_retaken").alias("n_retaken"))
+
+
 def band_mismatch(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Result rows whose stored category disagrees with the band of their percentile.
 

@@ -32,6 +32,7 @@ class AssessmentModels:
     def __init__(self, extracts: Extracts, rules: Rules = DEFAULT_RULES):
         self.extracts = extracts
         self.rules = rules
+        self._stored: set[str] = set()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES,
@@ -92,6 +93,23 @@ class AssessmentModels:
     def fct_assessment_results(self) -> DataFrame:
         return star.fct_assessment_results(self.stg_assessments, self.dim_student)
 
+    @cached_property
+    def _student_results(self) -> DataFrame:
+        """The fact's rows that have a student id, for reports that need the student anyway.
+
+        Joined on student_id itself, so the joins with the student dimension
+        that follow reuse the partitioning of this one.
+        """
+        known = F.col("student_id").isNotNull()
+        if "fct_assessment_results" in self._stored:
+            return self.fct_assessment_results.where(known)
+        return star.fct_assessment_results(self.stg_assessments.where(known), self.dim_student, spread_nulls=False)
+
+    def growth_with(self, *columns: str) -> DataFrame:
+        """The growth report with further columns of the roster row, such as school_id."""
+        return reports.rpt_student_growth(self._student_results, self.dim_student, self.dim_school,
+                                          self.rules, keep=columns)
+
     @cached_property
     def assessment_detail(self) -> DataFrame:
         # Every fact row's window comes from the staged results, and the
@@ -100,7 +118,7 @@ class AssessmentModels:
         # label from the lookup gives the same rows without a second scan and
         # de-duplication of the whole result extract.
         windows = self.windows_lookup.select("window_id", "window_label")
-        fct = self.fct_assessment_results.where(F.col("window_id").isNotNull())
+        fct = self._student_results.where(F.col("window_id").isNotNull())
         return star.assessment_detail(fct, self.dim_school, self.dim_student, windows,
                                       window_how="left")
 
@@ -111,12 +129,11 @@ class AssessmentModels:
 
     @cached_property
     def rpt_student_growth(self) -> DataFrame:
-        return reports.rpt_student_growth(self.fct_assessment_results, self.dim_student,
-                                          self.dim_school, self.rules)
+        return self.growth_with()
 
     @cached_property
     def rpt_at_risk_cohorts(self) -> DataFrame:
-        return reports.rpt_at_risk_cohorts(self.fct_assessment_results, self.rpt_student_growth,
+        return reports.rpt_at_risk_cohorts(self._student_results, self.rpt_student_growth,
                                            self.dim_student, self.dim_school, self.rules)
 
     def use(self, name: str, df: DataFrame) -> None:
@@ -128,6 +145,8 @@ class AssessmentModels:
         if name not in type(self).__dict__:
             raise KeyError(name)
         self.__dict__[name] = df
+        self._stored.add(name)
+        self.__dict__.pop("_student_results", None)
 
     def materialize(self, names, folder: str) -> dict[str, str]:
         """Write the named models (in dependency order) as Parquet and use the written copies.
@@ -154,6 +173,10 @@ class AssessmentModels:
         """The eight published tables, by name."""
         return {name: getattr(self, name) for name in PUBLISHED_TABLES}
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """Every staging, star and report model, by name."""
+        return {**self.staging_views(), **self.published(), "assessment_detail": self.assessment_detail}
+
     def staging_views(self) -> dict[str, DataFrame]:
         return {"stg_students": self.stg_students, "stg_schools": self.stg_schools,
                 "stg_assessments": self.stg_assessments}

@@ -44,12 +44,17 @@ def classify_results(results: DataFrame, students: DataFrame, subjects: DataFram
 
 
 def route_results(classified: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid rows (raw columns) to `clean` and invalid rows with reasons to `quarantine`."""
+    """Write valid rows (raw columns) to `clean` and invalid rows with reasons to `quarantine`.
+
+    The rows per reason are written to `reason_counts` beside them.
+    """
     raw = [f.name for f in ASSESSMENT_RESULTS.fields]
     clean, quarantine = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
     classified.where(F.col("is_valid")).select(*raw).write.mode("overwrite").parquet(clean)
     classified.where(~F.col("is_valid")).select(*raw, "reasons").write.mode("overwrite") \
         .parquet(quarantine)
+    reason_counts(classified.sparkSession.read.parquet(quarantine)).write.mode("overwrite") \
+        .parquet(os.path.join(out_dir, "reason_counts"))
     return clean, quarantine
 
 

@@ -65,6 +65,17 @@ ENROLLMENT_CHANGES = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
+STUDENT_REGISTRY = T.StructType([
+    T.StructField("student_id", T.StringType()),
+    T.StructField("state_number", T.StringType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("birth_date", T.DateType()),
+    T.StructField("grade_level", T.IntegerType()),
+    T.StructField("school_id", T.StringType()),
+    T.StructField("registered_on", T.DateType()),
+])
+
 SOURCES = {
     "students": STUDENTS,
     "schools": SCHOOLS,
@@ -72,4 +83,5 @@ SOURCES = {
     "benchmark_windows": BENCHMARK_WINDOWS,
     "assessment_results": ASSESSMENT_RESULTS,
     "enrollment_changes": ENROLLMENT_CHANGES,
+    "student_registry": STUDENT_REGISTRY,
 }

@@ -101,6 +101,10 @@ class Extracts:
     def enrollment_changes(self) -> DataFrame:
         return self.read("enrollment_changes")
 
+    @cached_property
+    def student_registry(self) -> DataFrame:
+        return self.read("student_registry")
+
 
 class FrameExtracts:
     """Extracts already in hand as DataFrames (tests, or data read by other means)."""

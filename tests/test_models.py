@@ -77,7 +77,7 @@ def test_approx_quantiles_rank_tolerance(spark, sf01):
 
 def test_school_clusters_cover_every_school(spark, sf01):
     m = AssessmentModels.from_dir(spark, sf01)
-    profiles = models_ml.school_profiles(m.assessment_detail, m.rpt_student_growth)
+    profiles = models_ml.school_profiles(m.assessment_detail, m.growth_with("school_id"))
     clusters = models_ml.school_clusters(profiles, k=4)
     assert clusters.count() == profiles.count()
     assert clusters.select("cluster").distinct().count() <= 4
