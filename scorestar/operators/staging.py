@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorestar.config import DEFAULT_RULES, Rules
 
 
+def name_case(name: str) -> Column:
+    """Each word with its first letter in upper case and the others in lower case, letter by letter.
+
+    Whole-word case rules would lengthen a name ('ß' to 'Ss') or pick another
+    letter by its place (a final 'Σ'), so names outside ASCII are mapped
+    letter by letter; a letter without a single upper-case one stays.
+    """
+    def word(w: Column) -> Column:
+        first, upper = F.substring(w, 1, 1), F.upper(F.substring(w, 1, 1))
+        rest = F.lower(F.translate(F.substr(w, F.lit(2)), "Σİ", "σi"))
+        return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first), rest)
+    by_letter = F.array_join(F.transform(F.split(name, " "), word), " ")
+    return F.when(F.col(name).rlike(r"[^\x00-\x7F]"), by_letter).otherwise(F.initcap(name))
+
+
 def stg_students(students: DataFrame) -> DataFrame:
     """Student roster with names in word-initial capitals and gender upper-cased.
 
@@ -17,8 +32,8 @@ def stg_students(students: DataFrame) -> DataFrame:
     """
     return students.select(
         "student_id",
-        F.initcap("first_name").alias("first_name"),
-        F.initcap("last_name").alias("last_name"),
+        name_case("first_name").alias("first_name"),
+        name_case("last_name").alias("last_name"),
         F.col("grade_level").cast("int").alias("grade_level"),
         "school_id",
         F.upper("gender").alias("gender"),

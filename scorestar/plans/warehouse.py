@@ -34,16 +34,38 @@ def quality_tables(m: AssessmentModels) -> dict[str, DataFrame]:
     }
 
 
-def publish_tables(spark: SparkSession, paths: dict[str, str], database: str) -> None:
-    """Point each table name of the database at its newly written folder."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, path in paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+def _stored_at(spark: SparkSession, table: str) -> str | None:
+    """The folder that a published table reads, or None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _point(spark: SparkSession, database: str, name: str, path: str | None) -> None:
+    """Let a table name read the files of a folder; without a folder, the name goes."""
+    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    if path:
         spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
         if PARTITIONS.get(name):
             spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
 
 
+def publish_tables(spark: SparkSession, paths: dict[str, str], database: str) -> None:
+    """Point each table name of the database at its newly written folder: all of them or none.
+
+    If one fails, every name reads its earlier files again.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    before = {name: _stored_at(spark, f"{database}.{name}") for name in paths}
+    try:
+        for name, path in paths.items():
+            _point(spark, database, name, path)
+    except Exception:
+        for name, path in before.items():
+            _point(spark, database, name, path)
+        raise
+
+
 def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,
                     database: str = "assessment") -> DataFrame:
     """Build, check and (if allowed) publish the eight tables; one row per table.

@@ -87,3 +87,20 @@ def test_broadcast_only_after_the_size_check(spark):
     both = bounded_broadcasts({"a": small, "b": spark.range(10)}, max_rows=5)
     assert both["b"] is not small and both["a"] is not small
     assert "broadcast" not in both["b"]._jdf.queryExecution().analyzed().toString().lower()
+
+
+@pytest.mark.parametrize("name, most", [("assessment_detail", 3), ("rpt_student_growth", 4), ("rpt_at_risk_cohorts", 6)])
+def test_reports_shuffle_little_without_broadcasts(spark, sf001, name, most):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0].splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    shuffles = [line for line in final if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert 0 < len(shuffles) <= most, "\n".join(shuffles)

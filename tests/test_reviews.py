@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from scorestar import jobs, schemas
 from scorestar.operators import declared_checks, linkage, release
-from scorestar.plans import years
+from scorestar.operators.staging import name_case
+from scorestar.plans import warehouse, years
 from scorestar.plans.models import AssessmentModels
 from scorestar.sources import Extracts
 from tests.fixtures import hand_extracts, result_rows, ts
@@ -100,3 +101,24 @@ def test_schools_without_district_keep_their_growth(spark):
     m = AssessmentModels(hand_extracts(spark))
     means = m.growth_with("school_id").groupBy("school_id").agg(F.avg("scaled_growth").alias("g")).collect()
     assert {r.school_id: round(r.g, 2) for r in means} == {"A": 12.45, "B": 2.5}
+
+
+def test_names_are_cased_letter_by_letter(spark):
+    names = {"ßen ANNA": "ßen Anna", "ΝΙΚΟΣ": "Νικοσ", " zoë-ann ": " Zoë-ann ", "O'NEIL  lee": "O'neil  Lee",
+             "İPEK": "İpek", "ALİ": "Ali", "": "", None: None}
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r.name: r.cased for r in rows.withColumn("cased", name_case("name")).collect()} == names
+
+
+def test_failed_publish_restores_every_table(spark, tmp_dir):
+    def write(run, names):
+        paths = {n: os.path.join(tmp_dir, run, n) for n in names}
+        for path in paths.values():
+            spark.range(1).select(F.lit(run).alias("run")).write.parquet(path)
+        return paths
+    warehouse.publish_tables(spark, write("first", ["one", "two"]), "restored")
+    broken = write("second", ["one", "new"]) | {"two": os.path.join(tmp_dir, "not-there")}
+    with pytest.raises(Exception):
+        warehouse.publish_tables(spark, broken, "restored")
+    assert [spark.table(f"restored.{n}").first().run for n in ("one", "two")] == ["first", "first"]
+    assert not spark.catalog.tableExists("restored.new")
