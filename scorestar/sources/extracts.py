@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,16 +33,25 @@ def read_extract(spark: SparkSession, base_dir: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
-def read_csv_any(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV folder read as text columns, blanks kept (for exports without a schema).
+def read_csv_any(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+    """Headered CSV folders read as text columns, blanks kept (for exports without a schema).
 
     Quoted fields may hold commas, line breaks and doubled quotes, as in
     standard CSV.  Files are therefore read whole: deliver large extracts in
-    several files.
+    several files.  An empty field is null, a quoted empty one is empty text.
+    base is the folder from which folder names like day=2024-09-01 count as columns.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').option("multiLine", True).csv(path))
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", "\u0000").option("escape", '"').option("multiLine", True))
+    return (reader.option("basePath", base) if base else reader).csv(path)
+
+
+def typed_column(field: T.StructField) -> Column:
+    """A text column cast to its declared type; empty text is null for all types but strings."""
+    text = F.col(f"`{field.name}`")
+    value = text if isinstance(field.dataType, T.StringType) else F.nullif(text, F.lit("")).cast(field.dataType)
+    return value.alias(field.name)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -60,7 +69,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+            cols.append(typed_column(field))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
