@@ -9,6 +9,7 @@ stopped anywhere is repeated by the next one and leaves no trace.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,9 +55,10 @@ def read_deliveries(spark: SparkSession, folder: str, days: list[dt.date]) -> Da
     declared column is an error.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for day in days:
-        path = f"{folder}/{DAY}={day}"
-        header = tuple(read_csv_any(spark, path).columns)
+    paths = [f"{folder}/{DAY}={day}" for day in days]
+    with ThreadPoolExecutor(16) as pool:  # each header is a small Spark job of its own
+        headers = list(pool.map(lambda path: tuple(read_csv_any(spark, path).columns), paths))
+    for day, path, header in zip(days, paths, headers):
         missing = [c for c in RESULT_COLUMNS if c not in header]
         if missing:
             raise ValueError(f"delivery {day} lacks {', '.join(missing)}")

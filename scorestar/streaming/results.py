@@ -10,7 +10,7 @@ from scorestar.config import AT_ABOVE, AT_RISK_CATEGORIES, DEFAULT_RULES
 from scorestar.operators.versions import RESULT_COLUMNS, latest_versions, MICROS_PER_HOUR, MICROS_PER_DAY
 from scorestar.schemas import ASSESSMENT_RESULTS
 from scorestar.streaming.log import (
-    read_current, read_log, try_read_log, write_batch, write_snapshot,
+    read_current, read_log, start_with_disk_state, try_read_log, write_batch, write_snapshot,
 )
 
 
@@ -171,9 +171,10 @@ def late_result_alerts(results_stream: DataFrame, target_dir: str, checkpoint_di
             F.floor(delay / F.lit(MICROS_PER_HOUR)).cast("long").alias("delay_hours"))
         write_batch(late, f"{target_dir}/alerts", batch_id)
 
-    return (state.writeStream.outputMode("update").foreachBatch(alert)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_with_disk_state(results_stream.sparkSession, state.writeStream.outputMode("update")
+                                 .foreachBatch(alert)
+                                 .option("checkpointLocation", checkpoint_dir)
+                                 .trigger(**(trigger or {"availableNow": True})))
 
 
 def read_alerts(spark: SparkSession, target_dir: str) -> DataFrame:

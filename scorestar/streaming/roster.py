@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorestar.operators.versions import latest_versions
-from scorestar.streaming.log import read_current, write_batch, write_snapshot
+from scorestar.streaming.log import read_current, start_with_disk_state, write_batch, write_snapshot
 
 ROSTER_COLUMNS = ["student_id", "school_id", "grade_level", "ell_flag", "iep_flag", "frl_flag",
                   "change_reason", "effective_at"]
@@ -44,10 +44,10 @@ def roster_current(feed_stream: DataFrame, target_dir: str, checkpoint_dir: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             write_snapshot(batch.sparkSession, target_dir, _newest_states, ROSTER_SCHEMA, batch_id)
 
-    return (current.writeStream.outputMode("update")
-            .foreachBatch(run)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_with_disk_state(feed_stream.sparkSession, current.writeStream.outputMode("update")
+                                 .foreachBatch(run)
+                                 .option("checkpointLocation", checkpoint_dir)
+                                 .trigger(**(trigger or {"availableNow": True})))
 
 
 def current_roster(spark: SparkSession, target_dir: str) -> DataFrame:
