@@ -19,6 +19,10 @@ ALPHA = 1.2
 SLACK = 0.1
 ROWS_AT_ONCE = 256
 AUDITED = 256
+HASHES = 1 << 30
+#: Components of the vectors that each task holds to compare its own with.
+COMPONENTS_AT_ONCE = 1 << 22
+LINKS = "node long, links long, near long"
 #: In how many shards each vector lies, at first and after each audit that finds too little.
 OVERLAPS = (4, 8, 16, 32)
 
@@ -31,6 +35,39 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+class Groups:
+    """Labels of some vectors, joined as links between them and others turn up."""
+
+    def __init__(self, labels: np.ndarray):
+        self.labels, self.joined = labels.copy(), {}
+
+    def _now(self, label: int) -> int:
+        while label in self.joined:
+            label = self.joined[label]
+        return label
+
+    def join(self, own: np.ndarray, hits: np.ndarray) -> None:
+        """Join each of the labels `own` with those of the vectors that its row of `hits` marks; no row is empty."""
+        if not len(own):
+            return
+        own = np.array([self._now(label) for label in own.tolist()])
+        ends = np.iinfo(np.int64)
+        apart = (np.where(hits, self.labels, ends.max).min(axis=1) != own) \
+            | (np.where(hits, self.labels, ends.min).max(axis=1) != own)
+        for i in np.flatnonzero(apart):
+            first, *others = np.unique(np.append(self.labels[hits[i]], self._now(int(own[i])))).tolist()
+            if others:
+                self.joined |= dict.fromkeys(others, first)
+                self.labels[np.isin(self.labels, others)] = first
+
+    def rows(self, ids: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+        """The links of `ids`, followed by the labels that were joined."""
+        src, dst = (np.fromiter(x, np.int64, len(self.joined)) for x in (self.joined.keys(), self.joined.values()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(x)) for x in ((ids, src), (links, np.zeros(len(src), np.int64)), (ids, dst))],
+            ["node", "links", "near"])
+
+
 def robust_prune(near: np.ndarray, sims: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Of a node's candidates, sorted by similarity, those that no kept one stands for.
 
@@ -163,27 +200,78 @@ def link_vectors(nodes: DataFrame, least: float, overlap: int, rows: int) -> Dat
         .applyInArrow(search_shard(least), "node long, links long, near long")
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, least: float, rows: int) -> float:
-    """Share of the true links that were found, by brute force for about AUDITED vectors against all."""
-    share = (1 << 30) * min(1.0, AUDITED / max(1, rows))
-    asked = nodes.where(F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(1 << 30)) < share).select("node", "vector").toArrow()
-    if not len(asked):
-        return 1.0
-    ids, queries = asked.column("node").to_numpy(), _matrix(asked.column("vector"))
+def _slices(rows: int, most: int) -> Iterator[tuple[int, int]]:
+    """Bounds of ever larger slices of the vectors' hashes: about AUDITED vectors at first, never more than `most`."""
+    done, size = 0, AUDITED
+    while done < rows:
+        end = min(rows, done + min(size, most))
+        yield HASHES * done // rows, HASHES * end // rows
+        done, size = end, size * 8
+
+
+def compare_slice(nodes: DataFrame, bounds: tuple[int, int], least: float) -> DataFrame:
+    """node, links and near for one slice of the vectors, each compared with all of `nodes`.
+
+    links is complete for the vectors of the slice.  near ties groups together
+    that `label` still keeps apart: a task returns as many such rows as it
+    joined labels, however many pairs are linked.
+    """
+    place = F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(HASHES))
+    asked = nodes.where((place >= bounds[0]) & (place < bounds[1])).select("node", "vector", "label").toArrow()
+    ids, labels = asked.column("node").to_numpy(), asked.column("label").to_numpy()
+    queries = _matrix(asked.column("vector")) if len(asked) else None
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, groups = np.zeros(len(ids), dtype=np.int64), Groups(labels)
+        for batch in batches if len(ids) else ():
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
+                node, copies, own = (part.column(c).to_numpy() for c in ("node", "copies", "label"))
+                hits = _matrix(part.column("vector")) @ queries.T >= least
+                hits &= node[:, None] != ids
+                linked = hits.any(axis=1)
+                total += np.rint(copies[linked].astype(float) @ hits[linked]).astype(np.int64)
+                groups.join(own[linked], hits[linked])
+        yield groups.rows(ids[total > 0], total[total > 0])
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), dtype=np.int64)
-        for batch in batches:
-            if len(batch):
-                sims = _matrix(batch.column(1)) @ queries.T >= least
-                sims &= batch.column(0).to_numpy()[:, None] != ids[None, :]
-                total += batch.column(2).to_numpy() @ sims
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["node", "true_links"])
+    return nodes.select("node", "vector", "copies", "label").mapInArrow(links, LINKS) \
+        .groupBy("node", "near").agg(F.sum("links").alias("links")).select("node", "links", "near").checkpoint()
 
-    true = nodes.select("node", "vector", "copies").mapInArrow(near, "node long, true_links long") \
-        .groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    sums = true.join(links, "node").agg(F.sum(F.least("links", "true_links")), F.sum("true_links")).first()
-    return (sums[0] or 0) / sums[1] if sums[1] else 1.0
+
+def _found_share(true: DataFrame, found: DataFrame) -> float:
+    """Share of the true links of some vectors that were found."""
+    true = true.where("links > 0").select("node", F.col("links").alias("true_links"))
+    found = found.groupBy("node").agg(F.sum("links").alias("links"))
+    sums = true.join(found, "node", "left") \
+        .agg(F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links")), F.sum("true_links")).first()
+    return sums[0] / sums[1] if sums[1] else 1.0
+
+
+def find_links(nodes: DataFrame, least: float, recall: float, rows: int) -> tuple[DataFrame, float]:
+    """node, links and near for distinct vectors (node, vector, copies), and the share of the links found.
+
+    Shards come first.  If they miss too many links of the audited vectors,
+    as they do inside a large group of close vectors, all vectors are compared
+    with all others, slice by slice.
+    """
+    nodes = nodes.withColumn("label", F.col("node"))
+    width = nodes.select(F.size("vector")).first()[0]
+    slices = _slices(rows, max(AUDITED, COMPONENTS_AT_ONCE // width))
+    true = compare_slice(nodes, next(slices), least)
+    found = None
+    for overlap in OVERLAPS:
+        if found is not None and overlap * SHARD_ROWS >= rows:
+            break  # comparing all with all is less work
+        found = link_vectors(nodes, least, overlap, rows).checkpoint()
+        share = _found_share(true, found)
+        if share >= recall:
+            return found, share
+    ties = found.select("node", F.lit(0).cast("long").alias("links"), "near")
+    groups = connected_components(ties.select(F.col("node").alias("src"), F.col("near").alias("dst")))
+    nodes = nodes.drop("label").join(groups, "node", "left") \
+        .withColumn("label", F.coalesce("label", "node")).checkpoint()
+    for bounds in slices:
+        true = true.unionByName(compare_slice(nodes, bounds, least))
+    return true.unionByName(ties), 1.0
 
 
 def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98) -> DataFrame:
@@ -195,8 +283,8 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     often as they occur.  Vectors that are null, zero, hold null or
     non-finite components, or have another length than most, link with
     nothing.  If the audit finds less than `recall` of the links, the search
-    runs again with each vector in more shards; the column recall tells what
-    the last run reached.
+    runs again with each vector in more shards, and at last compares all
+    vectors with all others; the column recall tells what the last run reached.
     """
     checkpoint_root(vectors.sparkSession)
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -213,15 +301,11 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"), F.lit(1.0).alias("recall"))
-    for overlap in OVERLAPS:
-        found = link_vectors(nodes, least, overlap, count).checkpoint()
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        share = audit_recall(nodes, links, least, count)
-        if share >= recall:
-            break
+    found, share = find_links(nodes, least, recall, count)
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("near").alias("dst")))
-    labelled = nodes.join(links, "node").join(groups, "node", "left") \
-        .select("node", "copies", "links", "least_id", F.coalesce("label", "node").alias("label"))
+    labelled = nodes.join(links, "node", "left").join(groups, "node", "left") \
+        .select("node", "copies", F.coalesce("links", F.lit(0)).alias("links"), "least_id", F.coalesce("label", "node").alias("label"))
     first = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
     told = labelled.join(first, "label").select("node", "copies", "links", "component_id")
     component = F.coalesce("component_id", "vec_id")

@@ -34,5 +34,20 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert got[len(rows) - 2].component_id == 5 and got[len(rows) - 1].component_id == got[7].component_id
 
 
+def test_no_link_is_lost_in_a_large_close_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 20)
+    rng = np.random.default_rng(7)
+    centre = rng.normal(size=32)
+    rows = np.concatenate([centre + 0.3 * rng.normal(size=(1000, 32)), rng.normal(size=(2000, 32))]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r for r in vector_dedup.vector_groups(vectors).collect()}
+    x = rows.astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    true = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert true.sum() > 300_000
+    assert [got[i].n_links for i in range(len(rows))] == true.tolist()
+    assert {got[i].component_id for i in range(1000) if true[i]} == {int(np.flatnonzero(true)[0])}
+
+
 def test_empty_table(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
