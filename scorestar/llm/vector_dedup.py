@@ -1,4 +1,4 @@
-"""Near-duplicate vectors through a robust-pruned flat graph built on overlapping shards."""
+"""Near-duplicate vectors: compared within overlapping shards, and all with all where shards miss too many."""
 
 from __future__ import annotations
 
@@ -13,11 +13,7 @@ from scorestar.operators.graphs import connected_components
 from scorestar.session import checkpoint_root
 
 SHARD_ROWS = 1500
-DEGREE = 24
-POOL = 64
-ALPHA = 1.2
-SLACK = 0.1
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 64
 AUDITED = 256
 HASHES = 1 << 30
 #: Components of the vectors that each task holds to compare its own with.
@@ -68,104 +64,29 @@ class Groups:
             ["node", "links", "near"])
 
 
-def robust_prune(near: np.ndarray, sims: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Of a node's candidates, sorted by similarity, those that no kept one stands for.
-
-    A candidate goes if it is ALPHA times closer to a kept neighbour than to the node.
-    """
-    away, kept = np.sqrt(np.maximum(0, 2 - 2 * sims)), []
-    between = np.sqrt(np.maximum(0, 2 - 2 * rows[near] @ rows[near].T))
-    open_ = np.ones(len(near), dtype=bool)
-    for i in range(len(near)):
-        if open_[i]:
-            kept.append(i)
-            if len(kept) == DEGREE:
-                break
-            open_ &= ALPHA * between[i] > away
-    return near[kept]
-
-
-def build_shard(shard: pa.Table) -> pa.Table:
-    """The pruned neighbours of each vector among those of its shard."""
-    ids, rows = shard.column("node").to_numpy(), _matrix(shard.column("vector"))
-    found = []
-    for at in range(0, len(ids), ROWS_AT_ONCE):
-        sims = rows[at:at + ROWS_AT_ONCE] @ rows.T
-        sims[np.arange(len(sims)), np.arange(at, at + len(sims))] = -2
-        pool = min(POOL, len(ids) - 1)
-        best = np.argpartition(-sims, pool - 1, axis=1)[:, :pool] if pool else np.zeros((len(sims), 0), int)
-        for own, near in zip(sims, best):
-            near = near[np.argsort(-own[near], kind="stable")]
-            found.append(ids[robust_prune(near, own[near], rows)] if len(near) else near)
-    return pa.table({"node": ids, "neighbours": pa.array(found, pa.list_(pa.int64()))})
-
-
-def _in_range(rows: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
-    """Pairs (query, found) with a cosine of `least` or more, by greedy search and range expansion.
-
-    Every query walks from the medoid to the closest vector it can reach.
-    From there, and from its own place in the graph, the search spreads over
-    all neighbours that are in range or nearly so.
-    """
-    medoid = int(np.argmax(rows @ rows.mean(axis=0)))
-    place = np.full(len(queries), medoid)
-    close = np.einsum("ij,ij->i", rows[queries], rows[place])
-    while True:
-        ahead = graph[place]
-        sims = np.where(ahead >= 0, np.einsum("ij,ikj->ik", rows[queries], rows[ahead]), -2)
-        best = sims.argmax(axis=1)
-        better = sims[np.arange(len(best)), best] > close + 1e-12
-        if not better.any():
-            break
-        place = np.where(better, ahead[np.arange(len(best)), best], place)
-        close = np.where(better, sims[np.arange(len(best)), best], close)
-    n = len(rows)
-    seen = front = np.unique(np.concatenate([queries * n + place, queries * n + queries]))
-    hits = [front[np.einsum("ij,ij->i", rows[front // n], rows[front % n]) >= least]]
-    while len(front):
-        ahead = graph[front % n]
-        codes = np.unique(((front // n)[:, None] * n + ahead)[ahead >= 0])
-        codes = np.setdiff1d(codes, seen, assume_unique=True)
-        seen = np.union1d(seen, codes)
-        sims = np.einsum("ij,ij->i", rows[codes // n], rows[codes % n])
-        hits.append(codes[sims >= least])
-        front = codes[sims >= least - SLACK]
-    found = np.concatenate(hits)
-    return found[found // n != found % n]
-
-
 def search_shard(least: float) -> Callable[[pa.Table], pa.Table]:
-    """Links of each vector of a shard: how many rows they reach, and one to hold its group together.
+    """Links of each vector of a shard: how many rows they reach, and labels that hold its groups together.
 
-    A pair that several shards share counts in the first of them alone.
+    A pair that several shards share counts in the first of them alone.  Pairs
+    are counted a few vectors at a time and never held for the whole shard.
     """
     def search(shard: pa.Table) -> pa.Table:
         ids, rows = shard.column("node").to_numpy(), _matrix(shard.column("vector"))
-        copies, here = shard.column("copies").to_numpy(), shard.column("shard")[0].as_py()
-        n, order = len(ids), np.argsort(ids)
-        held = shard.column("neighbours").combine_chunks()
-        graph = np.full((n, max(1, int(np.diff(held.offsets.to_numpy()).max(initial=0)))), -1)
-        lengths = np.diff(held.offsets.to_numpy())
-        flat = held.flatten().to_numpy()
-        at = np.minimum(np.searchsorted(ids, flat, sorter=order), n - 1)
-        graph[np.repeat(np.arange(n), lengths), np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] \
-            = np.where(ids[order[at]] == flat, order[at], -1)
-        pairs = np.concatenate([_in_range(rows, graph, np.arange(a, min(n, a + ROWS_AT_ONCE)), least)
-                                for a in range(0, n, ROWS_AT_ONCE)])
-        a, b = np.divmod(np.unique(np.concatenate([pairs, pairs % n * n + pairs // n])), n)
-        member = np.array(shard.column("shards").to_pylist())
-        both = (member[a][:, :, None] == member[b][:, None, :]).any(axis=2)
-        first = np.where(both, member[a], np.iinfo(member.dtype).max).min(axis=1, initial=np.iinfo(member.dtype).max)
-        own = first == here
-        links = np.bincount(a[own], weights=copies[b[own]], minlength=n).astype(np.int64)
-        label = np.arange(n)
-        while len(a):
-            lower = label.copy()
-            np.minimum.at(lower, a, label[b])
-            if (lower == label).all():
-                break
-            label = lower[lower]
-        return pa.table({"node": ids, "links": links, "near": ids[label]})
+        copies = shard.column("copies").to_numpy()
+        numbers, member = np.unique(np.array(shard.column("shards").to_pylist()), return_inverse=True)
+        member, here = member.reshape(len(ids), -1), np.searchsorted(numbers, shard.column("shard")[0].as_py())
+        links, groups = np.zeros(len(ids), dtype=np.int64), Groups(ids)
+        for at in range(0, len(ids), ROWS_AT_ONCE):
+            hits = rows[at:at + ROWS_AT_ONCE] @ rows.T >= least
+            hits[np.arange(len(hits)), np.arange(at, at + len(hits))] = False
+            linked = np.flatnonzero(hits.any(axis=1))
+            groups.join(ids[at + linked], hits[linked])
+            for i in linked:
+                near, earlier = np.flatnonzero(hits[i]), np.zeros(len(numbers), dtype=bool)
+                earlier[member[at + i]] = True
+                earlier[here:] = False
+                links[at + i] = copies[near[~earlier[member[near]].any(axis=1)]].sum()
+        return pa.Table.from_batches([groups.rows(ids, links)])
     return search
 
 
@@ -193,11 +114,7 @@ def link_vectors(nodes: DataFrame, least: float, overlap: int, rows: int) -> Dat
         member = _assign(nodes, centres, min(overlap, len(centres)))
     member = member.checkpoint()
     shards = member.withColumn("shard", F.explode("shards"))
-    graph = shards.select("shard", "node", "vector").groupBy("shard") \
-        .applyInArrow(build_shard, "node long, neighbours array<long>") \
-        .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    return shards.join(graph, "node").groupBy("shard") \
-        .applyInArrow(search_shard(least), "node long, links long, near long")
+    return shards.groupBy("shard").applyInArrow(search_shard(least), LINKS)
 
 
 def _slices(rows: int, most: int) -> Iterator[tuple[int, int]]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from scorestar.llm import vector_dedup
 
@@ -49,5 +52,20 @@ def test_no_link_is_lost_in_a_large_close_group(spark, monkeypatch):
     assert {got[i].component_id for i in range(1000) if true[i]} == {int(np.flatnonzero(true)[0])}
 
 
+def test_a_close_shard_needs_little_memory():
+    n, rng = 1500, np.random.default_rng(3)
+    rows = rng.normal(size=64) + 0.1 * rng.normal(size=(n, 64))
+    shard = pa.table({
+        "node": np.arange(n), "vector": pa.array(rows.tolist(), pa.list_(pa.float32())), "copies": np.ones(n, int),
+        "shard": np.full(n, 9), "shards": [[9, 3 + i % 2, *range(20, 34)] for i in range(n)],
+        "neighbours": [[(i + 1) % n, (i + 7) % n] for i in range(n)]})
+    tracemalloc.start()
+    found = vector_dedup.search_shard(0.9)(shard).to_pandas().groupby("node").links.sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == n // 2).all()  # the other half shares an earlier shard
+    assert peak < 50_000_000
+
+
 def test_empty_table(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
