@@ -15,6 +15,8 @@ from scorestar.session import checkpoint_root
 SHARD_ROWS = 1500
 ROWS_AT_ONCE = 64
 AUDITED = 256
+#: How many audited vectors must have links before the share found among them counts.
+EVIDENCE = 300
 HASHES = 1 << 30
 #: Components of the vectors that each task holds to compare its own with.
 COMPONENTS_AT_ONCE = 1 << 22
@@ -160,20 +162,30 @@ def _found_share(true: DataFrame, found: DataFrame) -> float:
     found = found.groupBy("node").agg(F.sum("links").alias("links"))
     sums = true.join(found, "node", "left") \
         .agg(F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links")), F.sum("true_links")).first()
-    return sums[0] / sums[1] if sums[1] else 1.0
+    return sums[0] / sums[1]
 
 
-def find_links(nodes: DataFrame, least: float, recall: float, rows: int) -> tuple[DataFrame, float]:
+def find_links(nodes: DataFrame, least: float, recall: float, rows: int) -> tuple[DataFrame, float | None]:
     """node, links and near for distinct vectors (node, vector, copies), and the share of the links found.
 
-    Shards come first.  If they miss too many links of the audited vectors,
+    First, vectors are compared with all others until EVIDENCE of them have
+    links; where links are so rare that this takes all vectors, the result is
+    complete (and the share None if there are no links).  Then shards are
+    searched.  If they miss too many links of the audited vectors,
     as they do inside a large group of close vectors, all vectors are compared
     with all others, slice by slice.
     """
     nodes = nodes.withColumn("label", F.col("node"))
     width = nodes.select(F.size("vector")).first()[0]
     slices = _slices(rows, max(AUDITED, COMPONENTS_AT_ONCE // width))
-    true = compare_slice(nodes, next(slices), least)
+    true, linked = None, 0
+    for bounds in slices:
+        part = compare_slice(nodes, bounds, least)
+        true, linked = true.unionByName(part) if true else part, linked + part.where("links > 0").count()
+        if bounds[1] == HASHES:
+            return true, 1.0 if linked else None
+        if linked >= EVIDENCE:
+            break
     found = None
     for overlap in OVERLAPS:
         if found is not None and overlap * SHARD_ROWS >= rows:
@@ -202,6 +214,7 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     nothing.  If the audit finds less than `recall` of the links, the search
     runs again with each vector in more shards, and at last compares all
     vectors with all others; the column recall tells what the last run reached.
+    It is null if no two different vectors link.
     """
     checkpoint_root(vectors.sparkSession)
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -217,7 +230,7 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     count = nodes.count()
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"), F.lit(1.0).alias("recall"))
+                           F.lit(True).alias("kept"), F.lit(None).cast("double").alias("recall"))
     found, share = find_links(nodes, least, recall, count)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("near").alias("dst")))
@@ -228,4 +241,4 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     component = F.coalesce("component_id", "vec_id")
     return rows.join(told, "node", "left").select(
         "vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"), (component == F.col("vec_id")).alias("kept"), F.lit(share).alias("recall"))
+        component.alias("component_id"), (component == F.col("vec_id")).alias("kept"), F.lit(share).cast("double").alias("recall"))

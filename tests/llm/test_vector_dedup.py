@@ -67,5 +67,17 @@ def test_a_close_shard_needs_little_memory():
     assert peak < 50_000_000
 
 
+def test_recall_rests_on_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 20)
+    rows = np.random.default_rng(9).normal(size=(1500, 64))
+    lone = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert {(r.n_links, r.recall) for r in vector_dedup.vector_groups(lone).collect()} == {(0, None)}
+    rows[1::300] = rows[::300] + 0.4 * rows[2::300]
+    pairs = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = vector_dedup.vector_groups(pairs).where("n_links > 0").collect()
+    assert sorted((r.vec_id, r.component_id, r.recall) for r in got) \
+        == [(i + j, i, 1.0) for i in range(0, 1500, 300) for j in (0, 1)]
+
+
 def test_empty_table(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
