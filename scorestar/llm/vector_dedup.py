@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -209,29 +210,27 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     Vectors link if their cosine is `least` or more.  n_links counts the other
     rows linked directly; component_id is the smallest vec_id reachable by
     links; kept marks it.  Equal vectors are compared once and count as
-    often as they occur.  Vectors that are null, zero, hold null or
-    non-finite components, or have another length than most, link with
-    nothing.  If the audit finds less than `recall` of the links, the search
+    often as they occur.  Vectors of different lengths never link, nor do
+    those that are null, zero or hold null or non-finite components.  If the audit finds less than `recall` of the links, the search
     runs again with each vector in more shards, and at last compares all
     vectors with all others; the column recall tells what the last run reached.
-    It is null if no two different vectors link.
+    It is that of the vector length with the least, and null if no two different vectors link.
     """
     checkpoint_root(vectors.sparkSession)
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.when(F.coalesce(good, F.lit(False)), F.col("embedding")).alias("vector"))
-    usual = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    rows = rows.withColumn("vector", F.when(F.size("vector") == (usual["n"] if usual else 0), F.col("vector"))) \
-        .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id")) \
         .checkpoint()
-    count = nodes.count()
-    if not count:
+    lengths = nodes.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"), F.lit(None).cast("double").alias("recall"))
-    found, share = find_links(nodes, least, recall, count)
+    parts = [find_links(nodes.where(F.size("vector") == r["length"]), least, recall, r["n"]) for r in lengths]
+    found = reduce(DataFrame.unionByName, [links for links, _ in parts])
+    share = min((share for _, share in parts if share is not None), default=None)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("near").alias("dst")))
     labelled = nodes.join(links, "node", "left").join(groups, "node", "left") \

@@ -79,5 +79,12 @@ def test_recall_rests_on_links(spark, monkeypatch):
         == [(i + j, i, 1.0) for i in range(0, 1500, 300) for j in (0, 1)]
 
 
+def test_each_vector_length_is_searched(spark):
+    rows = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [3.0]]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.vector_groups(vectors).collect()}
+    assert got == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
 def test_empty_table(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
