@@ -25,6 +25,9 @@ REACH = LENGTH - LEAD
 AT_ONCE = 1 << 17
 LEADS = "array<struct<place:int,lead:long>>"
 SUFFIXES = "text_id long, place int, before int, around binary"
+SPANS = "text_id long, start long, end long"
+#: Suffixes with one lead that a task takes; more are dealt out to several parts.
+PART_ROWS = 10_000
 TEXTS_AT_ONCE = 200
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -91,18 +94,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          pa.binary())], ["text_id", "place", "before", "around"])
 
 
-def repeated_around(before: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The least and most bytes before its lead at which a repeated string begins; most is -1 if none does.
-
-    For each distance, the strings that begin there are sorted by a digest and
-    compared with their neighbours.
-    """
+def _strings(before: np.ndarray, around: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each distance before the lead: the suffixes with a whole string that begins there, and its digests."""
     width = REACH + LENGTH
     rows = np.zeros((width, len(around)), dtype=np.uint8)
     for i, (b, a) in enumerate(zip(before.tolist(), around)):
         rows[REACH - b:REACH - b + len(a), i] = np.frombuffer(a, np.uint8)
     after = np.array([len(a) for a in around]) - before
-    least, most = np.full(len(around), width), np.full(len(around), -1)
     one, top = np.uint64(1), POWERS[LENGTH - 1]
     digest = np.zeros(len(around), dtype=np.uint64)
     for row in rows[REACH:]:
@@ -111,29 +109,84 @@ def repeated_around(before: np.ndarray, around: list[bytes]) -> tuple[np.ndarray
         if distance:  # one byte in front comes in, the last one goes
             digest = (digest - rows[width - distance] - one) * BACK + (rows[REACH - distance] + one) * top
         whole = np.flatnonzero((before >= distance) & (after >= LENGTH - distance))
-        order = whole[np.argsort(digest[whole])]
-        same = digest[order[1:]] == digest[order[:-1]]
-        again = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+        yield distance, whole, digest[whole]
+
+
+def repeated_around(before: np.ndarray, around: list[bytes], known: np.ndarray | None = None
+                    ) -> tuple[np.ndarray, np.ndarray]:
+    """The least and most bytes before its lead at which a repeated string begins; most is -1 if none does.
+
+    For each distance, the strings that begin there are sorted by a digest and
+    compared with their neighbours, or looked up among the `known` repeated ones.
+    """
+    least, most = np.full(len(around), REACH + LENGTH), np.full(len(around), -1)
+    for distance, whole, digest in _strings(before, around):
+        if known is None:
+            order = np.argsort(digest)
+            same = digest[order[1:]] == digest[order[:-1]]
+            again = whole[order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]] \
+                if len(order) else whole
+        else:
+            again = whole[np.isin(_at_distance(digest, distance), known)]
         least[again] = np.minimum(least[again], distance)
         most[again] = distance
     return least, most
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, start, end) of what repeats, from one partition's suffixes; equal leads are in one partition."""
-    rows = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if rows is None or not len(rows):
-        return
+def _at_distance(digest: np.ndarray, distance: int) -> np.ndarray:
+    """Digests that differ for one string at two distances: near two leads, one occurrence would count twice."""
+    return (digest ^ np.uint64(distance * 0xD6E8FEB86659FD93 % (1 << 64))).view(np.int64)
+
+
+def _once(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """text_id, place, before and around of suffixes.
+
+    Repeated rows of a table give the same suffixes: each text and place counts once.
+    """
     text, place, before = (rows.column(c).to_numpy() for c in ("text_id", "place", "before"))
-    # Repeated rows of a table give the same suffixes: each text and place counts once.
     _, once = np.unique(text * np.int64(1_000_003) + place, return_index=True)
-    around = rows.column("around").take(pa.array(once)).to_pylist()
-    text, place, before = text[once], place[once].astype(np.int64), before[once]
-    least, most = repeated_around(before, around)
+    return text[once], place[once].astype(np.int64), before[once], rows.column("around").take(pa.array(once)).to_pylist()
+
+
+def _found_spans(rows: pa.Table, known: np.ndarray | None = None) -> pa.Table:
+    text, place, before, around = _once(rows)
+    least, most = repeated_around(before, around, known)
     hit = most >= 0
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(text[hit]), pa.array((place - most)[hit]), pa.array((place - least)[hit] + LENGTH)],
-        ["text_id", "start", "end"])
+    return pa.table({"text_id": text[hit], "start": (place - most)[hit], "end": (place - least)[hit] + LENGTH})
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, start, end) of what repeats, from one partition's suffixes; equal leads are in one partition."""
+    if batches := list(batches):
+        yield from _found_spans(pa.Table.from_batches(batches)).to_batches()
+
+
+def _part_strings(rows: pa.Table) -> pa.Table:
+    """The distinct strings around the leads of one part, with how often each occurs there."""
+    _, _, before, around = _once(rows)
+    found = np.concatenate([_at_distance(digest, distance) for distance, _, digest in _strings(before, around)])
+    strings, n = np.unique(found, return_counts=True)
+    return pa.table({"part": np.full(len(strings), rows.column("part")[0].as_py()), "string": strings, "n": n})
+
+
+def _part_spans(rows: pa.Table, repeated: pa.Table) -> pa.Table:
+    """(text, start, end) of the repeated strings in one part."""
+    if not len(rows) or not len(repeated):
+        return pa.table({c: np.zeros(0, np.int64) for c in ("text_id", "start", "end")})
+    return _found_spans(rows, repeated.column("string").to_numpy())
+
+
+def common_spans(suffixes: DataFrame) -> DataFrame:
+    """(text, start, end) of what repeats, from suffixes with very common leads, dealt out by `part`.
+
+    Only distinct strings and their counts leave a part; the repeated ones
+    come back to every part that holds them.
+    """
+    suffixes = suffixes.checkpoint()
+    repeated = suffixes.groupBy("part").applyInArrow(_part_strings, "part long, string long, n long") \
+        .groupBy("string").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")) \
+        .where("n > 1").select(F.explode("parts").alias("part"), "string")
+    return suffixes.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_part_spans, SPANS)
 
 
 def cut(text: bytes | None, spans: list[dict] | None, copied: bool) -> dict:
@@ -172,18 +225,29 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
         .select("text_id", "at.place", "at.lead")
     # A lead at two places: in two different texts, or twice in one.  Copies of a text count once.
     spot = F.xxhash64("text_id", "place")
-    again = leads.groupBy("lead").agg(F.min(spot).alias("_a"), F.max(spot).alias("_b")).where("_a <> _b")
-    places = leads.join(again.select("lead"), "lead", "left_semi") \
-        .groupBy("text_id").agg(F.collect_set("place").alias("_places"))
+    again = leads.groupBy("lead").agg(F.min(spot).alias("_a"), F.max(spot).alias("_b"), F.count(F.lit(1)).alias("_n")) \
+        .where("_a <> _b").select("lead", F.when(F.col("_n") > PART_ROWS, F.ceil(F.col("_n") / PART_ROWS)).alias("_parts"))
+    common = F.collect_set(F.when(F.col("_parts").isNotNull(), F.struct("place", "_parts")))
+    places = leads.join(again, "lead").groupBy("text_id").agg(
+        F.collect_set(F.when(F.col("_parts").isNull(), F.col("place"))).alias("_places"),
+        F.when(F.count("_parts") > 0, common).alias("_common"))
     facts = copies.join(places, "text_id", "left").checkpoint()
-    known = keyed.join(facts, "text_id")
+    known = keyed.join(facts.drop("_common"), "text_id")
     # Copies give no suffixes.  As a filter, this would join by doc_id too and shuffle the texts once more.
     own = F.when(F.col("_doc_id").eqNullSafe(F.col("_first")), F.col("_places"))
     suffixes = known.where("_places IS NOT NULL").select("text_id", "text", own.alias("_own")) \
         .mapInArrow(_suffixes, SUFFIXES)
     lead = F.substring("around", F.col("before") + 1, F.lit(LEAD))
-    spans = suffixes.repartitionByRange(lead).mapInArrow(_spans, "text_id long, start long, end long") \
-        .groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = suffixes.repartitionByRange(lead).mapInArrow(_spans, SPANS)
+    crowded = facts.where("_common IS NOT NULL").select("text_id", "_first", "_common")
+    if not crowded.isEmpty():
+        shared = keyed.join(crowded, "text_id").where(F.col("_doc_id").eqNullSafe(F.col("_first"))) \
+            .select("text_id", "text", F.col("_common.place").alias("_own")).mapInArrow(_suffixes, SUFFIXES)
+        parts = crowded.select("text_id", F.explode("_common").alias("at")).select("text_id", "at.place", "at._parts")
+        part = F.xxhash64(lead, F.pmod(F.xxhash64("text_id", "place"), F.col("_parts")))
+        spans = spans.unionByName(common_spans(
+            shared.join(parts, ["text_id", "place"]).select("text_id", "place", "before", "around", part.alias("part"))))
+    spans = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
     kind = "string" if digest else "binary"
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+from scorestar.llm import repeated_text
 from scorestar.llm.repeated_text import LENGTH, remove_repeated
 
 
@@ -45,6 +46,26 @@ def test_equals_brute_force(spark):
     assert len(got) == len(texts)
 
 
+def test_a_passage_in_many_texts_is_dealt_out(spark, monkeypatch):
+    largest, dealt = [], repeated_text.common_spans
+
+    def watched(suffixes):
+        largest.append(suffixes.groupBy("part").count().agg({"count": "max"}).first()[0])
+        return dealt(suffixes)
+
+    monkeypatch.setattr(repeated_text, "PART_ROWS", 20)
+    monkeypatch.setattr(repeated_text, "common_spans", watched)
+    rng = random.Random(11)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = noise(420)
+    texts = [noise(rng.randrange(260)) + passage + noise(rng.randrange(260)) for _ in range(300)] + made_up_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+           for r in remove_repeated(docs, digest=True).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts)
+    assert len(largest) == 1 and 1 < largest[0] < 60
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "q" * 100), (1, "q" * 100), (None, "r" * 300)], "doc_id long, text string")
     assert remove_repeated(docs.limit(0)).count() == 0
