@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorestar.llm.collocations import collocations
 from scorestar.llm.decontamination import contaminated
 from scorestar.llm.language_id import identify_language, train_language_model
 from scorestar.llm.mixing import mix_sources
@@ -100,3 +101,8 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove from every document what repeats for 200 bytes or more anywhere in the corpus."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return remove_repeated(docs, digest=True).drop("text")
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most often for how common they are."""
+    return collocations(_table(spark, source_dir, "documents"), least=10, subsumed=50, top=2000)
