@@ -20,7 +20,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from scorestar.config import DEFAULT_RULES
-from scorestar.jobs import quality_suite
+from scorestar.plans.warehouse import quality_suite
 from scorestar.operators.declared_checks import run_declared_checks
 from scorestar.plans import export, warehouse
 from scorestar.plans.models import AssessmentModels

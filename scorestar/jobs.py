@@ -22,6 +22,7 @@ from scorestar.operators import (
 )
 from scorestar.plans import export, incremental, quarantine, warehouse, years
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
+from scorestar.plans.warehouse import quality_suite
 from scorestar.session import checkpoint_root, work_dir
 from scorestar.sources import Extracts, register_views, write_csv_tables, write_json_document
 from scorestar.sources.extracts import read_csv_any
@@ -167,16 +168,11 @@ def norm_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality --------------------------------------------------------------
 
-def quality_suite(m: AssessmentModels) -> quality.QualitySuite:
-    tables = {
-        "students": m.extracts.students, "schools": m.extracts.schools,
-        "assessment_results": m.extracts.assessment_results,
-        "stg_students": m.stg_students, "stg_schools": m.stg_schools,
-        "stg_assessments": m.stg_assessments, "dim_student": m.dim_student,
-        "dim_school": m.dim_school, "dim_subject": m.dim_subject, "dim_window": m.dim_window,
-        "fct_assessment_results": m.fct_assessment_results,
-    }
-    return quality.QualitySuite(tables, m.rules, quality.STANDARD_SAME_KEYS)
+def _judged(checks: DataFrame, warn: bool) -> DataFrame:
+    """The checks' rows; unless warn, a failed check ends the run."""
+    if not warn:
+        quality.require_passed(checks.collect())
+    return checks
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,9 +200,9 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_suite(_models(spark, source_dir)).relationships()
 
 
-def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pass or fail of all 38 standard checks."""
-    return quality_suite(_models(spark, source_dir)).suite()
+def dq_suite(spark: SparkSession, source_dir: str, warn: bool = True) -> DataFrame:
+    """Pass or fail of all 38 standard checks; warn=False raises DataQualityError when one fails."""
+    return _judged(quality_suite(_models(spark, source_dir)).suite(), warn)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -611,10 +607,7 @@ def school_value_added(spark: SparkSession, source_dir: str) -> DataFrame:
 def custom_checks(spark: SparkSession, source_dir: str, checks: list[dict] = declared_checks.DISTRICT_CHECKS,
                   warn: bool = True) -> DataFrame:
     """Checks declared by the district; warn=False raises DataQualityError when one fails."""
-    found = declared_checks.run_declared_checks(_models(spark, source_dir).by_name(), checks)
-    if not warn:
-        quality.require_passed(found.collect())
-    return found
+    return _judged(declared_checks.run_declared_checks(_models(spark, source_dir).by_name(), checks), warn)
 
 
 def linkage_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ END = "."
 AT_ONCE = 8 << 20
 WINDOW = 1 << 20
 #: Bytes of text for each bucket of stripes: what one group merges in memory.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 STRIPES = "lang string, bucket long, elements string, counts array<int>"
 FOUND = "lang string, phrase string, words int, a long, longer long"
 

@@ -9,9 +9,10 @@ Nulls count only under not-null checks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,26 +111,44 @@ def standard_accepted_values(rules) -> list[tuple[str, str, tuple]]:
     ]
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Rows that are read once to check several tables.
+
+    tables names for each table the rows it has, as a SQL condition on the
+    columns of rows ("true" for all of them).  A table in distinct has each
+    combination of the given columns once; the first of them is its key.
+    """
+
+    rows: DataFrame
+    tables: dict[str, str]
+    distinct: dict[str, list[str]] = field(default_factory=dict)
+
+
 class QualitySuite:
     """The standard checks over a set of named tables (raw extracts and models).
 
-    Checks are fused per table: one aggregation pass counts nulls, values
-    outside accepted lists and values outside accepted ranges for all checked
-    columns of the table; one keyed aggregation counts the rows of every
-    (column, value) pair the uniqueness and relationship checks need, and both
-    kinds of check read those counts.  Within one suite plan Spark reuses the
-    shared exchanges, so each table is aggregated twice however many checks
-    it carries.
+    The whole suite is one count: every row yields its key values and the
+    names of the checks it fails, all of these are counted by value across
+    tables in one shuffle, and each check is read off the counts.  A key that
+    occurs twice in a table fails a uniqueness check, one that a child table
+    has and its parent table lacks fails a relationship check.
+
+    The methods for single kinds of checks list the offending values.
     """
 
     def __init__(self, tables: dict[str, DataFrame], rules,
-                 same_keys: dict[str, str] | None = None):
+                 same_keys: dict[str, str] | None = None, scans: list[Scan] | None = None):
         """same_keys maps a table to another whose key columns hold the very same
         values row for row (a staging projection of an extract, say); its key
-        counts are then read from that table instead of being recounted."""
+        counts are then read from that table instead of being recounted.
+
+        scans says how to read the tables together for the whole suite;
+        without it each table is read on its own."""
         self.tables = tables
         self.rules = rules
         self.same_keys = same_keys or {}
+        self.scans = scans or [Scan(df, {name: "true"}) for name, df in tables.items()]
         self._keys: dict[str, DataFrame] = {}
         self._stats: dict[str, DataFrame] = {}
 
@@ -226,40 +245,78 @@ class QualitySuite:
     def relationships(self) -> DataFrame:
         return _union([self._orphans(t, c, p, f) for t, c, p, f in STANDARD_RELATIONSHIPS])
 
+    def _row_checks(self) -> dict[tuple[str, str, str], Column]:
+        """The checks that a single row can fail: (table, column, kind) and when it does."""
+        low, high = F.lit(self.rules.score_min), F.lit(self.rules.score_max)
+        score = F.col("scaled_score")
+        return ({(t, c, "not_null"): F.col(c).isNull() for t, c in STANDARD_NOT_NULL}
+                | {(t, c, "accepted_values"): ~F.col(c).isin(*values) for (t, c), values in self._value_lists().items()}
+                | {("fct_assessment_results", "scaled_score", "accepted_range"): (score < low) | (score > high)})
+
+    def _census(self) -> tuple[DataFrame, dict[tuple[str, str], int]]:
+        """How often each key value occurs in each table, and how many rows fail each row check.
+
+        Rows: name and value; n0, n1, ... count the value by table, in the
+        places given by the second result; least and most differ if a table of
+        distinct rows has the value twice.  A failed check is counted under the
+        name `failed`.
+        """
+        places: dict[tuple[str, str], int] = {}
+        taken: dict[str, int] = {}
+        parts, row_checks = [], self._row_checks()
+        for scan in self.scans:
+            marks, seen = {}, {}
+            for table, condition in scan.tables.items():
+                columns = scan.distinct.get(table)
+                rows = F.coalesce(F.expr(condition), F.lit(False))
+                for key in sorted(self._key_columns(table)):
+                    group = (key, condition, table if columns else "")
+                    if group not in seen:
+                        seen[group] = taken[key] = taken.get(key, -1) + 1
+                        bit = F.when(rows, 1 << seen[group]).otherwise(0)
+                        whole = F.xxhash64(*columns) if columns else F.lit(None).cast("long")
+                        marks.setdefault((key, group[2]), []).append((bit, whole))
+                    places[table, key] = seen[group]
+            entries = [F.struct(F.lit(key).alias("name"), F.col(key).cast("string").alias("value"),
+                                reduce(Column.__add__, [bit for bit, _ in own]).alias("tables"), own[0][1].alias("whole"))
+                       for (key, _), own in marks.items()]
+            entries += [F.struct(F.lit("failed").alias("name"), F.when(F.expr(scan.tables[check[0]]) & fails, ".".join(check))
+                                 .alias("value"), F.lit(1).alias("tables"), F.lit(None).cast("long").alias("whole"))
+                        for check, fails in row_checks.items() if check[0] in scan.tables]
+            parts.append(scan.rows.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+                         .where("value IS NOT NULL AND tables > 0"))
+        counts = [F.sum(F.getbit("tables", F.lit(i)).cast("long")).alias(f"n{i}") for i in range(max(taken.values()) + 1)]
+        return _union(parts).groupBy("name", "value").agg(
+            *counts, F.min("whole").alias("least"), F.max("whole").alias("most")), places
+
     def suite(self) -> DataFrame:
         """Failures and pass/fail for all 38 checks, one row per check.
 
         unique counts distinct repeated values, not_null null rows, the other
         kinds offending rows.  Every check has a row, also with no failures.
         """
-        unique = self.unique().groupBy("table_name", "column_name").agg(
-            F.count(F.lit(1)).alias("failures")).withColumn("check_type", F.lit("unique"))
-        stats = _union([self.row_stats(t) for t in self._tables_of(
-            STANDARD_NOT_NULL + [(t, c) for t, c, _ in standard_accepted_values(self.rules)])])
-        per_kind = stats.select("table_name", "column_name", F.explode(F.array(
-            F.struct(F.lit("not_null").alias("check_type"), F.col("null_rows").alias("failures")),
-            F.struct(F.lit("accepted_values").alias("check_type"),
-                     F.col("unaccepted_rows").alias("failures")),
-            F.struct(F.lit("accepted_range").alias("check_type"),
-                     F.col("out_of_range_rows").alias("failures")))).alias("_k")) \
-            .select("table_name", "column_name", "_k.*")
-        rel = self.relationships().groupBy("table_name", "column_name").agg(
-            F.sum("n").alias("failures")).withColumn("check_type", F.lit("relationships"))
-        found = _union([unique.select("table_name", "column_name", "check_type", "failures"),
-                        per_kind.select("table_name", "column_name", "check_type", "failures"),
-                        rel.select("table_name", "column_name", "check_type", "failures")])
-        checks = self.spark.createDataFrame(
-            [(t, c, "unique") for t, c in STANDARD_UNIQUE]
-            + [(t, c, "not_null") for t, c in STANDARD_NOT_NULL]
-            + [(t, c, "accepted_values") for t, c, _ in standard_accepted_values(self.rules)]
-            + [("fct_assessment_results", "scaled_score", "accepted_range")]
-            + [(t, c, "relationships") for t, c, _, _ in STANDARD_RELATIONSHIPS],
-            "table_name string, column_name string, check_type string")
-        # found holds at most a few rows per checked column, a bounded set.
-        out = checks.join(F.broadcast(found), ["table_name", "column_name", "check_type"], "left")
-        failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
-        return out.select("table_name", "column_name", "check_type", failures.alias("failures"),
-                          (failures == 0).alias("passed"))
+        census, places = self._census()
+        distinct = {table for scan in self.scans for table in scan.distinct}
+
+        def count(table: str, key: str) -> Column:
+            return F.col(f"n{places[table, key]}")
+
+        found = {}
+        for table, key in STANDARD_UNIQUE:
+            again = F.col("least") != F.col("most") if table in distinct else count(table, key) > 1
+            found[table, key, "unique"] = F.count_if((F.col("name") == key) & again)
+        for check in self._row_checks():
+            failed = F.sum(F.when((F.col("name") == "failed") & (F.col("value") == ".".join(check)), F.col("n0")))
+            # The labels of an unknown key are null, so a table of distinct rows has one row without a key at most.
+            found[check] = F.when(failed > 0, 1) if check[0] in distinct else failed
+        for table, key, parent, parent_key in STANDARD_RELATIONSHIPS:
+            orphan = (F.col("name") == key) & (count(parent, parent_key) == 0)
+            found[table, key, "relationships"] = F.sum(F.when(orphan, count(table, key)))
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("check_type"),
+                         F.coalesce(failures, F.lit(0)).cast("long").alias("failures"))
+                for (table, column, kind), failures in found.items()]
+        return census.agg(F.array(*rows).alias("checks")).select(F.inline("checks")) \
+            .withColumn("passed", F.col("failures") == 0)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -49,14 +49,14 @@ def stg_schools(schools: DataFrame) -> DataFrame:
 
 
 def stg_assessments(results: DataFrame, windows: DataFrame, subjects: DataFrame,
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Results of one school year with window and subject labels attached.
+                    rules: Rules = DEFAULT_RULES, every_year: bool = False) -> DataFrame:
+    """Results of one school year, or of every year, with window and subject labels attached.
 
     Results whose window or subject is unknown are kept with null labels.
     Both lookups are fixed and tiny; the caller passes them pre-marked for
     broadcast so the results never shuffle here.
     """
-    res = results.where(F.col("school_year") == F.lit(rules.school_year))
+    res = results if every_year else results.where(F.col("school_year") == F.lit(rules.school_year))
     win = windows.select("window_id", "window_label", "window_sort", "test_date")
     sub = subjects.select("subject_id", "subject_name")
     joined = res.join(win, "window_id", "left").join(sub, "subject_id", "left")

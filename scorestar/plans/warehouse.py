@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorestar.operators import quality
+from scorestar.operators import quality, staging
 from scorestar.plans.models import AssessmentModels, PARTITIONS, PUBLISHED_TABLES
 from scorestar.sources.sinks import register_views
 
@@ -23,8 +23,14 @@ STAR_TABLES = ("dim_student", "dim_school", "dim_subject", "dim_window", "fct_as
 REPORT_TABLES = ("rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_cohorts")
 
 
-def quality_tables(m: AssessmentModels) -> dict[str, DataFrame]:
-    return {
+def quality_suite(m: AssessmentModels) -> quality.QualitySuite:
+    """The standard checks over the extracts and models of one delivery.
+
+    The whole suite reads the results twice (staged, and joined into the fact),
+    the roster twice and the schools once: staging and dimension tables are
+    checked on the rows of the extract that they come from.
+    """
+    tables = {
         "students": m.extracts.students, "schools": m.extracts.schools,
         "assessment_results": m.extracts.assessment_results,
         "stg_students": m.stg_students, "stg_schools": m.stg_schools,
@@ -32,6 +38,18 @@ def quality_tables(m: AssessmentModels) -> dict[str, DataFrame]:
         "dim_school": m.dim_school, "dim_subject": m.dim_subject, "dim_window": m.dim_window,
         "fct_assessment_results": m.fct_assessment_results,
     }
+    results = staging.stg_assessments(m.extracts.assessment_results, m.windows_lookup, m.subjects_lookup, m.rules,
+                                      every_year=True)
+    this_year = f"school_year = '{m.rules.school_year}'"
+    scans = [
+        quality.Scan(results, {"assessment_results": "true", "stg_assessments": this_year, "dim_subject": this_year,
+                               "dim_window": this_year},
+                     {"dim_subject": m.dim_subject.columns, "dim_window": m.dim_window.columns}),
+        quality.Scan(m.dim_student, dict.fromkeys(["students", "stg_students", "dim_student"], "true")),
+        quality.Scan(m.dim_school, dict.fromkeys(["schools", "stg_schools", "dim_school"], "true")),
+        quality.Scan(m.fct_assessment_results, {"fct_assessment_results": "true"}),
+    ]
+    return quality.QualitySuite(tables, m.rules, quality.STANDARD_SAME_KEYS, scans)
 
 
 def _stored_at(spark: SparkSession, table: str) -> str | None:
@@ -77,8 +95,7 @@ def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,
     register_views(spark, models.staging_views())
     run_dir = os.path.join(out_dir, "runs", uuid.uuid4().hex[:12])
     paths = models.materialize(STAR_TABLES, run_dir)
-    suite_rows = quality.QualitySuite(quality_tables(models), models.rules,
-                                      quality.STANDARD_SAME_KEYS).suite().collect()
+    suite_rows = quality_suite(models).suite().collect()
     passed = all(r["passed"] for r in suite_rows)
     publish = passed or warn
     if publish:

@@ -22,14 +22,10 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted(v.items()))
     if isinstance(v, list):
@@ -37,23 +33,27 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def normalise(rows):
+    """Rows in an order that the last bits of floating-point values hardly touch: these compare last, and rounded."""
+    def key(row):
+        exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+        return exact, tuple(round(x, 3) for x in row if isinstance(x, float))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=key)
 
 
-def normalise(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _alike(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, float):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(e, tuple):
+        return len(a) == len(e) and all(map(_alike, a, e))
+    return a == e
 
 
 def assert_same_rows(actual, expected, label=""):
     a, e = normalise(actual), normalise(expected)
-    if a != e:
-        sa, se = set(a), set(e)
-        missing = [r for r in e if r not in sa][:5]
-        extra = [r for r in a if r not in se][:5]
-        raise AssertionError(f"{label}: {len(a)} rows vs expected {len(e)}; "
-                             f"missing {missing}; unexpected {extra}")
+    assert len(a) == len(e), f"{label}: {len(a)} rows vs expected {len(e)}"
+    apart = [(x, y) for x, y in zip(a, e) if not _alike(x, y)]
+    assert not apart, f"{label}: {len(apart)} of {len(a)} rows differ, as (actual, expected): {apart[:3]}"
 
 
 def spark_rows(df):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from scorestar.jobs import quality_suite
-from scorestar.operators.quality import DataQualityError, require_passed
+from scorestar import jobs
+from scorestar.operators.quality import DataQualityError, QualitySuite, require_passed
 from scorestar.plans import AssessmentModels
+from scorestar.plans.warehouse import quality_suite
 from tests.fixtures import STUDENTS, hand_extracts, result_rows
 
 
@@ -72,3 +73,22 @@ def test_clean_data_passes(spark):
     # The only defect of the hand-built extract is the result of unknown student P6.
     assert failing == {("assessment_results", "student_id", "relationships"),
                        ("fct_assessment_results", "student_id", "relationships")}
+
+
+def test_tables_checked_together_or_one_by_one_give_the_same_suite(dirty):
+    alone = QualitySuite(dirty.tables, dirty.rules)
+    assert sorted(alone.suite().collect()) == sorted(dirty.suite().collect())
+
+
+def test_suite_reads_each_table_twice_at_most(spark, sf001):
+    suite = jobs.dq_suite(spark, sf001)
+    plan = suite._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [line for line in plan if "FileScan parquet" in line]
+    for table, most in (("assessment_results", 2), ("students", 2), ("schools", 1)):
+        assert 0 < sum(f"/{table}.parquet" in line for line in scans) <= most, table
+
+
+def test_suite_job_fails_the_run_unless_warn(spark, sf001):
+    assert jobs.dq_suite(spark, sf001).where("NOT passed").count() > 0
+    with pytest.raises(DataQualityError):
+        jobs.dq_suite(spark, sf001, warn=False)
