@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.operators import (
-    analytics, dashboard, declared_checks, history, linkage, models_ml, quality, release, scoring, versions,
+    analytics, dashboard, declared_checks, disclosure, history, linkage, models_ml, quality, release, scoring, versions,
 )
 from scorestar.plans import export, incremental, quarantine, warehouse, years
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
@@ -644,3 +644,14 @@ def research_extract(spark: SparkSession, source_dir: str, k: int = 10, secret:
     extract = release.research_extract(latest, students, cells, secret or secrets.token_hex(32))
     extract.write.parquet(os.path.join(out_dir, "extract"))
     return spark.read.parquet(os.path.join(out_dir, "extract"))
+
+
+def public_release(spark: SparkSession, source_dir: str, min_n: int = 10) -> DataFrame:
+    """Spring benchmark counts per school for the public; no table is published before all are found safe."""
+    path = os.path.join(work_dir(spark, "public_release"), "tables")
+    disclosure.public_release(_models(spark, source_dir).assessment_detail, min_n).write.parquet(path)
+    tables = spark.read.parquet(path)
+    unsafe = tables.where("NOT protected").select("district_id", "subject_id").first()
+    if unsafe:
+        raise RuntimeError(f"a hidden count can be worked out in the table of {unsafe['district_id']}, {unsafe['subject_id']}")
+    return tables.drop("protected")
