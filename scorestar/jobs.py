@@ -8,6 +8,7 @@ write or collect it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import secrets
 from functools import reduce
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from scorestar import schemas, streaming
 from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.operators import (
-    analytics, dashboard, declared_checks, disclosure, history, linkage, models_ml, quality, release, scoring, versions,
+    analytics, dashboard, declared_checks, disclosure, history, linkage, models_ml, name_match, periods,
+    quality, release, scoring, versions,
 )
-from scorestar.plans import export, incremental, quarantine, warehouse, years
+from scorestar.plans import export, incremental, private_counts, quarantine, summaries, warehouse, years
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
 from scorestar.plans.warehouse import quality_suite
 from scorestar.session import checkpoint_root, work_dir
@@ -655,3 +657,48 @@ def public_release(spark: SparkSession, source_dir: str, min_n: int = 10) -> Dat
     if unsafe:
         raise RuntimeError(f"a hidden count can be worked out in the table of {unsafe['district_id']}, {unsafe['subject_id']}")
     return tables.drop("protected")
+
+
+def _state_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where runs over the same source folder keep what they share, for as long as the session's checkpoint folder lasts."""
+    source = hashlib.sha256(source_dir.encode()).hexdigest()[:12]
+    return work_dir(spark, f"{name}-{source}", fresh=False)
+
+
+def private_district_counts(spark: SparkSession, source_dir: str, release: str = "spring", epsilon: float = 1,
+                            budget: float = 5, state_dir: str | None = None) -> DataFrame:
+    """Students at risk per district, with noise that protects each single student.
+
+    state_dir keeps the releases and what they cost; pass a lasting folder, as
+    the budget only holds for releases that are remembered.
+    """
+    m = _models(spark, source_dir)
+    exact = private_counts.at_risk_counts(latest_result_versions(spark, source_dir), dedupe_enrollments(spark, source_dir),
+                                          m.extracts.schools, m.rules)
+    return private_counts.release_counts(exact, state_dir or _state_dir(spark, source_dir, "private_counts"), release,
+                                         epsilon, budget)
+
+
+def registry_name_match(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """Roster students behind registry ids that the roster doesn't list, found by mistyped names."""
+    x = Extracts(spark, source_dir)
+    return name_match.registry_name_match(x.students, x.student_registry, max_edits)
+
+
+def delivery_score_drift(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """How far each delivery's scores lie from all earlier ones; state_dir keeps the summaries of deliveries."""
+    path = os.path.join(state_dir or work_dir(spark, "deliveries"), "scores")
+    summaries.add_deliveries(Extracts(spark, source_dir).assessment_results, path, summaries.score_counts)
+    return summaries.delivery_score_drift(spark, path)
+
+
+def cohort_overlap(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Students tested in both of two windows or years per district; state_dir keeps the summaries of deliveries."""
+    x, path = Extracts(spark, source_dir), os.path.join(state_dir or work_dir(spark, "deliveries"), "students")
+    summaries.add_deliveries(x.assessment_results, path, summaries.student_sketches(x.schools))
+    return summaries.cohort_overlap(spark, path)
+
+
+def school_level_periods(spark: SparkSession, source_dir: str, min_n: int = 10, penalty: float = 2) -> DataFrame:
+    """Periods of one level in each school's results, to find the days on which the level changed."""
+    return periods.school_level_periods(latest_result_versions(spark, source_dir), min_n, penalty)
