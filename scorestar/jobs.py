@@ -510,6 +510,25 @@ def stream_roster_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.current_roster(spark, target)
 
 
+def stream_transfer_scores(spark: SparkSession, source_dir: str, days_back: int = 90, max_delay: int = 180) -> DataFrame:
+    """Recent results of transferred students, sent to their new schools as both feeds arrive."""
+    target, cp = _stream_dirs(spark, "transfer_scores")
+    results, changes = (streaming.stream_source(spark, os.path.join(source_dir, f"{name}.parquet"), schemas.SOURCES[name])
+                        for name in ("assessment_results", "enrollment_changes"))
+    run_until_caught_up(streaming.transfer_scores(results, changes, target, cp, days_back, max_delay))
+    return streaming.sent_scores(spark, target)
+
+
+def stream_missing_result_alerts(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year,
+                                 days_open: int = 21) -> DataFrame:
+    """Students without a result when a testing window closed, and when a late result settled it."""
+    x, (target, cp) = Extracts(spark, source_dir), _stream_dirs(spark, "missing_results")
+    src = streaming.stream_source(spark, os.path.join(source_dir, "assessment_results.parquet"), schemas.ASSESSMENT_RESULTS)
+    run_until_caught_up(streaming.missing_result_alerts(src, x.students, x.subjects, x.benchmark_windows, target, cp,
+                                                        school_year, days_open))
+    return streaming.missing_results(spark, target)
+
+
 # Models and linkage ----------------------------------------------------------
 
 def at_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ its own partition with the same rows, so no batch is lost or counted twice.
 """
 
 from scorestar.streaming.log import batch_log_writer, read_log, stream_source
+from scorestar.streaming.missing import missing_result_alerts, missing_results
 from scorestar.streaming.results import (
     upsert_results, current_results, live_proficiency, current_proficiency,
     late_result_alerts, read_alerts,
 )
 from scorestar.streaming.roster import roster_current, current_roster
+from scorestar.streaming.transfers import sent_scores, transfer_scores
 
 __all__ = [
     "batch_log_writer", "read_log", "stream_source",
     "upsert_results", "current_results", "live_proficiency", "current_proficiency",
     "late_result_alerts", "read_alerts", "roster_current", "current_roster",
+    "missing_result_alerts", "missing_results", "transfer_scores", "sent_scores",
 ]
