@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,14 @@ LEAD = 32
 REACH = LENGTH - LEAD
 AT_ONCE = 1 << 17
 LEADS = "array<struct<place:int,lead:long>>"
-SUFFIXES = "text_id long, place int, before int, around binary"
+SUFFIXES = "text_id long, place int, lead binary, look binary, before int, around binary"
 SPANS = "text_id long, start long, end long"
-#: Suffixes with one lead that a task takes; more are dealt out to several parts.
-PART_ROWS = 10_000
-TEXTS_AT_ONCE = 200
+#: Places with one lead that a task compares, in some 400 bytes each at most; more are dealt out to parts.
+CROWD = 1_000_000
+PART_ROWS = 20_000
+#: Suffixes made or compared at once, and looks that a task remembers to have sent.
+PLACES_AT_ONCE = 20_000
+KNOWN_LOOKS = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -68,7 +73,31 @@ def chosen_leads(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         places.append(best + at)
         hashes.append(leads[best])
     places, first = np.unique(np.concatenate(places), return_index=True)
-    return places, np.concatenate(hashes)[first]
+    return _thinned(places, np.concatenate(hashes)[first])
+
+
+def _thinned(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places without the inner ones of long runs of one byte, where each place has the lead of the one before.
+
+    A string inside such a run begins at its own place and repeats the next
+    one (see `one_byte_runs`).  The first place stands for these strings, and
+    the last ones are in strings that reach beyond the run.
+    """
+    if not len(places):
+        return places, hashes
+    again = np.concatenate([[False], (np.diff(places) == 1) & (hashes[1:] == hashes[:-1])])
+    run = np.cumsum(~again)
+    ends = np.append(np.flatnonzero(~again)[1:], len(places))
+    keep = ~again | (np.arange(len(places)) >= ends[run - 1] - REACH - 1)
+    return places[keep], hashes[keep]
+
+
+def one_byte_runs(text: bytes) -> list[tuple[int, int]]:
+    """Runs of one byte longer than a string: each string in them also begins one byte further."""
+    changes = np.flatnonzero(np.diff(np.frombuffer(text, np.uint8))) + 1
+    edges = np.concatenate([[0], changes, [len(text)]])
+    long = np.flatnonzero(np.diff(edges) > LENGTH)
+    return list(zip(edges[long].tolist(), edges[long + 1].tolist()))
 
 
 def leads_of(texts: pa.Array) -> pa.Array:
@@ -81,17 +110,47 @@ def leads_of(texts: pa.Array) -> pa.Array:
         [pa.array(places), pa.array(hashes)], ["place", "lead"]))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suffix (200 bytes) at each place of each text, with up to REACH bytes before it; a few texts at a time."""
-    for batch in batches:
-        for part in (batch.slice(at, TEXTS_AT_ONCE) for at in range(0, len(batch), TEXTS_AT_ONCE)):
-            texts, places = part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()
-            place = np.concatenate([np.zeros(0), *[own or [] for own in places]]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(part.column(0).to_numpy(), [len(own or []) for own in places])),
-                pa.array(place), pa.array(np.minimum(place, REACH)),
-                pa.array([t[max(0, p - REACH):p + LENGTH] for t, own in zip(texts, places) for p in own or []],
-                         pa.binary())], ["text_id", "place", "before", "around"])
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[int]]]:
+    """(text_id, text, places) of a batch, with few places at a time."""
+    for text_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
+        if places.is_valid and len(places):
+            text, places = text.as_py(), places.as_py()
+            yield from ((text_id, text, places[at:at + PLACES_AT_ONCE]) for at in range(0, len(places), PLACES_AT_ONCE))
+
+
+def _suffixes(thin: bool):
+    """Turns (text_id, text, places) into the suffix at each place (200 bytes) with up to REACH bytes before it.
+
+    `look` is a digest of these bytes.  If thin, a task sends the bytes of each
+    look twice at most: a common passage costs few bytes, however often it occurs.
+    """
+    def rows(made: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*made), (
+                pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.binary()))],
+            ["text_id", "place", "lead", "look", "before", "around"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
+        made = []
+        for batch in batches:
+            for text_id, text, places in _pieces(batch):
+                for place in places:
+                    before = min(place, REACH)
+                    around = text[place - before:place + LENGTH]
+                    look = xxhash.xxh3_128_digest(around, seed=before)
+                    times = sent.get(look, 0)
+                    sent[look] = times + 1
+                    made.append((text_id, place, text[place:place + LEAD], look, before, None if thin and times > 1 else around))
+                if len(made) >= PLACES_AT_ONCE:
+                    yield rows(made)
+                    made = []
+                if len(sent) > KNOWN_LOOKS:
+                    sent.clear()
+        if made:
+            yield rows(made)
+
+    return run
 
 
 def _strings(before: np.ndarray, around: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -148,17 +207,41 @@ def _once(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[byte
     return text[once], place[once].astype(np.int64), before[once], rows.column("around").take(pa.array(once)).to_pylist()
 
 
-def _found_spans(rows: pa.Table, known: np.ndarray | None = None) -> pa.Table:
-    text, place, before, around = _once(rows)
-    least, most = repeated_around(before, around, known)
-    hit = most >= 0
-    return pa.table({"text_id": text[hit], "start": (place - most)[hit], "end": (place - least)[hit] + LENGTH})
+def _look_spans(rows: pa.Table) -> pa.Table:
+    """(text, start, end) of what repeats, from all suffixes with some leads.  Equal looks are compared once."""
+    text, place = rows.column("text_id").to_numpy(), rows.column("place").to_numpy().astype(np.int64)
+    _, once = np.unique(np.stack([text, place]), axis=1, return_index=True)
+    looks = rows.column("look").combine_chunks().dictionary_encode().indices.to_numpy()
+    shown = np.flatnonzero(rows.column("around").is_valid().to_numpy())
+    _, first = np.unique(looks[shown], return_index=True)
+    first = shown[first]
+    before = rows.column("before").to_numpy()[first]
+    around = rows.column("around").take(pa.array(first)).to_pylist()
+    least, most = repeated_around(before, around)
+    # A look at two places repeats whole: every string in it does.
+    after = np.array([len(a) for a in around]) - before
+    whole = (np.bincount(looks[once], minlength=len(first)) > 1) & (before + after >= LENGTH)
+    least, most = np.where(whole, np.maximum(LENGTH - after, 0), least), np.where(whole, before, most)
+    hit = once[most[looks[once]] >= 0]
+    return pa.table({"text_id": text[hit], "start": place[hit] - most[looks[hit]], "end": place[hit] - least[looks[hit]] + LENGTH})
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, start, end) of what repeats, from one partition's suffixes; equal leads are in one partition."""
-    if batches := list(batches):
-        yield from _found_spans(pa.Table.from_batches(batches)).to_batches()
+    """(text, start, end) of what repeats, from suffixes sorted by their leads; a few leads at a time."""
+    held, size, enough = [], 0, PLACES_AT_ONCE
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= enough:
+            rows = pa.Table.from_batches(held)
+            last = pc.index(rows.column("lead"), rows.column("lead")[-1]).as_py()
+            if last:
+                yield from _look_spans(rows.slice(0, last)).to_batches()
+            held = rows.slice(last).to_batches()
+            size -= last
+            enough = max(PLACES_AT_ONCE, 2 * size)
+    if size:
+        yield from _look_spans(pa.Table.from_batches(held)).to_batches()
 
 
 def _part_strings(rows: pa.Table) -> pa.Table:
@@ -173,7 +256,10 @@ def _part_spans(rows: pa.Table, repeated: pa.Table) -> pa.Table:
     """(text, start, end) of the repeated strings in one part."""
     if not len(rows) or not len(repeated):
         return pa.table({c: np.zeros(0, np.int64) for c in ("text_id", "start", "end")})
-    return _found_spans(rows, repeated.column("string").to_numpy())
+    text, place, before, around = _once(rows)
+    least, most = repeated_around(before, around, repeated.column("string").to_numpy())
+    hit = most >= 0
+    return pa.table({"text_id": text[hit], "start": (place - most)[hit], "end": (place - least)[hit] + LENGTH})
 
 
 def common_spans(suffixes: DataFrame) -> DataFrame:
@@ -195,7 +281,7 @@ def cut(text: bytes | None, spans: list[dict] | None, copied: bool) -> dict:
     if copied and len(text) >= LENGTH:
         spans = [{"start": 0, "end": len(text)}]
     kept, at, runs, removed = [], 0, 0, 0
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+    for start, end in sorted([*((s["start"], s["end"]) for s in spans or []), *one_byte_runs(text)]):
         if start > at or not runs:
             kept.append(text[at:start])
             runs += 1
@@ -226,7 +312,7 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
     # A lead at two places: in two different texts, or twice in one.  Copies of a text count once.
     spot = F.xxhash64("text_id", "place")
     again = leads.groupBy("lead").agg(F.min(spot).alias("_a"), F.max(spot).alias("_b"), F.count(F.lit(1)).alias("_n")) \
-        .where("_a <> _b").select("lead", F.when(F.col("_n") > PART_ROWS, F.ceil(F.col("_n") / PART_ROWS)).alias("_parts"))
+        .where("_a <> _b").select("lead", F.when(F.col("_n") > CROWD, F.ceil(F.col("_n") / PART_ROWS)).alias("_parts"))
     common = F.collect_set(F.when(F.col("_parts").isNotNull(), F.struct("place", "_parts")))
     places = leads.join(again, "lead").groupBy("text_id").agg(
         F.collect_set(F.when(F.col("_parts").isNull(), F.col("place"))).alias("_places"),
@@ -236,15 +322,14 @@ def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
     # Copies give no suffixes.  As a filter, this would join by doc_id too and shuffle the texts once more.
     own = F.when(F.col("_doc_id").eqNullSafe(F.col("_first")), F.col("_places"))
     suffixes = known.where("_places IS NOT NULL").select("text_id", "text", own.alias("_own")) \
-        .mapInArrow(_suffixes, SUFFIXES)
-    lead = F.substring("around", F.col("before") + 1, F.lit(LEAD))
-    spans = suffixes.repartitionByRange(lead).mapInArrow(_spans, SPANS)
+        .mapInArrow(_suffixes(thin=True), SUFFIXES)
+    spans = suffixes.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(_spans, SPANS)
     crowded = facts.where("_common IS NOT NULL").select("text_id", "_first", "_common")
     if not crowded.isEmpty():
         shared = keyed.join(crowded, "text_id").where(F.col("_doc_id").eqNullSafe(F.col("_first"))) \
-            .select("text_id", "text", F.col("_common.place").alias("_own")).mapInArrow(_suffixes, SUFFIXES)
+            .select("text_id", "text", F.col("_common.place").alias("_own")).mapInArrow(_suffixes(thin=False), SUFFIXES)
         parts = crowded.select("text_id", F.explode("_common").alias("at")).select("text_id", "at.place", "at._parts")
-        part = F.xxhash64(lead, F.pmod(F.xxhash64("text_id", "place"), F.col("_parts")))
+        part = F.xxhash64("lead", F.pmod(F.xxhash64("text_id", "place"), F.col("_parts")))
         spans = spans.unionByName(common_spans(
             shared.join(parts, ["text_id", "place"]).select("text_id", "place", "before", "around", part.alias("part"))))
     spans = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
