@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorestar.session import checkpoint_root
+
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
@@ -58,22 +59,26 @@ class ItemIndex:
     are so common that they add little to any item have no postings: `common`
     holds the most that they can add in each block, as WAND skips lists whose
     bounds can't reach the threshold.
+
+    `known` describes all items where these are only a part of them: how many
+    there are, their mean length, and how many of them hold each word.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.7, common: float = 0.45):
+    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.7, common: float = 0.45,
+                 known: tuple[int, float, dict[str, int]] | None = None):
         parts = [(i, *question_and_answer(t)) for i, t in items]
         self.items = [(i, q, a) for i, q, a in parts if q or a]
         self.threshold = threshold
         counts = [Counter(q + a) for _, q, a in self.items]
-        held = Counter(w for c in counts for w in c)
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
+        total, mean, held = known or (len(counts), sum(sum(c.values()) for c in counts) / max(1, len(counts)),
+                                      Counter(w for c in counts for w in c))
         self.weights = []
         for c in counts:
             norm = K1 * (1 - B + B * sum(c.values()) / mean)
-            raw = {w: math.log(1 + (len(counts) - held[w] + 0.5) / (held[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+            raw = {w: math.log(1 + (total - held[w] + 0.5) / (held[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                    for w, n in c.items()}
-            total = sum(raw.values())
-            self.weights.append({w: x / total for w, x in raw.items()})
+            whole = sum(raw.values())
+            self.weights.append({w: x / whole for w, x in raw.items()})
         blocks = len(self.items) // BLOCK + 1
         self.common = np.zeros(blocks)
         top: dict[str, dict[int, float]] = defaultdict(dict)
@@ -138,12 +143,27 @@ class ItemIndex:
 
 
 def _indexes(items: DataFrame) -> Iterator[Broadcast[ItemIndex]]:
-    """Indexes over parts of about INDEX_BYTES of the items' text, so that each is small enough to send out."""
+    """Indexes over parts of about INDEX_BYTES of the items' text, so that each is small enough to send out.
+
+    Words are weighted by all items, so an item's score doesn't depend on the part that it is in.
+    """
+    send = items.sparkSession.sparkContext.broadcast
     known = items.where("text IS NOT NULL").select("item_id", "text")
     parts = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
+    if parts == 1:
+        yield send(ItemIndex(sorted(map(tuple, known.collect()), key=str)))
+        return
+    split = F.arrow_udf(lambda texts: pa.array([sum(question_and_answer(t), []) for t in texts.to_pylist()],
+                                               pa.list_(pa.string())), "array<string>")
+    worded = known.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))) \
+        .withColumn("words", split("text")).where(F.size("words") > 0).checkpoint()
+    total, mean = worded.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    words = worded.select("part", F.explode(F.array_distinct("words")).alias("word")).checkpoint()
+    held = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows), key=str)))
+        rows = worded.where(F.col("part") == part).select("item_id", "text").collect()
+        own = held.join(words.where(F.col("part") == part).select("word").distinct(), "word").collect()
+        yield send(ItemIndex(sorted(map(tuple, rows), key=str), known=(total, mean, dict(map(tuple, own)))))
 
 
 def _hits(index: Broadcast[ItemIndex]) -> Column:
@@ -154,18 +174,30 @@ def _hits(index: Broadcast[ItemIndex]) -> Column:
     return F.arrow_udf(search, "array<struct<item_id:long,score:double>>")("text")
 
 
+def _searched(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """All documents with the items that they hold, by id, in `hits`.
+
+    Documents are written between the parts of a very large set of items, so
+    a task holds one index at a time.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = None
+    for index in _indexes(items):
+        found = docs.select("*", _hits(index).alias("hits")) if found is None \
+            else found.checkpoint().withColumn("hits", F.concat("hits", _hits(index)))
+    return found.withColumn("hits", F.array_sort("hits"))
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold items: their columns with `hits`, an array of (item_id, score).
 
     Every passage of every text is searched.  A document with null text, or an
-    item without words, never matches.  A very large set of items is searched
-    part by part; a document then has a row for each part with hits.
+    item without words, never matches.  A column `hits` of docs is replaced.
     """
-    kept = [c for c in docs.columns if c != "hits"]
-    return reduce(DataFrame.unionByName, [docs.select(*kept, _hits(index).alias("hits")).where(F.size("hits") > 0)
-                                          for index in _indexes(items)])
+    return _searched(docs.drop("hits"), items).where(F.size("hits") > 0)
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return reduce(lambda kept, index: kept.where(F.size(_hits(index)) == 0), _indexes(items), docs)
+    """The documents that hold no benchmark item, with the columns they had."""
+    own = docs.withColumnRenamed("hits", "_own_hits")
+    return _searched(own, items).where(F.size("hits") == 0).drop("hits").withColumnRenamed("_own_hits", "hits")
