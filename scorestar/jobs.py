@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 import secrets
 from functools import reduce
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestar import schemas, streaming
-from scorestar.config import DEFAULT_RULES, Rules
+from scorestar.config import DEFAULT_RULES
 from scorestar.operators import (
     analytics, dashboard, declared_checks, disclosure, history, linkage, models_ml, name_match, periods,
     quality, release, scoring, versions,
@@ -30,9 +31,11 @@ from scorestar.sources import Extracts, register_views, write_csv_tables, write_
 from scorestar.sources.extracts import read_csv_any
 from scorestar.streaming.log import run_until_caught_up
 
+LOG = logging.getLogger(__name__)
 
-def _models(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> AssessmentModels:
-    return AssessmentModels.from_dir(spark, source_dir, rules)
+
+def _models(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> AssessmentModels:
+    return AssessmentModels.from_dir(spark, source_dir, DEFAULT_RULES.with_(school_year=school_year))
 
 
 # Staging and star schema ---------------------------------------------------
@@ -47,9 +50,9 @@ def stg_schools(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir).stg_schools
 
 
-def stg_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_assessments(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """One school year of results with window and subject labels."""
-    return _models(spark, source_dir).stg_assessments
+    return _models(spark, source_dir, school_year).stg_assessments
 
 
 def dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,9 +104,9 @@ def rpt_at_risk_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Dashboard -----------------------------------------------------------------
 
-def dash_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_meta(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Dashboard header row."""
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir, school_year)
     return dashboard.dash_meta(m.dim_student, m.dim_school, m.fct_assessment_results,
                                m.extracts.subjects, m.rules)
 
@@ -346,15 +349,15 @@ def latest_result_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.latest_result_versions(Extracts(spark, source_dir).assessment_results)
 
 
-def retest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def retest_summary(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Students tested more than once in a subject and window."""
     latest = latest_result_versions(spark, source_dir)
-    return versions.retest_summary(latest, DEFAULT_RULES)
+    return versions.retest_summary(latest, DEFAULT_RULES.with_(school_year=school_year))
 
 
-def score_pivot_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_pivot_wide(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Last-attempt score of each window side by side per student and subject."""
-    return versions.score_pivot_wide(latest_result_versions(spark, source_dir), DEFAULT_RULES)
+    return versions.score_pivot_wide(latest_result_versions(spark, source_dir), DEFAULT_RULES.with_(school_year=school_year))
 
 
 def load_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,11 +380,11 @@ def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.data_freshness(Extracts(spark, source_dir).assessment_results)
 
 
-def stratified_audit_sample(spark: SparkSession, source_dir: str, m: int = 20,
-                            seed: int = 42) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, source_dir: str, m: int = 20, seed: int = 42,
+                            school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Fixed-size random sample of current results per school."""
     return versions.stratified_audit_sample(latest_result_versions(spark, source_dir), m, seed,
-                                            DEFAULT_RULES)
+                                            DEFAULT_RULES.with_(school_year=school_year))
 
 
 def norm_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,12 +395,14 @@ def norm_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Enrolment history -----------------------------------------------------------
 
-def student_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versions of each student's enrolment state, stored as a table."""
-    changes = Extracts(spark, source_dir).enrollment_changes
-    path = os.path.join(work_dir(spark, "student_history"), "history")
-    history.store_history(history.student_history_scd2(changes), path)
-    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+def student_history_scd2(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Versions of each student's enrolment state, stored as a table.
+
+    With the same state_dir, a later run extends the stored history by the
+    changes recorded since.
+    """
+    return incremental.keep_history(Extracts(spark, source_dir).enrollment_changes,
+                                    state_dir or work_dir(spark, "student_history"))
 
 
 def results_as_of_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,22 +433,33 @@ def dedupe_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Pipelines -------------------------------------------------------------------
 
-def warehouse_build(spark: SparkSession, source_dir: str, warn: bool = False) -> DataFrame:
+def warehouse_build(spark: SparkSession, source_dir: str, warn: bool = False,
+                    school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Build, check and publish the warehouse; one row per published table."""
-    return warehouse.build_warehouse(_models(spark, source_dir), work_dir(spark, "warehouse"), warn)
+    return warehouse.build_warehouse(_models(spark, source_dir, school_year), work_dir(spark, "warehouse"), warn)
 
 
-def refresh_and_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nightly export of tables and dashboard document; the runner checks."""
-    checks, _ = export.refresh_and_export(_models(spark, source_dir), work_dir(spark, "export"))
-    return checks
+def refresh_and_export(spark: SparkSession, source_dir: str, out_dir: str | None = None, warn: bool = True) -> DataFrame:
+    """Nightly export of tables and dashboard document; the runner checks.
+
+    The row count of each written table is logged and stored as `row_counts`
+    beside the tables.  warn=False raises DataQualityError when a check fails,
+    after everything is written.
+    """
+    out_dir = out_dir or work_dir(spark, "export")
+    checks, counts = export.refresh_and_export(_models(spark, source_dir), out_dir)
+    path = os.path.join(out_dir, "row_counts")
+    counts.coalesce(1).write.mode("overwrite").parquet(path)
+    for row in spark.read.parquet(path).orderBy("table_name").collect():
+        LOG.info("%s: %d rows", row["table_name"], row["n_rows"])
+    return _judged(checks, warn)
 
 
-def quarantine_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_results(spark: SparkSession, source_dir: str, school_year: str = DEFAULT_RULES.school_year) -> DataFrame:
     """Every raw result routed to clean or quarantine, as read back from the two tables."""
     x = Extracts(spark, source_dir)
     classified = quarantine.classify_results(x.assessment_results, x.students, x.subjects,
-                                             x.benchmark_windows, DEFAULT_RULES)
+                                             x.benchmark_windows, DEFAULT_RULES.with_(school_year=school_year))
     clean, held = quarantine.route_results(classified, work_dir(spark, "quarantine"))
     return quarantine.routed_view(spark, clean, held)
 

@@ -18,9 +18,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorestar.operators import history
 from scorestar.operators.joins import bounded_broadcast, spread_null_key
 from scorestar.operators.star import proficiency_flags
 from scorestar.operators.versions import latest_versions
+from scorestar.streaming.log import try_read_log
 
 FACT_COLUMNS = ["result_id", "student_id", "school_id", "subject_id", "window_id", "window_sort",
                 "school_year", "scaled_score", "percentile_rank", "benchmark_category",
@@ -145,3 +147,25 @@ def compact_fact(spark: SparkSession, state_dir: str) -> str | None:
     path = os.path.join(state_dir, "snapshots", f"through={last}")
     current_fact(spark, state_dir).write.mode("overwrite").parquet(path)
     return path
+
+
+def keep_history(changes: DataFrame, state_dir: str) -> DataFrame:
+    """The history of all changes, kept under state_dir; each run extends the last one by what was recorded since.
+
+    Every run writes a history of its own, named by the latest record that it
+    covers, so a stopped run leaves the one before in place.
+    """
+    spark = changes.sparkSession
+    recorded = F.unix_micros("recorded_at")
+    through = changes.select(F.max(recorded)).first()[0] or 0
+    stored = try_read_log(spark, state_dir)
+    last = stored.select(F.max("recorded_through")).first()[0] if stored is not None else None
+    if last is None or last < through:
+        if last is None:
+            current = history.student_history_scd2(changes)
+        else:
+            current = history.extend_history(stored.where(F.col("recorded_through") == last), changes.where(recorded <= last),
+                                     changes.where(recorded > last))
+        current.select(*history.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/recorded_through={through}")
+        last = through
+    return spark.read.parquet(f"{state_dir}/recorded_through={last}").select(*history.HISTORY_COLUMNS)

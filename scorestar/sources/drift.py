@@ -3,8 +3,8 @@
 A delivery's header is matched to the declared schema by a normalised name
 (lower case, letters and digits only), so 'Student ID', 'student_id' and
 'STUDENTID' all bind to student_id; known synonyms bind too.  Columns are
-then selected and cast by name, missing ones come back null and unknown
-ones are reported and dropped.
+then selected and cast by name; unknown ones are reported and dropped, and a
+missing one is an error unless the caller allows it.
 """
 
 from __future__ import annotations
@@ -53,9 +53,12 @@ def column_mapping(columns: list[str], schema: T.StructType) -> dict[str, str]:
     return mapping
 
 
-def conform(delivery: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:
-    """The delivery bound to the declared schema by name, and its unmapped columns."""
+def conform(delivery: DataFrame, schema: T.StructType, optional: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+    """The delivery bound to the declared schema by name, and its unmapped columns; missing optional ones are null."""
     mapping = column_mapping(delivery.columns, schema)
+    missing = [name for name in schema.fieldNames() if name not in mapping and name not in optional]
+    if missing:
+        raise ValueError(f"the delivery lacks {', '.join(missing)}; it has {', '.join(delivery.columns)}")
     cols = [(F.col(f"`{mapping[f.name]}`").cast(f.dataType) if f.name in mapping
              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
     unused = [c for c in delivery.columns if c not in set(mapping.values())]

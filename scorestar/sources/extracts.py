@@ -33,17 +33,24 @@ def read_extract(spark: SparkSession, base_dir: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
-def read_csv_any(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a quoted field goes on in the next line: then its first line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_any(spark: SparkSession, path: str | list[str], base: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Headered CSV folders read as text columns, blanks kept (for exports without a schema).
 
-    Quoted fields may hold commas, line breaks and doubled quotes, as in
-    standard CSV.  Files are therefore read whole: deliver large extracts in
-    several files.  An empty field is null, a quoted empty one is empty text.
-    base is the folder from which folder names like day=2024-09-01 count as columns.
+    Quoted fields may hold commas, doubled quotes and line breaks, as in
+    standard CSV.  With line_breaks, each file is read whole, by one task;
+    without them, a large file is split over tasks.  An empty field is null, a
+    quoted empty one is empty text.  base is the folder from which folder names
+    like day=2024-09-01 count as columns.
     """
     reader = (spark.read.option("header", True).option("inferSchema", False)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "\u0000").option("escape", '"').option("multiLine", True))
+              .option("nullValue", "\u0000").option("escape", '"').option("multiLine", line_breaks))
     return (reader.option("basePath", base) if base else reader).csv(path)
 
 
@@ -57,22 +64,16 @@ def typed_column(field: T.StructField) -> Column:
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV extract by column name and cast to the declared types.
 
-    Columns are matched by header name, in any order; a file without the
-    extract's key, its first declared column, is an error; other missing columns
-    come back null, extra columns are dropped.  ANSI casts raise
-    on malformed values instead of turning them into nulls silently.
+    Columns are matched by header name, in any order; a missing one is an
+    error, extra columns are dropped.  ANSI casts raise on malformed values
+    instead of turning them into nulls silently.  A look at the quotes first
+    tells whether large files can be split over tasks.
     """
-    raw = read_csv_any(spark, path)
-    present = set(raw.columns)
-    if schema.fields[0].name not in present:
-        raise ValueError(f"{path} has no column {schema.fields[0].name}")
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(typed_column(field))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    raw = read_csv_any(spark, path, line_breaks=has_line_breaks(spark, path))
+    missing = [name for name in schema.fieldNames() if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks {', '.join(missing)}")
+    return raw.select(*[typed_column(field) for field in schema.fields])
 
 
 class Extracts:

@@ -33,12 +33,27 @@ def test_csv_round_trip_and_standard_reader(spark, tmp_dir):
     assert plain == {r[0]: r[1] or "" for r in rows}
 
 
-def test_csv_without_its_key_is_an_error(spark, tmp_dir):
-    write_csv_tables({"schools.csv": spark.range(2).toDF("other")}, tmp_dir)
-    with pytest.raises(ValueError):
+def test_csv_without_a_declared_column_is_an_error(spark, tmp_dir):
+    write_csv_tables({"schools.csv": spark.createDataFrame([("S1", "D1")], "school_id string, district_id string")}, tmp_dir)
+    with pytest.raises(ValueError, match="lacks school_name, district_name, school_level"):
         read_extract(spark, tmp_dir, "schools", fmt="csv")
 
 
+@pytest.mark.parametrize("name, tasks", [('a "quoted", long name', 4), ("two\nlines", 1)])
+def test_a_large_csv_file_is_split_unless_fields_hold_line_breaks(spark, tmp_dir, name, tasks):
+    schools = spark.range(4_000).select(F.col("id").cast("string").alias("school_id"), F.lit(name).alias("school_name"),
+                                        *[F.lit("x").alias(c) for c in ("district_id", "district_name", "school_level")])
+    write_csv_tables({"schools.csv": schools.coalesce(1)}, tmp_dir)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        back = read_extract(spark, tmp_dir, "schools", fmt="csv")
+        assert back.where(F.col("school_name") == name).count() == back.count() == 4_000
+        assert (back.select(F.spark_partition_id()).distinct().count() >= tasks) and (tasks > 1 or back.rdd.getNumPartitions() == 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def _results(spark, hours):
     day = dt.datetime(2024, 9, 10, tzinfo=dt.timezone.utc)
     blank = {f.name: None for f in schemas.ASSESSMENT_RESULTS.fields}

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from scorestar import schemas
+import os
+
+from scorestar import jobs, schemas
 from scorestar.operators import history, linkage, staging
+from scorestar.plans import incremental
+from scorestar.sources import Extracts
 from tests.fixtures import ts
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def _changes(spark, rows):
@@ -119,3 +124,17 @@ def test_record_linkage_groups_spelling_variants(spark):
     got = {r.student_id: (r.cluster_id, r.cluster_size)
            for r in linkage.student_record_linkage(roster, _changes(spark, [])).collect()}
     assert got == {"S1": ("S1", 2), "S2": ("S1", 2)}
+
+
+def test_a_second_run_extends_the_stored_history(spark, sf001, tmp_dir):
+    changes = Extracts(spark, sf001).enrollment_changes
+    early = changes.where("recorded_at < timestamp'2024-11-15T00:00:00Z'")
+    assert 0 < incremental.keep_history(early, tmp_dir).count() < incremental.keep_history(changes, tmp_dir).count()
+    assert_same_rows(spark_rows(incremental.keep_history(changes, tmp_dir)), spark_rows(jobs.student_history_scd2(spark, sf001)))
+    assert len([d for d in os.listdir(tmp_dir) if d.startswith("recorded_through")]) == 2
+
+
+def test_jobs_take_another_school_year(spark, sf001):
+    years = {r[0] for r in jobs.stg_assessments(spark, sf001, school_year="2023-2024").select("school_year").distinct().collect()}
+    assert years == {"2023-2024"}
+    assert jobs.dash_meta(spark, sf001, school_year="2023-2024").first()["school_year"] == "2023-2024"

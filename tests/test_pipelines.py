@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorestar import schemas
@@ -72,7 +73,9 @@ def test_drifting_headers_conform(spark):
     delivered = spark.createDataFrame(
         [("R1", "S1", 512.5, 44, "extra")],
         "`Result ID` string, StudentID string, `Scaled Score` double, Percentile int, Note string")
-    conformed, unused = conform(delivered, schemas.ASSESSMENT_RESULTS)
+    with pytest.raises(ValueError, match="lacks subject_id"):
+        conform(delivered, schemas.ASSESSMENT_RESULTS)
+    conformed, unused = conform(delivered, schemas.ASSESSMENT_RESULTS, tuple(schemas.ASSESSMENT_RESULTS.fieldNames()))
     row = conformed.first()
     assert (row.result_id, row.student_id, row.scaled_score, row.percentile_rank) == ("R1", "S1", 512.5, 44)
     assert row.window_id is None and unused == ["Note"]
