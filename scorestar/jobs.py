@@ -23,7 +23,7 @@ from scorestar.operators import (
     analytics, dashboard, declared_checks, disclosure, history, linkage, models_ml, name_match, periods,
     quality, release, scoring, versions,
 )
-from scorestar.plans import export, incremental, private_counts, quarantine, summaries, warehouse, years
+from scorestar.plans import export, incremental, packages, private_counts, quarantine, summaries, warehouse, years
 from scorestar.plans.models import AssessmentModels, PUBLISHED_TABLES
 from scorestar.plans.warehouse import quality_suite
 from scorestar.session import checkpoint_root, work_dir
@@ -737,3 +737,10 @@ def cohort_overlap(spark: SparkSession, source_dir: str, state_dir: str | None =
 def school_level_periods(spark: SparkSession, source_dir: str, min_n: int = 10, penalty: float = 2) -> DataFrame:
     """Periods of one level in each school's results, to find the days on which the level changed."""
     return periods.school_level_periods(latest_result_versions(spark, source_dir), min_n, penalty)
+
+
+def district_packages(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each district its own package of reports; the number of rows in each package."""
+    out_dir = out_dir or work_dir(spark, "district_packages")
+    packages.write_packages(_models(spark, source_dir), out_dir)
+    return packages.package_sizes(spark, out_dir)

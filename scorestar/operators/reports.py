@@ -92,18 +92,20 @@ def rpt_student_growth(fct: DataFrame, dim_student: DataFrame, dim_school: DataF
 
 
 def rpt_at_risk_cohorts(fct: DataFrame, growth: DataFrame, dim_student: DataFrame,
-                        dim_school: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                        dim_school: DataFrame, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Spring results in an intervention band, with growth and a priority score.
 
     Priority = (cap - min(percentile, cap)) + points for negative growth +
     points for any support need; a missing Fall result leaves growth null.
+    keep names further columns to carry from the roster row used, such as school_id.
     """
     spring = fct.where((F.col("window_id") == F.lit(SPRING))
                        & F.col("benchmark_category").isin(*AT_RISK_CATEGORIES)) \
         .select("student_id", "subject_id", F.col("scaled_score").alias("spring_score"),
                 F.col("percentile_rank").alias("spring_pr"), "benchmark_category")
     student = dim_student.select("student_id", "student_name", "grade_label", "school_id",
-                                 "is_ell", "has_iep", "is_frl", "has_support_need")
+                                 "is_ell", "has_iep", "is_frl", "has_support_need",
+                                 *[c for c in keep if c != "school_id"])
     school = dim_school.select("school_id", "district_name", "school_name")
     g = growth.select("student_id", "subject_id", "scaled_growth", "growth_flag")
     rows = (spring.join(student, "student_id", "inner")
@@ -113,5 +115,4 @@ def rpt_at_risk_cohorts(fct: DataFrame, growth: DataFrame, dim_student: DataFram
         "student_id", "student_name", "grade_label", "district_name", "school_name",
         "subject_id", "spring_score", "spring_pr", "benchmark_category", "scaled_growth",
         "growth_flag", "is_ell", "has_iep", "is_frl",
-        priority_score("spring_pr", "scaled_growth", "has_support_need", rules).alias("priority_score"),
-    )
+        priority_score("spring_pr", "scaled_growth", "has_support_need", rules).alias("priority_score"), *keep)

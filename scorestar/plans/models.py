@@ -133,8 +133,12 @@ class AssessmentModels:
 
     @cached_property
     def rpt_at_risk_cohorts(self) -> DataFrame:
-        return reports.rpt_at_risk_cohorts(self._student_results, self.rpt_student_growth,
-                                           self.dim_student, self.dim_school, self.rules)
+        return self.at_risk_with()
+
+    def at_risk_with(self, *columns: str) -> DataFrame:
+        """The intervention roster with further columns of the roster row, such as school_id."""
+        return reports.rpt_at_risk_cohorts(self._student_results, self.rpt_student_growth, self.dim_student,
+                                           self.dim_school, self.rules, keep=columns)
 
     def use(self, name: str, df: DataFrame) -> None:
         """Replace one model by an equivalent DataFrame (say, its stored copy).
