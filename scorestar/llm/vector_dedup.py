@@ -1,4 +1,4 @@
-"""Near-duplicate vectors: compared within overlapping shards, and all with all where shards miss too many."""
+"""Near-duplicate vectors by a search of a pruned neighbour graph, built on overlapping shards."""
 
 from __future__ import annotations
 
@@ -16,11 +16,24 @@ from scorestar.session import checkpoint_root
 SHARD_ROWS = 1500
 ROWS_AT_ONCE = 64
 AUDITED = 256
+#: No more vectors than about this many are audited, however few have links.
+AUDITED_MOST = 1 << 14
 #: How many audited vectors must have links before the share found among them counts.
 EVIDENCE = 300
 HASHES = 1 << 30
 #: Components of the vectors that each task holds to compare its own with.
 COMPONENTS_AT_ONCE = 1 << 22
+#: Closest vectors and random ones among which a vector's neighbours are chosen, and how many it keeps.
+CANDIDATES = 32
+STRAYS = 4
+NEIGHBOURS = 12
+#: How much closer a kept neighbour must be to another candidate for that one to be dropped.
+SLACK = 1.2
+#: From how many of the closest vectors seen a search always goes on.
+BEAM = 6
+PAIRS_AT_ONCE = 1 << 14
+#: Shards whose graphs are searched together.
+ZONE_SHARDS = 4
 LINKS = "node long, links long, near long"
 #: In how many shards each vector lies, at first and after each audit that finds too little.
 OVERLAPS = (4, 8, 16, 32)
@@ -67,57 +80,194 @@ class Groups:
             ["node", "links", "near"])
 
 
+def _nearest(rows: np.ndarray, centres: np.ndarray, most: int) -> np.ndarray:
+    """The numbers of the `most` centres closest to each row, closest first."""
+    sims = rows @ centres.T
+    if most < len(centres):
+        best = np.argpartition(-sims, most - 1, axis=1)[:, :most]
+        return np.take_along_axis(best, np.argsort(-np.take_along_axis(sims, best, 1), axis=1, kind="stable"), 1)
+    return np.argsort(-sims, axis=1, kind="stable")
+
+
+def prune(rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Marks which of its candidate neighbours each vector keeps.
+
+    `near` holds the candidates of each row, closest first.  One is dropped
+    if a kept one is closer to it than the vector itself is, by the factor
+    SLACK: the kept one leads there.  So few neighbours point in many directions.
+    """
+    own = 1 - np.einsum("ikd,id->ik", near, rows)
+    covered = SLACK * (1 - near @ near.transpose(0, 2, 1)) <= own[:, None, :]
+    left, kept = np.ones(own.shape, dtype=bool), np.zeros(own.shape, dtype=bool)
+    for i in range(own.shape[1]):
+        kept[:, i] = left[:, i] & (kept.sum(axis=1) < NEIGHBOURS)
+        left &= ~(covered[:, i] & kept[:, i, None])
+    return kept
+
+
+def _pruned_lists(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the edges of a pruned graph over some vectors.
+
+    Candidates are a vector's closest ones and a few drawn at random, which
+    tie distant parts together.  Too many vectors are first dealt to
+    overlapping parts, so the work per vector stays the same.
+    """
+    n, rng = len(rows), np.random.default_rng(len(rows))
+    if n > 4 * SHARD_ROWS:
+        centres = rows[rng.choice(n, min(256, 2 * n // SHARD_ROWS), replace=False)]
+        member = np.concatenate([_nearest(rows[at:at + ROWS_AT_ONCE], centres, 2) for at in range(0, n, ROWS_AT_ONCE)])
+        parts = [np.flatnonzero((member == i).any(axis=1)) for i in range(len(centres))]
+        if max(map(len, parts)) < n:
+            found = [(part[src], part[dst]) for part in parts if len(part) for src, dst in [_pruned_lists(rows[part])]]
+            return tuple(np.concatenate(ends) for ends in zip(*found))
+    edges = [(np.zeros(0, dtype=np.int64),) * 2]
+    for at in range(0, n, ROWS_AT_ONCE) if n > 1 else ():
+        block = np.arange(at, min(n, at + ROWS_AT_ONCE))
+        sims = rows[block] @ rows.T
+        sims[np.arange(len(block)), block] = -2
+        most = min(CANDIDATES, n - 1)
+        others = np.argpartition(-sims, most - 1, axis=1)[:, :most]
+        others = np.concatenate([others, (block[:, None] + rng.integers(1, n, (len(block), STRAYS))) % n], axis=1)
+        others = np.take_along_axis(others, np.argsort(-np.take_along_axis(sims, others, 1), axis=1, kind="stable"), 1)
+        kept = prune(rows[block], rows[others])
+        edges.append((np.repeat(block, kept.sum(axis=1)), others[kept]))
+    return tuple(np.concatenate(ends) for ends in zip(*edges))
+
+
+def graph_shard(shard: pa.Table) -> pa.Table:
+    """The edges of a shard's pruned graph, in both directions, and its medoid as an edge to itself."""
+    ids, rows = shard.column("node").to_numpy(), _matrix(shard.column("vector"))
+    src, dst = _pruned_lists(rows)
+    medoid = [int(np.argmax(rows @ rows.mean(axis=0)))]
+    return pa.table({"node": ids[np.concatenate([src, dst, medoid])], "near": ids[np.concatenate([dst, src, medoid])]})
+
+
+def _search(rows: np.ndarray, first: np.ndarray, lists: tuple[np.ndarray, np.ndarray], starts: np.ndarray,
+            least: float) -> np.ndarray:
+    """Marks the vectors that a search of the graph finds within range of rows first..., one row of marks for each.
+
+    lists holds where each vector's neighbours begin, and the neighbours.  A
+    search starts at `starts` and at the vector itself, and always goes on
+    from the BEAM closest vectors seen.  Its range expands: it also goes on from
+    every vector with a cosine of `least` or more, however many there are.
+    """
+    begin, near = lists
+    sims = np.full((len(first), len(rows)), -2.0, dtype=np.float32)
+    done, hits = np.zeros(sims.shape, dtype=bool), np.zeros(sims.shape, dtype=bool)
+
+    def see(who: np.ndarray, what: np.ndarray) -> None:
+        for at in range(0, len(who), PAIRS_AT_ONCE):
+            q, v = who[at:at + PAIRS_AT_ONCE], what[at:at + PAIRS_AT_ONCE]
+            cosines = np.einsum("ij,ij->i", rows[first[q]], rows[v])
+            sims[q, v], hits[q, v] = cosines, cosines >= least
+
+    every = np.arange(len(first))
+    see(np.repeat(every, len(starts)), np.tile(starts, len(first)))
+    see(every, first)
+    going = every
+    while len(going):
+        seen = sims[going]
+        bar = np.partition(seen, -BEAM, axis=1)[:, -BEAM] if seen.shape[1] > BEAM else np.full(len(going), -1.5)
+        who, what = np.nonzero(((seen >= np.maximum(bar, -1.5)[:, None]) | hits[going]) & ~done[going])
+        who = going[who]
+        done[who, what] = True
+        going = np.unique(who)
+        count = begin[what + 1] - begin[what]
+        ends = np.cumsum(count)
+        for a, b in _runs(ends):
+            reach = np.arange(count[a:b].sum()) + np.repeat(begin[what[a:b]] - (ends[a:b] - count[a:b] - (ends[a] - count[a])),
+                                                            count[a:b])
+            pairs = np.repeat(who[a:b], count[a:b]) * len(rows) + near[reach]
+            pairs = np.unique(pairs[sims.ravel()[pairs] < -1.5])
+            see(*np.divmod(pairs, len(rows)))
+    hits[every, first] = False
+    return hits
+
+
+def _runs(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of lists with about PAIRS_AT_ONCE entries together; `ends` adds up their lengths."""
+    at = 0
+    while at < len(ends):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+        yield at, end
+        at = end
+
+
 def search_shard(least: float) -> Callable[[pa.Table], pa.Table]:
-    """Links of each vector of a shard: how many rows they reach, and labels that hold its groups together.
+    """Links of each vector of a zone: how many rows they reach, and labels that hold its groups together.
 
-    A pair that several shards share counts in the first of them alone.  Pairs
-    are counted a few vectors at a time and never held for the whole shard.
+    The joined neighbour lists are followed as far as they stay in the zone.  A
+    pair that several zones share counts in the first of them alone.  Pairs
+    are counted a few vectors at a time and never held for the whole zone.
     """
     def search(shard: pa.Table) -> pa.Table:
         ids, rows = shard.column("node").to_numpy(), _matrix(shard.column("vector"))
         copies = shard.column("copies").to_numpy()
-        numbers, member = np.unique(np.array(shard.column("shards").to_pylist()), return_inverse=True)
-        member, here = member.reshape(len(ids), -1), np.searchsorted(numbers, shard.column("shard")[0].as_py())
+        numbers, member = _membership(shard.column("shards"))
+        here = np.searchsorted(numbers, shard.column("shard")[0].as_py())
+        lists = shard.column("neighbours").combine_chunks()
+        src, dst = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        order = np.argsort(ids)
+        place = order[np.minimum(np.searchsorted(ids, dst, sorter=order), len(ids) - 1)]
+        starts, inside = np.unique(src[dst == ids[src]]), (ids[place] == dst) & (place != src)
+        begin = np.append(0, np.cumsum(np.bincount(src[inside], minlength=len(ids))))
         links, groups = np.zeros(len(ids), dtype=np.int64), Groups(ids)
         for at in range(0, len(ids), ROWS_AT_ONCE):
-            hits = rows[at:at + ROWS_AT_ONCE] @ rows.T >= least
-            hits[np.arange(len(hits)), np.arange(at, at + len(hits))] = False
+            block = np.arange(at, min(len(ids), at + ROWS_AT_ONCE))
+            hits = _search(rows, block, (begin, place[inside]), starts, least)
             linked = np.flatnonzero(hits.any(axis=1))
             groups.join(ids[at + linked], hits[linked])
             for i in linked:
-                near, earlier = np.flatnonzero(hits[i]), np.zeros(len(numbers), dtype=bool)
-                earlier[member[at + i]] = True
+                near, earlier = np.flatnonzero(hits[i]), member[at + i].copy()
                 earlier[here:] = False
-                links[at + i] = copies[near[~earlier[member[near]].any(axis=1)]].sum()
+                links[at + i] = copies[near[~member[near][:, earlier].any(axis=1)]].sum()
         return pa.Table.from_batches([groups.rows(ids, links)])
     return search
 
 
+def _membership(zones: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all zones that occur, in order, and which of them each vector lies in."""
+    lists = zones.combine_chunks()
+    numbers, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    member = np.zeros((len(lists), len(numbers)), dtype=bool)
+    member[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), which] = True
+    return numbers, member
+
+
 def _assign(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     """Each vector with the numbers of its `overlap` closest centres."""
     @F.arrow_udf("array<int>")
     def closest(vectors: pa.Array) -> pa.Array:
-        sims = _matrix(vectors) @ centres.T
-        best = np.argsort(-sims, axis=1, kind="stable")[:, :overlap] if len(vectors) else np.zeros((0, overlap))
+        best = _nearest(_matrix(vectors), centres, overlap) if len(vectors) else np.zeros((0, overlap))
         return pa.array(best.astype(np.int32).tolist(), pa.list_(pa.int32()))
-    return nodes.withColumn("shards", closest("vector"))
+    return nodes.withColumn("parts", closest("vector"))
 
 
 def link_vectors(nodes: DataFrame, least: float, overlap: int, rows: int) -> DataFrame:
-    """node, links and near for distinct vectors (node, vector, copies), by shard."""
-    count = max(1, -(-rows * overlap // SHARD_ROWS))
+    """node, links and near for distinct vectors (node, vector, copies), by a search of their graph.
+
+    Each vector goes to the shards of its `overlap` closest centres.  Every shard
+    builds a pruned graph, and a vector's neighbour lists from all its shards
+    are joined.  Shards with close centres form a zone, and each
+    zone's part of the joined graph is searched for all its vectors.
+    """
+    width = nodes.select(F.size("vector")).first()[0]
+    count = min(-(-rows * overlap // SHARD_ROWS), max(1, COMPONENTS_AT_ONCE // width))
     if count <= overlap:
-        count = overlap = 1
-    drawn = nodes.where(F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(1 << 30)) < (1 << 30) * min(1, 1.2 * count / rows)) \
+        count = 1
+    drawn = nodes.where(F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(HASHES)) < HASHES * min(1, 1.2 * count / rows)) \
         .select("node", "vector").orderBy("node").limit(count).toArrow()
-    centres = _matrix(drawn.column("vector")) if len(drawn) else np.ones((1, 1))
-    if count == 1:
-        member = nodes.withColumn("shards", F.array(F.lit(0)))
-    else:
-        member = _assign(nodes, centres, min(overlap, len(centres)))
-    member = member.checkpoint()
-    shards = member.withColumn("shard", F.explode("shards"))
-    return shards.groupBy("shard").applyInArrow(search_shard(least), LINKS)
+    centres = _matrix(drawn.column("vector")) if len(drawn) else np.ones((1, width))
+    pivots = centres[:max(1, -(-rows * overlap // (SHARD_ROWS * ZONE_SHARDS)))]
+    zones = F.lit([int(i) for at in range(0, len(centres), ROWS_AT_ONCE)
+                   for i in _nearest(centres[at:at + ROWS_AT_ONCE], pivots, 1)[:, 0]])
+    member = _assign(nodes, centres, min(overlap, len(centres))) \
+        .withColumn("shards", F.array_distinct(F.transform("parts", lambda part: F.get(zones, part)))).checkpoint()
+    edges = member.select("node", "vector", F.explode("parts").alias("part")) \
+        .groupBy("part").applyInArrow(graph_shard, "node long, near long")
+    lists = edges.groupBy("node").agg(F.collect_set("near").alias("neighbours"))
+    return member.join(lists, "node").withColumn("shard", F.explode("shards")).drop("parts") \
+        .groupBy("shard").applyInArrow(search_shard(least), LINKS)
 
 
 def _slices(rows: int, most: int) -> Iterator[tuple[int, int]]:
@@ -130,19 +280,22 @@ def _slices(rows: int, most: int) -> Iterator[tuple[int, int]]:
 
 
 def compare_slice(nodes: DataFrame, bounds: tuple[int, int], least: float) -> DataFrame:
-    """node, links and near for one slice of the vectors, each compared with all of `nodes`.
+    """node, links and near for one slice of the vectors marked `asked`, each compared with all of `nodes`.
 
-    links is complete for the vectors of the slice.  near ties groups together
+    links is complete for the vectors of the slice.  Vectors not marked get
+    the number of their links to the slice.  near ties groups together
     that `label` still keeps apart: a task returns as many such rows as it
     joined labels, however many pairs are linked.
     """
     place = F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(HASHES))
-    asked = nodes.where((place >= bounds[0]) & (place < bounds[1])).select("node", "vector", "label").toArrow()
-    ids, labels = asked.column("node").to_numpy(), asked.column("label").to_numpy()
+    asked = nodes.where(F.col("asked") & (place >= bounds[0]) & (place < bounds[1])) \
+        .select("node", "vector", "copies", "label").toArrow()
+    ids, weights, labels = (asked.column(c).to_numpy() for c in ("node", "copies", "label"))
     queries = _matrix(asked.column("vector")) if len(asked) else None
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, groups = np.zeros(len(ids), dtype=np.int64), Groups(labels)
+        nothing = np.zeros(0, dtype=np.int64)
         for batch in batches if len(ids) else ():
             for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
                 node, copies, own = (part.column(c).to_numpy() for c in ("node", "copies", "label"))
@@ -151,57 +304,68 @@ def compare_slice(nodes: DataFrame, bounds: tuple[int, int], least: float) -> Da
                 linked = hits.any(axis=1)
                 total += np.rint(copies[linked].astype(float) @ hits[linked]).astype(np.int64)
                 groups.join(own[linked], hits[linked])
+                other = linked & ~part.column("asked").to_numpy(zero_copy_only=False)
+                if other.any():
+                    yield Groups(nothing).rows(node[other], hits[other] @ weights)
         yield groups.rows(ids[total > 0], total[total > 0])
 
-    return nodes.select("node", "vector", "copies", "label").mapInArrow(links, LINKS) \
+    return nodes.select("node", "vector", "copies", "label", "asked").mapInArrow(links, LINKS) \
         .groupBy("node", "near").agg(F.sum("links").alias("links")).select("node", "links", "near").checkpoint()
 
 
 def _found_share(true: DataFrame, found: DataFrame) -> float:
     """Share of the true links of some vectors that were found."""
-    true = true.where("links > 0").select("node", F.col("links").alias("true_links"))
+    true = true.where("links > 0").groupBy("node").agg(F.sum("links").alias("true_links"))
     found = found.groupBy("node").agg(F.sum("links").alias("links"))
     sums = true.join(found, "node", "left") \
         .agg(F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links")), F.sum("true_links")).first()
     return sums[0] / sums[1]
 
 
+def complete_crowds(nodes: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """`found` with all links of the vectors in groups of more than SHARD_ROWS vectors.
+
+    Bounded neighbour lists and shards lose links inside such a group, so its vectors are
+    compared with all others, slice by slice.  Links that were found never leave a
+    group, so those of other vectors to these were missed and are added.
+    """
+    ties = found.select("node", F.lit(0).cast("long").alias("links"), "near")
+    groups = connected_components(ties.select(F.col("node").alias("src"), F.col("near").alias("dst")))
+    large = groups.groupBy("label").count().where(F.col("count") > SHARD_ROWS).select("label", F.lit(True).alias("asked"))
+    nodes = nodes.select("node", "vector", "copies").join(groups.join(large, "label", "left"), "node", "left") \
+        .withColumns({"label": F.coalesce("label", "node"), "asked": F.coalesce("asked", F.lit(False))}).checkpoint()
+    crowd = nodes.where("asked").select("node")
+    size, width = crowd.count(), nodes.select(F.size("vector")).first()[0]
+    parts = [compare_slice(nodes, bounds, least) for bounds in _slices(size, max(AUDITED, COMPONENTS_AT_ONCE // width))]
+    return reduce(DataFrame.unionByName, parts, found.join(crowd, "node", "left_anti").unionByName(ties)).checkpoint()
+
+
 def find_links(nodes: DataFrame, least: float, recall: float, rows: int) -> tuple[DataFrame, float | None]:
     """node, links and near for distinct vectors (node, vector, copies), and the share of the links found.
 
-    First, vectors are compared with all others until EVIDENCE of them have
-    links; where links are so rare that this takes all vectors, the result is
-    complete (and the share None if there are no links).  Then shards are
-    searched.  If they miss too many links of the audited vectors,
-    as they do inside a large group of close vectors, all vectors are compared
-    with all others, slice by slice.
+    The share is that of audited vectors, which are compared with all others:
+    as many as it takes for EVIDENCE of them to have links, AUDITED_MOST at most
+    (None if none has any).  If the search of the graph misses too many links,
+    large groups are completed; if that is not enough, the
+    graph is built again with each vector in more shards.
     """
-    nodes = nodes.withColumn("label", F.col("node"))
+    nodes = nodes.withColumns({"label": F.col("node"), "asked": F.lit(True)})
     width = nodes.select(F.size("vector")).first()[0]
-    slices = _slices(rows, max(AUDITED, COMPONENTS_AT_ONCE // width))
     true, linked = None, 0
-    for bounds in slices:
+    for bounds in _slices(rows, max(AUDITED, COMPONENTS_AT_ONCE // width)):
         part = compare_slice(nodes, bounds, least)
         true, linked = true.unionByName(part) if true else part, linked + part.where("links > 0").count()
-        if bounds[1] == HASHES:
-            return true, 1.0 if linked else None
-        if linked >= EVIDENCE:
+        if linked >= EVIDENCE or bounds[1] * rows >= AUDITED_MOST * HASHES:
             break
-    found = None
     for overlap in OVERLAPS:
-        if found is not None and overlap * SHARD_ROWS >= rows:
-            break  # comparing all with all is less work
         found = link_vectors(nodes, least, overlap, rows).checkpoint()
-        share = _found_share(true, found)
-        if share >= recall:
-            return found, share
-    ties = found.select("node", F.lit(0).cast("long").alias("links"), "near")
-    groups = connected_components(ties.select(F.col("node").alias("src"), F.col("near").alias("dst")))
-    nodes = nodes.drop("label").join(groups, "node", "left") \
-        .withColumn("label", F.coalesce("label", "node")).checkpoint()
-    for bounds in slices:
-        true = true.unionByName(compare_slice(nodes, bounds, least))
-    return true.unionByName(ties), 1.0
+        share = _found_share(true, found) if linked else None
+        if linked and share < recall:
+            found = complete_crowds(nodes, found, least)
+            share = _found_share(true, found)
+        if not linked or share >= recall or overlap * SHARD_ROWS >= rows * ZONE_SHARDS:
+            break
+    return found, share
 
 
 def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98) -> DataFrame:
@@ -211,9 +375,9 @@ def vector_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.98)
     rows linked directly; component_id is the smallest vec_id reachable by
     links; kept marks it.  Equal vectors are compared once and count as
     often as they occur.  Vectors of different lengths never link, nor do
-    those that are null, zero or hold null or non-finite components.  If the audit finds less than `recall` of the links, the search
-    runs again with each vector in more shards, and at last compares all
-    vectors with all others; the column recall tells what the last run reached.
+    those that are null, zero or hold null or non-finite components.  If the audit finds less than `recall` of the links, large
+    groups are completed by comparing their vectors with all others, and the graph is built
+    again with each vector in more shards; the column recall tells what the last run reached.
     It is that of the vector length with the least, and null if no two different vectors link.
     """
     checkpoint_root(vectors.sparkSession)
