@@ -26,7 +26,7 @@ COMPONENTS_AT_ONCE = 1 << 22
 #: Closest vectors and random ones among which a vector's neighbours are chosen, and how many it keeps.
 CANDIDATES = 32
 STRAYS = 4
-NEIGHBOURS = 12
+NEIGHBOURS = 8
 #: How much closer a kept neighbour must be to another candidate for that one to be dropped.
 SLACK = 1.2
 #: From how many of the closest vectors seen a search always goes on.
@@ -36,7 +36,7 @@ PAIRS_AT_ONCE = 1 << 14
 ZONE_SHARDS = 4
 LINKS = "node long, links long, near long"
 #: In how many shards each vector lies, at first and after each audit that finds too little.
-OVERLAPS = (4, 8, 16, 32)
+OVERLAPS = (2, 4, 8, 16, 32)
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -142,55 +142,63 @@ def graph_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"node": ids[np.concatenate([src, dst, medoid])], "near": ids[np.concatenate([dst, src, medoid])]})
 
 
-def _search(rows: np.ndarray, first: np.ndarray, lists: tuple[np.ndarray, np.ndarray], starts: np.ndarray,
-            least: float) -> np.ndarray:
-    """Marks the vectors that a search of the graph finds within range of rows first..., one row of marks for each.
-
-    lists holds where each vector's neighbours begin, and the neighbours.  A
-    search starts at `starts` and at the vector itself, and always goes on
-    from the BEAM closest vectors seen.  Its range expands: it also goes on from
-    every vector with a cosine of `least` or more, however many there are.
-    """
-    begin, near = lists
-    sims = np.full((len(first), len(rows)), -2.0, dtype=np.float32)
-    done, hits = np.zeros(sims.shape, dtype=bool), np.zeros(sims.shape, dtype=bool)
-
-    def see(who: np.ndarray, what: np.ndarray) -> None:
-        for at in range(0, len(who), PAIRS_AT_ONCE):
-            q, v = who[at:at + PAIRS_AT_ONCE], what[at:at + PAIRS_AT_ONCE]
-            cosines = np.einsum("ij,ij->i", rows[first[q]], rows[v])
-            sims[q, v], hits[q, v] = cosines, cosines >= least
-
-    every = np.arange(len(first))
-    see(np.repeat(every, len(starts)), np.tile(starts, len(first)))
-    see(every, first)
-    going = every
-    while len(going):
-        seen = sims[going]
-        bar = np.partition(seen, -BEAM, axis=1)[:, -BEAM] if seen.shape[1] > BEAM else np.full(len(going), -1.5)
-        who, what = np.nonzero(((seen >= np.maximum(bar, -1.5)[:, None]) | hits[going]) & ~done[going])
-        who = going[who]
-        done[who, what] = True
-        going = np.unique(who)
-        count = begin[what + 1] - begin[what]
-        ends = np.cumsum(count)
-        for a, b in _runs(ends):
-            reach = np.arange(count[a:b].sum()) + np.repeat(begin[what[a:b]] - (ends[a:b] - count[a:b] - (ends[a] - count[a])),
-                                                            count[a:b])
-            pairs = np.repeat(who[a:b], count[a:b]) * len(rows) + near[reach]
-            pairs = np.unique(pairs[sims.ravel()[pairs] < -1.5])
-            see(*np.divmod(pairs, len(rows)))
-    hits[every, first] = False
-    return hits
-
-
-def _runs(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of lists with about PAIRS_AT_ONCE entries together; `ends` adds up their lengths."""
-    at = 0
-    while at < len(ends):
-        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
-        yield at, end
-        at = end
+def _cosines(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosines of pairs of unit rows, some pairs at a time."""
+    parts = [np.einsum("ij,ij->i", rows[left[at:at + PAIRS_AT_ONCE]], rows[right[at:at + PAIRS_AT_ONCE]])
+             for at in range(0, len(left), PAIRS_AT_ONCE)]
+    return np.concatenate([np.zeros(0, rows.dtype), *parts])
+
+
+class Graph:
+    """Neighbour lists over some vectors: `near` from begin[i] to begin[i + 1] for vector i; `starts` are the medoids."""
+
+    def __init__(self, rows: np.ndarray, begin: np.ndarray, near: np.ndarray, starts: np.ndarray):
+        self.rows, self.rough = rows, rows.astype(np.float32)
+        self.begin, self.near, self.starts = begin, near, starts
+
+    def _next(self, who: np.ndarray, what: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The neighbours of `what` that the searches `who` have not seen yet, as places in `seen`, which marks them."""
+        count = self.begin[what + 1] - self.begin[what]
+        ends, found, at = np.cumsum(count), [np.zeros(0, dtype=np.int64)], 0
+        while at < len(ends):
+            past = ends[at] - count[at]
+            end = max(at + 1, int(np.searchsorted(ends, past + PAIRS_AT_ONCE, "right")))
+            run, length = slice(at, end), count[at:end]
+            place = np.arange(length.sum()) + np.repeat(self.begin[what[run]] - (ends[run] - length - past), length)
+            pairs = np.repeat(who[run], length) * len(self.rows) + self.near[place]
+            found.append(np.unique(pairs[~seen[pairs]]))
+            seen[found[-1]] = True
+            at = end
+        return np.concatenate(found)
+
+    def search(self, asked: np.ndarray, least: float) -> np.ndarray:
+        """Marks for each vector `asked` which others the search finds at a cosine of `least` or more.
+
+        A search starts at the medoids and at the vector itself, and goes on from
+        the BEAM closest vectors seen so far.  Its range expands: it also goes
+        on from every vector in range, however many there are.  The walk
+        uses single precision; what it finds is verified in double.
+        """
+        every, n = np.arange(len(asked)), len(self.rows)
+        hits, seen = np.zeros((len(asked), n), dtype=bool), np.zeros(len(asked) * n, dtype=bool)
+        best = np.full((len(asked), BEAM), -2, dtype=np.float32)
+        pairs = np.unique(np.concatenate([every * n + asked, np.add.outer(every * n, self.starts).ravel()]))
+        seen[pairs] = True
+        while len(pairs):
+            who, what = np.divmod(pairs, n)
+            sims = _cosines(self.rough, asked[who], what)
+            close = np.flatnonzero(sims >= least - 1e-4)
+            hits[who[close], what[close]] = _cosines(self.rows, asked[who[close]], what[close]) >= least
+            order = np.lexsort((-sims, who))
+            rank = np.arange(len(order)) - np.searchsorted(who[order], who[order])
+            order, rank = order[rank < BEAM], rank[rank < BEAM]
+            new = np.full_like(best, -2)
+            new[who[order], rank] = sims[order]
+            best = np.sort(np.concatenate([best, new], axis=1), axis=1)[:, -BEAM:]
+            on = (sims >= best[who, 0]) | hits[who, what]
+            pairs = self._next(who[on], what[on], seen)
+        hits[every, asked] = False
+        return hits
 
 
 def search_shard(least: float) -> Callable[[pa.Table], pa.Table]:
@@ -211,10 +219,10 @@ def search_shard(least: float) -> Callable[[pa.Table], pa.Table]:
         place = order[np.minimum(np.searchsorted(ids, dst, sorter=order), len(ids) - 1)]
         starts, inside = np.unique(src[dst == ids[src]]), (ids[place] == dst) & (place != src)
         begin = np.append(0, np.cumsum(np.bincount(src[inside], minlength=len(ids))))
+        graph = Graph(rows, begin, place[inside], starts)
         links, groups = np.zeros(len(ids), dtype=np.int64), Groups(ids)
         for at in range(0, len(ids), ROWS_AT_ONCE):
-            block = np.arange(at, min(len(ids), at + ROWS_AT_ONCE))
-            hits = _search(rows, block, (begin, place[inside]), starts, least)
+            hits = graph.search(np.arange(at, min(len(ids), at + ROWS_AT_ONCE)), least)
             linked = np.flatnonzero(hits.any(axis=1))
             groups.join(ids[at + linked], hits[linked])
             for i in linked:
