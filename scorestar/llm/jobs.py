@@ -20,6 +20,9 @@ from scorestar.llm.vector_dedup import vector_groups
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
 
+#: Shares of the mix: tables of all text, English of all prose.  Other branches share the rest by size.
+MIX_TARGETS = {("tables",): 0.05, ("prose", "en"): 0.55}
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -63,8 +66,8 @@ def source_tree() -> dict[str, Column]:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often each document enters a mix as large as the corpus, small sources raised."""
-    mixed = mix_sources(_table(spark, source_dir, "documents"), source_tree())
+    """How often each document enters a mix as large as the corpus, by the weights of MIX_TARGETS."""
+    mixed = mix_sources(_table(spark, source_dir, "documents"), source_tree(), MIX_TARGETS)
     return mixed.select("doc_id", "lang", "source", "copies")
 
 

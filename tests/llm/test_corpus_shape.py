@@ -54,6 +54,29 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert out == pytest.approx({("a", "x"): 20, ("a", "y"): 180, ("b", "x"): 200})
 
 
+def test_targets_belong_to_paths(spark):
+    leaves = spark.createDataFrame(
+        [(t, x, 1000) for t in ("a", "b") for x in ("x", "y", None)] + [("c", "x", 1000)], "top string, leaf string, tokens long")
+    targets = {("a",): 0.75, ("a", "x"): 0.5, ("b", "x"): 0, ("b", None): 0.2, ("c",): 0}
+    out = {(r.top, r.leaf): r.budget for r in leaf_budgets(leaves, ["top", "leaf"], 1000, targets).collect()}
+    assert out == pytest.approx({("a", "x"): 375, ("a", "y"): 187.5, ("a", None): 187.5, ("b", "x"): 0, ("b", "y"): 200,
+                                 ("b", None): 50, ("c", "x"): 0})
+
+
+def test_unspent_budget_is_handed_on(spark):
+    rows = [(i, "w " * (90 if i % 3 else 40), f"s{i % 8}", "ab"[i % 2], i) for i in range(400)] + [(900, "", "s1", "b", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kind string, leaf int")
+    levels = {"kind": F.col("kind"), "source": F.col("source")}
+    got = mix_sources(docs, levels, {("a",): 0.3, ("b", "s1"): 0}).collect()
+    total, spent = sum(len(r[1].split()) for r in rows), Counter()
+    for r in got:
+        assert r.leaf == rows[min(r.doc_id, 400)][4]
+        spent[r.kind] += r.copies * len(r.text.split())
+    assert total - 90 < spent.total() <= total
+    assert abs(spent["a"] - 0.3 * total) <= 180
+    assert not any(r.copies for r in got if r.source == "s1")
+
+
 def test_mix_keeps_budgets_and_order_free(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), ("big", "small", None)[0 if i < 300 else 1 + i % 2]) for i in range(360)]
     docs = spark.createDataFrame(rows + [(900, None, "big"), (901, "", "tiny")], "doc_id long, text string, source string")
