@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestar.llm.decontamination import without_benchmark_items
-from scorestar.llm.jobs import source_tree
+from scorestar.llm.jobs import MIX_TARGETS, source_tree
 from scorestar.llm.mixing import mix_sources
 from scorestar.llm.quality import accepted, train_quality_model, with_statistics
 from scorestar.llm.sharding import assign_shards
@@ -36,8 +36,8 @@ def benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Mix kinds, languages and sources: a document is repeated as often as the mix has it."""
-    mixed = mix_sources(docs, source_tree()).where("copies > 0")
+    """Mix kinds, languages and sources to their target weights: a document is repeated as often as the mix has it."""
+    mixed = mix_sources(docs, source_tree(), MIX_TARGETS).where("copies > 0")
     return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
