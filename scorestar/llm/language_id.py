@@ -86,15 +86,15 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, sample: int = 2000) -> LanguageModel:
     """Fit the model on a sample of about `sample` labelled rows (text, lang), even over languages.
 
-    Rows are drawn by a hash of the text, so the sample doesn't depend on
-    their order; the rows of a language with few are all taken.  Rows with a
+    Different texts are drawn by their hash, each once however often it occurs, so the
+    sample depends neither on copies nor on the order; the texts of a language with few are all taken.  Rows with a
     null lang or without letters teach nothing.
     """
     known = labelled.where("lang IS NOT NULL").select("text", "lang")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     if not counts:
         return LanguageModel({}, np.zeros((0, DIMENSIONS)), np.zeros(0), {})
-    share = {lang: sample / len(counts) / n for lang, n in counts.items()}
+    share = {lang: sample / len(counts) / max(n, 1) for lang, n in counts.items()}
     limit = F.lit(0.0)
     for lang, part in share.items():
         limit = F.when(F.col("lang") == lang, F.lit(part)).otherwise(limit)
@@ -103,7 +103,7 @@ def train_language_model(labelled: DataFrame, sample: int = 2000) -> LanguageMod
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([ngram_row(t).astype(np.float32).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000)
+    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000).dropDuplicates(["lang", "text"])
     rows = drawn.select("lang", features("text").alias("row")).collect()
     x = np.array([np.frombuffer(r["row"], dtype=np.float32) for r in rows]).reshape(-1, DIMENSIONS)
     langs = np.array([r["lang"] for r in rows], dtype=object)
@@ -133,6 +133,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predict("text").alias("_found")).select(
-        *kept, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(F.struct("*").alias("doc"), predict("text").alias("found")).select(
+        *kept, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -43,7 +43,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    kept = [c for c in docs.columns if c not in ("size", "shard")]
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "shard")]
     text_hash, row_hash = F.xxhash64("text"), F.xxhash64(F.lit(3), "doc_id")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
     rows = docs.select(text_hash.alias("_text"), F.pmod(row_hash, F.lit(1 << 20)).alias("_row"),
@@ -66,7 +66,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     chosen = pack(np.array([r[2:] for r in items], dtype=float).reshape(-1, 3), shards)
     placed = spark.createDataFrame([(r[0], r[1], int(s)) for r, s in zip(items, chosen)],
                                    "_at long, _of long, shard int")
-    marked = item(docs.select(*kept, size.alias("size"), text_hash.alias("_text"),
+    marked = item(docs.select(F.struct("*").alias("doc"), size.alias("size"), text_hash.alias("_text"),
                               F.pmod(row_hash, F.lit(1 << 20)).alias("_row")))
     return marked.join(F.broadcast(placed), (F.col("_cell") == F.col("_at")) & (F.col("_part") == F.col("_of"))) \
         .select(*kept, "size", "shard")
@@ -77,16 +77,18 @@ def number_slots(sharded: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Each shard is cut into ranges of about 100,000 rows by a hash of the key;
     places are counted within a range and start where the ranges before end.
+    A column named slot is replaced.
     """
     checkpoint_root(sharded.sparkSession)
-    rows = sharded.checkpoint()
+    kept = [F.col("doc")[c].alias(c) for c in sharded.columns if c != "slot"]
+    rows = sharded.select(F.struct("*").alias("doc"), "shard", F.col(key).alias("_key")).checkpoint()
     ranges = rows.count() // ROWS_PER_SLOT_RANGE + 1
-    rows = rows.withColumn("_range", F.pmod(F.xxhash64(F.lit(5), F.col(key)), F.lit(ranges)))
+    rows = rows.withColumn("_range", F.pmod(F.xxhash64(F.lit(5), "_key"), F.lit(ranges)))
     starts = rows.groupBy("shard", "_range").agg(F.count(F.lit(1)).alias("_n")) \
         .select(F.col("shard").alias("_shard"), F.col("_range").alias("_of"),
                 F.coalesce(F.sum("_n").over(Window.partitionBy("shard").orderBy("_range")
                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("shard", "_range").orderBy(key)) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "_range").orderBy("_key")) - 1
     return rows.withColumn("_place", place) \
         .join(starts, (F.col("shard") == F.col("_shard")) & (F.col("_range") == F.col("_of"))) \
-        .select(*sharded.columns, (F.col("_start") + F.col("_place")).cast("long").alias("slot"))
+        .select(*kept, (F.col("_start") + F.col("_place")).cast("long").alias("slot"))

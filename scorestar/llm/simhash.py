@@ -235,8 +235,8 @@ def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     groups = simhash_groups(docs, shingle, distance)
     firsts = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))) \
         .groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    kept = docs.join(firsts.select(F.col("doc_id").alias("_id"), "_rows"),
-                     F.col("doc_id").eqNullSafe(F.col("_id")))
-    once = kept.where("_rows = 1").select(docs.columns)
-    repeated = kept.where("_rows > 1").select(docs.columns).dropDuplicates(["doc_id"])
+    kept = docs.select(F.struct("*").alias("doc")).join(
+        firsts.select(F.col("doc_id").alias("_id"), "_rows"), F.col("doc.doc_id").eqNullSafe(F.col("_id")))
+    once = kept.where("_rows = 1").select("doc.*")
+    repeated = kept.where("_rows > 1").dropDuplicates(["_id"]).select("doc.*")
     return once.unionByName(repeated)
