@@ -25,8 +25,9 @@ def write_packages(m: AssessmentModels, out_dir: str) -> str:
     # The school decides the district; names can be missing or shared.
     reports = {"trends": m.rpt_proficiency_trends, "growth": m.growth_with("school_id"), "at_risk": m.at_risk_with("school_id")}
     for name, report in reports.items():
+        # A district's rows meet first, so its package is a few files, not one from every task.
         (report.join(districts, "school_id").withColumns({"run": F.lit(run), "report": F.lit(name)})
-         .write.mode("append").partitionBy("district_id", "run", "report").parquet(f"{out_dir}/packages"))
+         .hint("rebalance", "district_id").write.mode("append").partitionBy("district_id", "run", "report").parquet(f"{out_dir}/packages"))
     made_at = F.lit(run).alias("run"), F.current_timestamp().alias("made_at")
     districts.select("district_id").distinct().select("district_id", *made_at).coalesce(1) \
         .write.mode("append").parquet(f"{out_dir}/current")

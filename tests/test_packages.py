@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from scorestar.plans import AssessmentModels, packages
-from tests.fixtures import STUDENTS, hand_extracts
+from tests.fixtures import STUDENTS, hand_extracts, result_rows
 
 
 def test_packages_share_out_the_reports(spark, sf001, tmp_dir):
@@ -30,3 +32,18 @@ def test_a_later_run_empties_the_package_of_a_district_without_rows(spark, tmp_d
     second = {r["district_id"]: tuple(r)[1:] for r in packages.package_sizes(spark, tmp_dir).collect()}
     assert second == {"DA": first["DA"], "DB": (0, 0, 0)}
     assert packages.read_package(spark, tmp_dir, "DB", "growth") is None
+
+
+def test_each_report_of_a_district_is_one_file_however_many_tasks_build_it(spark, tmp_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    # Many small tasks stand for those of a large delivery.
+    spark.conf.set(setting, "false")
+    try:
+        students = [(f"S{i}", *STUDENTS[i % 5][1:]) for i in range(40)]
+        results = result_rows([(s[0], window, 500.0, 20) for s in students for window in ("W1", "W3")])
+        packages.write_packages(AssessmentModels(hand_extracts(spark, results, students)), tmp_dir)
+    finally:
+        spark.conf.set(setting, before)
+    places = [p.parent for p in Path(tmp_dir, "packages").rglob("*.parquet")]
+    assert places and len(places) == len(set(places))
