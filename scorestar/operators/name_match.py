@@ -1,16 +1,19 @@
 """Join names that differ by a few typing errors.
 
-A name within k errors of another shares one of any k + 1 pieces of it, moved
-by k places at most.  So names meet by equal pieces, and only these pairs are
-compared letter by letter.
+Two names within k errors of each other become the same text when the right k
+letters or fewer are deleted from each.  So names meet by what is left of them
+after deletions, and only these pairs are compared letter by letter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorestar.operators.linkage import _plain_names
+from scorestar.session import checkpoint_root
 
 
 def full_name() -> Column:
@@ -19,32 +22,46 @@ def full_name() -> Column:
     return F.concat(plain("first_name"), F.lit(" "), plain("last_name"))
 
 
-def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
-    """Where a piece of a name starts (from 1) and how long it is; the last pieces take the letters left over."""
-    base, longer = F.floor(length / pieces), pieces - length % pieces
-    return number * base + F.greatest(number - longer, F.lit(0)) + 1, base + (number >= longer).cast("int")
+def _shortened(names: DataFrame, most: int) -> DataFrame:
+    """Each name with hashes of all that can be left of it after deleting up to `most` letters.
+
+    Letters go from left to right, so no choice of letters comes twice; a place
+    behind the last letter deletes nothing.
+    """
+    rows = names.where("name IS NOT NULL").select("name", F.col("name").alias("left"), F.lit(1).alias("at"))
+    for _ in range(most):
+        rows = rows.select("name", "left", F.explode(F.sequence("at", F.length("left") + 1)).alias("at")) \
+            .withColumn("left", F.concat(F.substr("left", F.lit(1), F.col("at") - 1), F.substr("left", F.col("at") + 1)))
+    return rows.select("name", F.xxhash64("left").alias("left"))
+
+
+def names_that_meet(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs (name, other) worth comparing: all within max_edits edits, and few beyond twice as many."""
+    return _shortened(names, max_edits).join(_shortened(others, max_edits).withColumnRenamed("name", "other"), "left") \
+        .select("name", "other")
 
 
 def similar_names(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of names at most max_edits single-letter edits apart: name, other, edits.
 
-    names and others have one column, name, without repeats.  The pairs that
-    share a piece are what is compared, so the work grows with how common the
-    pieces are, not with all pairs.
+    names and others have one column, name, without repeats.  The work grows
+    with the number of names and of similar pairs, however common a first or
+    last name is.
+    """
+    return names_that_meet(names, others, max_edits) \
+        .withColumn("edits", F.levenshtein("name", "other", max_edits)).where("edits >= 0").distinct()
+
+
+def closest_names(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
+    """Like similar_names, but only the pairs at each name's least number of edits.
+
+    Equal names are looked for first; more edits only for names still without a match.
     """
-    pieces = max_edits + 1
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
-    other = others.where("name IS NOT NULL").select(F.col("name").alias("other"), F.length("name").alias("length"), numbers.alias("number"))
-    start, size = _piece(F.col("length"), F.col("number"), pieces)
-    indexed = other.withColumn("piece", F.substr("other", start.cast("int"), size.cast("int")))
-    near = F.sequence(F.greatest(F.length("name") - max_edits, F.lit(0)), F.length("name") + max_edits)
-    sought = names.where("name IS NOT NULL").select("name", F.explode(near).alias("length")).withColumn("number", numbers) \
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
-    at = start + F.col("shift")
-    sought = sought.where((at >= 1) & (at + size <= F.length("name") + 1)) \
-        .select("name", "length", "number", F.substr("name", at.cast("int"), size.cast("int")).alias("piece")).distinct()
-    met = sought.join(indexed, ["length", "number", "piece"]).select("name", "other").distinct()
-    return met.withColumn("edits", F.levenshtein("name", "other", max_edits)).where("edits >= 0")
+    found = []
+    for edits in range(max_edits + 1):
+        found.append(similar_names(names, others, edits).checkpoint())
+        names = names.join(found[-1], "name", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def registry_name_match(students: DataFrame, registry: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -53,13 +70,14 @@ def registry_name_match(students: DataFrame, registry: DataFrame, max_edits: int
     All students at the least number of edits are listed, if that is max_edits
     or less.  same_birth_date compares the registry rows of both ids.
     """
-    roster = students.where(F.col("student_id").isNotNull()).select("student_id", full_name().alias("other")).distinct()
+    checkpoint_root(students.sparkSession)
+    listed = students.where(F.col("student_id").isNotNull())
+    roster = listed.select("student_id", full_name().alias("other")).distinct().checkpoint()
     born = registry.select("student_id", "birth_date")
-    unlisted = registry.join(roster.select("student_id").distinct(), "student_id", "left_anti") \
-        .select(F.col("student_id").alias("registry_id"), full_name().alias("name"), F.col("birth_date").alias("_born"))
-    pairs = similar_names(unlisted.select("name").distinct(), roster.select(F.col("other").alias("name")).distinct(), max_edits)
-    closest = unlisted.join(pairs.groupBy("name").agg(F.min("edits").alias("edits")), "name")
-    found = closest.join(pairs, ["name", "edits"]).join(roster, "other") \
+    unlisted = registry.join(listed, "student_id", "left_anti") \
+        .select(F.col("student_id").alias("registry_id"), full_name().alias("name"), F.col("birth_date").alias("_born")).checkpoint()
+    pairs = closest_names(unlisted.select("name").distinct(), roster.select(F.col("other").alias("name")).distinct(), max_edits)
+    found = unlisted.join(pairs, "name").join(roster, "other") \
         .select("registry_id", "student_id", "edits", "_born").distinct()
     return found.join(born, "student_id", "left").select(
         "registry_id", "student_id", "edits", (F.col("_born") == F.col("birth_date")).alias("same_birth_date"))

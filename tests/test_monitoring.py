@@ -14,7 +14,7 @@ import pytest
 
 from scorestar import jobs
 from scorestar.operators.linkage import plain_name
-from scorestar.operators.name_match import similar_names
+from scorestar.operators.name_match import names_that_meet, similar_names
 from scorestar.operators.periods import best_division
 from scorestar.plans import private_counts, summaries
 
@@ -38,6 +38,12 @@ def test_similar_names_are_all_found(spark):
             (a, b, edits(a, b)) for a in names for b in others if edits(a, b) <= most)
 
 
+def test_a_common_first_name_does_not_make_names_meet(spark):
+    rng = random.Random(5)
+    people = spark.createDataFrame([("".join(["maria ", *rng.choices("abcdefghijklmnop", k=9)]),) for _ in range(400)], "name string")
+    assert people.count() <= names_that_meet(people, people, 2).distinct().count() < 2 * people.count()
+
+
 def test_registry_match_of_a_delivery(spark, sf001):
     students, registry = ([r.asDict() for r in spark.read.parquet(f"{sf001}/{t}.parquet").collect()]
                           for t in ("students", "student_registry"))
