@@ -13,10 +13,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorestar.config import FALL, SPRING, READING, DEFAULT_RULES, Rules
+from scorestar.session import checkpoint_root
 
 FEATURES = [
     "fall_score_clamped", "fall_score_missing", "fall_pr", "fall_pr_missing", "fall_min_pr",
@@ -154,21 +155,31 @@ def school_profiles(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT
 
     growth carries the school_id of each row, so schools of one name stay apart.
     """
-    spring = detail.where(F.col("window_id") == F.lit(SPRING)).groupBy("school_id").agg(
-        F.count(F.lit(1)).alias("n_spring"),
-        F.avg(F.coalesce(F.col("is_proficient"), F.lit(False)).cast("double") * 100)
-        .alias("pct_proficient"),
-        F.avg(F.coalesce(F.col("has_support_need"), F.lit(False)).cast("double") * 100)
-        .alias("pct_support_need"))
-    names = detail.select("school_id", "school_name", "district_name").distinct()
+    spring = F.col("window_id") == F.lit(SPRING)
+    # One pass over the results counts per name of a school; a school's few names then share its totals.
+    counts = detail.groupBy("school_id", "school_name", "district_name").agg(
+        F.count_if(spring).alias("_n"), F.count_if(spring & F.col("is_proficient")).alias("_proficient"),
+        F.count_if(spring & F.col("has_support_need")).alias("_support"))
+    school = Window.partitionBy("school_id")
+    n, proficient, support = (F.sum(c).over(school) for c in ("_n", "_proficient", "_support"))
+    schools = counts.select("school_id", "school_name", "district_name", n.alias("n_spring"),
+                            proficient.alias("_proficient"), support.alias("_support")).where("n_spring > 0")
     g = growth.groupBy("school_id").agg(F.avg("scaled_growth").alias("avg_growth"))
-    return spring.join(g, "school_id", "left").join(names, "school_id", "left").select(
-        "school_id", "school_name", "district_name", "n_spring", "pct_proficient",
-        F.coalesce("avg_growth", F.lit(0.0)).alias("avg_growth"), "pct_support_need")
+    return schools.join(g, "school_id", "left").select(
+        "school_id", "school_name", "district_name", "n_spring",
+        (F.col("_proficient") * 100 / F.col("n_spring")).alias("pct_proficient"),
+        F.coalesce("avg_growth", F.lit(0.0)).alias("avg_growth"),
+        (F.col("_support") * 100 / F.col("n_spring")).alias("pct_support_need"))
 
 
 def school_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Peer groups of schools by k-means on standardised profile measures."""
+    """Peer groups of schools by k-means on standardised profile measures.
+
+    The profiles, one row per school, are stored first: each step of the
+    training reads them again.
+    """
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     cols = ["pct_proficient", "avg_growth", "pct_support_need"]
     n = profiles.limit(k).count()
     pipe = Pipeline(stages=[

@@ -81,3 +81,10 @@ def test_school_clusters_cover_every_school(spark, sf01):
     clusters = models_ml.school_clusters(profiles, k=4)
     assert clusters.count() == profiles.count()
     assert clusters.select("cluster").distinct().count() <= 4
+
+
+def test_school_clusters_train_on_stored_profiles(spark, sf001):
+    m = AssessmentModels.from_dir(spark, sf001)
+    clusters = models_ml.school_clusters(models_ml.school_profiles(m.assessment_detail, m.growth_with("school_id")))
+    plan = clusters._jdf.queryExecution().toString()
+    assert "FileScan" not in plan and "Join" not in plan
