@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorestar.config import CATEGORIES, DEFAULT_RULES, Rules
-from scorestar.operators.joins import spread_null_key
+from scorestar.operators.joins import bounded_broadcast, spread_null_key
 from scorestar.operators.lookups import lookup_values
 from scorestar.schemas import ASSESSMENT_RESULTS
+from scorestar.session import checkpoint_root
 
 REASONS = ("unknown_student", "unknown_subject", "unknown_window", "wrong_year", "bad_score",
            "bad_percentile", "bad_category")
@@ -20,17 +21,19 @@ def classify_results(results: DataFrame, students: DataFrame, subjects: DataFram
                      windows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw result row with the list of rules it breaks, in a fixed order.
 
-    Known students come from a de-duplicated key join; subjects and windows
-    are fixed lookups checked as literal lists.
+    The ids that the roster lacks are found first and stored: they are few as a
+    rule, so the results meet them without being shuffled.  Subjects and
+    windows are fixed lookups checked as literal lists.
     """
-    known = students.select(F.col("student_id").alias("_sid")).where(F.col("_sid").isNotNull()) \
-        .distinct().withColumn("_known", F.lit(True))
+    checkpoint_root(results.sparkSession)
+    unlisted = results.select("student_id").where(F.col("student_id").isNotNull()).distinct() \
+        .join(students, "student_id", "left_anti").select(F.col("student_id").alias("_sid")).checkpoint()
     keyed = results.withColumn("_key", spread_null_key(F.col("student_id"), F.col("result_id"),
                                                        F.col("loaded_at")))
-    flagged = keyed.join(known, keyed["_key"] == known["_sid"], "left")
+    flagged = keyed.join(bounded_broadcast(unlisted), F.col("_key") == F.col("_sid"), "left")
     score, pr, cat = F.col("scaled_score"), F.col("percentile_rank"), F.col("benchmark_category")
     tests = [
-        F.col("_known").isNull(),
+        F.col("student_id").isNull() | F.col("_sid").isNotNull(),
         ~F.array_contains(lookup_values(subjects, "subject_id"), F.col("subject_id")) | F.col("subject_id").isNull(),
         ~F.array_contains(lookup_values(windows, "window_id"), F.col("window_id")) | F.col("window_id").isNull(),
         (F.col("school_year") != F.lit(rules.school_year)) | F.col("school_year").isNull(),

@@ -95,6 +95,18 @@ def test_quarantine_routes_every_row(spark, tmp_dir):
     assert counts == {"unknown_student": 2}
 
 
+def test_quarantine_does_not_shuffle_the_results(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        x = hand_extracts(spark)
+        classified = quarantine.classify_results(x.assessment_results, x.students, x.subjects, x.benchmark_windows)
+        assert "Exchange hashpartitioning" not in classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_models_from_csv_extracts_match_parquet(spark, tmp_dir, sf001):
     from scorestar.sources import Extracts
     parquet = AssessmentModels.from_dir(spark, sf001)
