@@ -104,3 +104,17 @@ def test_reports_shuffle_little_without_broadcasts(spark, sf001, name, most):
             spark.conf.set(k, v)
     shuffles = [line for line in final if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
     assert 0 < len(shuffles) <= most, "\n".join(shuffles)
+
+
+@pytest.mark.parametrize("name, most", [("rpt_student_growth", 4), ("rpt_at_risk_cohorts", 6)])
+def test_reports_shuffle_each_input_once_by_student(spark, sf001, name, most):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in final if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert 0 < len(shuffles) <= most, "\n".join(shuffles)
