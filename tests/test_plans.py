@@ -118,3 +118,9 @@ def test_reports_shuffle_each_input_once_by_student(spark, sf001, name, most):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [line for line in final if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
     assert 0 < len(shuffles) <= most, "\n".join(shuffles)
+
+
+def test_current_versions_sort_no_rows_before_the_shuffle(spark, sf001):
+    above, exchange, below = _plan(jobs.latest_result_versions(spark, sf001)).partition("Exchange hashpartitioning(result_id")
+    assert exchange and "Sort" in above
+    assert "Sort" not in below and "Aggregate" not in below
