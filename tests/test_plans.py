@@ -124,3 +124,8 @@ def test_current_versions_sort_no_rows_before_the_shuffle(spark, sf001):
     above, exchange, below = _plan(jobs.latest_result_versions(spark, sf001)).partition("Exchange hashpartitioning(result_id")
     assert exchange and "Sort" in above
     assert "Sort" not in below and "Aggregate" not in below
+
+
+def test_upserted_results_sort_no_rows_before_the_shuffle(spark, sf001):
+    _, exchange, below = _plan(jobs.stream_results_upsert(spark, sf001)).partition("Exchange hashpartitioning(result_id")
+    assert exchange and "Sort" not in below and "Aggregate" not in below
