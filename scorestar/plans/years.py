@@ -14,11 +14,9 @@ from scorestar.config import DEFAULT_RULES, Rules
 from scorestar.functions import round_difference
 from scorestar.operators.reports import TREND_KEYS
 from scorestar.operators.versions import latest_result_versions
-from scorestar.plans.models import AssessmentModels
+from scorestar.plans.models import AssessmentModels, REPORTS
 from scorestar.sources import Extracts, FrameExtracts
 
-REPORTS = ("rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_cohorts")
-
 
 def year_dir(out_dir: str, year: str) -> str:
     """The folder of one school year's reports; the year is quoted, as dirty ones may hold any character."""
@@ -37,7 +35,8 @@ def build_years(extracts: Extracts, out_dir: str, years: list[str] | None = None
         years = sorted(r.school_year for r in found.collect())
     for year in years:
         models = AssessmentModels(extracts, rules.with_(school_year=year))
-        models.materialize(("fct_assessment_results", *REPORTS), year_dir(out_dir, year))
+        with models.shared_results():
+            models.materialize(REPORTS, year_dir(out_dir, year))
     return years
 
 
