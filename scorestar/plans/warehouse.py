@@ -1,7 +1,8 @@
 """Warehouse build: models, the 38 standard checks, then an all-or-nothing publish.
 
-The star tables are written once to a run folder and every report and check
-reads the written copy, so the star join runs once per build.  Tables become
+The star tables are written once to a run folder.  The reports are built from
+the same joined results and the checks read the written copy, so the star join
+runs once per build.  Tables become
 visible under their names only after every table of the run is written and
 the checks have passed (or warn mode is on); a failed build leaves the
 published tables untouched.
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestar.operators import quality, staging
-from scorestar.plans.models import AssessmentModels, PARTITIONS, PUBLISHED_TABLES
+from scorestar.plans.models import AssessmentModels, PARTITIONS, PUBLISHED_TABLES, REPORTS
 from scorestar.sources.sinks import register_views
 
 STAR_TABLES = ("dim_student", "dim_school", "dim_subject", "dim_window", "fct_assessment_results")
-REPORT_TABLES = ("rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_cohorts")
 
 
 def quality_suite(m: AssessmentModels) -> quality.QualitySuite:
@@ -94,12 +94,13 @@ def build_warehouse(models: AssessmentModels, out_dir: str, warn: bool = False,
     spark = models.spark
     register_views(spark, models.staging_views())
     run_dir = os.path.join(out_dir, "runs", uuid.uuid4().hex[:12])
-    paths = models.materialize(STAR_TABLES, run_dir)
-    suite_rows = quality_suite(models).suite().collect()
-    passed = all(r["passed"] for r in suite_rows)
-    publish = passed or warn
+    with models.shared_results():
+        paths = models.materialize(STAR_TABLES, run_dir)
+        suite_rows = quality_suite(models).suite().collect()
+        # Written even if they are not published: their rows are counted in any case.
+        paths.update(models.materialize(REPORTS, run_dir))
+    publish = warn or all(r["passed"] for r in suite_rows)
     if publish:
-        paths.update(models.materialize(REPORT_TABLES, run_dir))
         publish_tables(spark, paths, database)
     counts = quality.row_counts({name: getattr(models, name) for name in PUBLISHED_TABLES})
     return counts.select("table_name", "n_rows", F.lit(publish).alias("published"))

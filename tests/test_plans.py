@@ -18,7 +18,7 @@ from tests.fixtures import hand_extracts, result_rows
 from tests.helpers import assert_same_rows
 
 # Jobs that write several reports over the same results.
-WRITING_JOBS = ["refresh_and_export", "multi_year_reports", "csv_sink", "json_sink", "table_sink"]
+WRITING_JOBS = ["refresh_and_export", "multi_year_reports", "csv_sink", "json_sink", "table_sink", "warehouse_build"]
 
 PLANNED_JOBS = [
     "stg_students", "stg_assessments", "dim_student", "dim_subject", "dim_window",
