@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorestar.config import FALL, SPRING, READING, DEFAULT_RULES, Rules
-from scorestar.session import checkpoint_root
+from scorestar.session import checkpoint_root, work_dir
 
 FEATURES = [
     "fall_score_clamped", "fall_score_missing", "fall_pr", "fall_pr_missing", "fall_min_pr",
@@ -141,13 +141,19 @@ def score_spring(model: PipelineModel, units: DataFrame) -> DataFrame:
 
 def spring_score_forecast(fct: DataFrame, dim_student: DataFrame,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Forecast Spring scaled score per student and subject from Fall results and roster."""
-    units = unit_features(fct, dim_student, rules).where(F.col("fall_score").isNotNull()).persist()
+    """Forecast Spring scaled score per student and subject from Fall results and roster.
+
+    The units are stored first, each with its Spring score where there is one:
+    every step of the training and the forecast read them again.
+    """
+    units = unit_features(fct, dim_student, rules).where(F.col("fall_score").isNotNull())
     targets = spring_labels(fct).where(F.col("spring_score").isNotNull()) \
         .select("student_id", "subject_id", "spring_score")
-    model = fit_spring_model(units.join(targets, ["student_id", "subject_id"], "inner"))
-    units.unpersist()
-    return score_spring(model, units)
+    path = work_dir(fct.sparkSession, "spring_forecast")
+    units.join(targets, ["student_id", "subject_id"], "left").write.parquet(path)
+    stored = fct.sparkSession.read.parquet(path)
+    model = fit_spring_model(stored.where(F.col("spring_score").isNotNull()))
+    return score_spring(model, stored)
 
 
 def school_profiles(detail: DataFrame, growth: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

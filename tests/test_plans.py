@@ -182,3 +182,8 @@ def test_shared_results_give_the_same_models(spark):
         assert_same_rows(found[name], getattr(apart, name).collect(), name)
         assert_same_rows(getattr(together, name).collect(), found[name], name)
     assert any(r.student_id is None for r in found["fct_assessment_results"])
+
+
+def test_forecast_reads_stored_units(spark, sf001):
+    steps = _steps(jobs.spring_score_forecast(spark, sf001)._jdf.queryExecution().executedPlan())
+    assert not [step for step in steps if "Join" in step or "Aggregate" in step or step == "Exchange"], steps
