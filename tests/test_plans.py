@@ -13,6 +13,7 @@ import pytest
 
 from scorestar import jobs
 from scorestar.operators import reports
+from scorestar.operators.versions import latest_versions
 from scorestar.plans.models import AssessmentModels, REPORTS
 from tests.fixtures import hand_extracts, result_rows
 from tests.helpers import assert_same_rows
@@ -138,6 +139,12 @@ def test_upserted_results_sort_no_rows_before_the_shuffle(spark, sf001):
     assert exchange and "Sort" not in below and "Aggregate" not in below
 
 
+def test_current_versions_are_sorted_in_more_parts_when_there_are_more_rows(spark):
+    for millions in (3, 6):
+        rows = spark.range(millions * 1_000_000).selectExpr("string(id) AS result_id", "id AS loaded_at", "'' AS session_note")
+        assert re.search(rf"hashpartitioning\(result_id#\d+, {4 * millions}\)", _plan(latest_versions(rows)))
+
+
 def _steps(node) -> list[str]:
     """The names of a plan's steps; how a stored frame was built is not among them."""
     if node.nodeName() == "AdaptiveSparkPlan":
