@@ -4,6 +4,8 @@ A check names a table and column; its violations are a DataFrame, so a
 failing check can be inspected row by row.  Not-null checks of one table run
 as one aggregation pass; uniqueness and relationship checks pre-aggregate the
 key before the shuffle, so a hot key costs one row per task, not all its rows.
+The standard relationship checks of student ids deal rows out by student instead,
+so that no task holds the ids of a whole file.
 Nulls count only under not-null checks.
 """
 
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorestar.operators.joins import parts_for
+
 VIOLATION_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),
@@ -101,6 +105,10 @@ STANDARD_RELATIONSHIPS = [
     ("fct_assessment_results", "window_id", "dim_window", "window_id"),
 ]
 
+# Keys of which there are more the more rows a table has.  Counting them before
+# the shuffle would hold all keys that a task reads in its memory.
+RARE_KEYS = {"student_id"}
+
 
 def standard_accepted_values(rules) -> list[tuple[str, str, tuple]]:
     from scorestar.config import CATEGORIES
@@ -235,15 +243,40 @@ class QualitySuite:
         return accepted_range_violations(self.tables["fct_assessment_results"], "scaled_score",
                                          self.rules.score_min, self.rules.score_max)
 
-    def _orphans(self, table: str, column: str, parent: str, parent_field: str) -> DataFrame:
-        child = self.key_counts(table).where(F.col("column_name") == F.lit(column))
-        parents = self.key_counts(parent).where(F.col("column_name") == F.lit(parent_field)) \
-            .select(F.col("value").alias("_p"))
-        return child.join(parents, child["value"] == parents["_p"], "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n")
+    def _rare_orphans(self, table: str, column: str, parent: str, parent_field: str, parts: int) -> DataFrame:
+        """Orphans among keys that few rows share: looked up first, in small parts, then counted.
+
+        The parent keys are never broadcast: there can be millions in a small file.
+        """
+        def keys(name: str, key: str) -> DataFrame:
+            return self.tables[name].select(key).where(F.col(key).isNotNull()).repartition(parts, key)
+        parents = keys(parent, parent_field).select(F.col(parent_field).alias("_p"))
+        orphans = keys(table, column).join(parents.hint("merge"), F.col(column) == F.col("_p"), "left_anti")
+        return orphans.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), "n")
+
+    def _common_orphans(self, table: str, parents: dict[str, tuple[str, str]]) -> DataFrame:
+        """Orphans among keys that many rows share: counted in one pass over the table, then looked up."""
+        def entry(column: str, key: str) -> Column:
+            return F.struct(F.lit(column).alias("column_name"), F.col(key).cast("string").alias("value"))
+        keys = self.tables[table].select(F.inline(F.array(*[entry(c, c) for c in parents])))
+        counts = keys.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        known = _union([self.tables[parent].select(entry(c, key).alias("_k")).select("_k.*")
+                        for c, (parent, key) in parents.items()])
+        return counts.join(known, ["column_name", "value"], "left_anti").select(
+            F.lit(table).alias("table_name"), "column_name", "value", "n")
 
     def relationships(self) -> DataFrame:
-        return _union([self._orphans(t, c, p, f) for t, c, p, f in STANDARD_RELATIONSHIPS])
+        """Non-null keys that their parent table lacks, with their row counts."""
+        parts = parts_for(self.tables["assessment_results"])
+        common: dict[str, dict[str, tuple[str, str]]] = {}
+        frames = []
+        for table, column, parent, key in STANDARD_RELATIONSHIPS:
+            if column in RARE_KEYS:
+                frames.append(self._rare_orphans(table, column, parent, key, parts))
+            else:
+                common.setdefault(table, {})[column] = parent, key
+        return _union(frames + [self._common_orphans(table, parents) for table, parents in common.items()])
 
     def _row_checks(self) -> dict[tuple[str, str, str], Column]:
         """The checks that a single row can fail: (table, column, kind) and when it does."""

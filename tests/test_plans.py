@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorestar import jobs
 from scorestar.operators import reports
@@ -145,6 +146,18 @@ def test_current_versions_are_sorted_in_more_parts_when_there_are_more_rows(spar
         assert re.search(rf"hashpartitioning\(result_id#\d+, {4 * millions}\)", _plan(latest_versions(rows)))
 
 
+def test_relationship_checks_deal_students_out_in_more_parts_when_there_are_more_results(spark, monkeypatch):
+    x = hand_extracts(spark)
+    columns = [F.col("id").cast("string").alias(f.name) if f.name == "student_id" else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in x.assessment_results.schema]
+    monkeypatch.setattr(jobs, "_models", lambda *_: AssessmentModels(x))
+    for millions in (3, 6):
+        x.assessment_results = spark.range(millions * 1_000_000).select(*columns)
+        plan = _plan(jobs.dq_relationships(spark, ""))
+        parts = re.findall(r"hashpartitioning\((?:student_id|_key|_roster_id|_p|value)#\d+, (\d+)\)", plan)
+        assert parts and set(parts) == {str(4 * millions)}
+
+
 def _steps(node) -> list[str]:
     """The names of a plan's steps; how a stored frame was built is not among them."""
     if node.nodeName() == "AdaptiveSparkPlan":

@@ -49,6 +49,20 @@ def test_planted_defects_are_found(dirty):
     assert s[("dim_subject", "subject_id", "unique")] == 0
 
 
+def test_orphans_are_listed_with_their_row_counts(spark, monkeypatch):
+    # Made up: a student listed twice at an unknown school, one result without a
+    # student, one of another year, and two results of unknown student P6.
+    rows = result_rows()
+    rows.append(("R9001", None, *rows[0][2:]))
+    rows.append(("R9002", "P8", "SUBJ_R", "W1", "2023-2024", *rows[0][5:]))
+    rows.append(("R9003", "P7", *rows[0][2:]))
+    students = STUDENTS + 2 * [("P7", "fay", "roe", 4, "Z", "F", False, False, False)]
+    monkeypatch.setattr(jobs, "_models", lambda *_: AssessmentModels(hand_extracts(spark, rows, students)))
+    assert sorted(tuple(r) for r in jobs.dq_relationships(spark, "").collect()) == [
+        ("assessment_results", "student_id", "P6", 2), ("assessment_results", "student_id", "P8", 1),
+        ("fct_assessment_results", "school_id", "Z", 2), ("fct_assessment_results", "student_id", "P6", 2)]
+
+
 def test_range_bounds_are_inclusive(dirty):
     rows = {(r.result_id, r.scaled_score) for r in dirty.accepted_range().collect()}
     assert rows == {("R9002", -0.1), ("R9003", 1500.1)}
